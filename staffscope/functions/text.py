@@ -15,7 +15,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NBSP = " "
+NBSP = "\u00a0"
 
 # Canonical spellings of the extract's categorical values, grouped by column.
 DEPARTMENTS = ["Research & Development", "Sales", "Human Resources"]
@@ -47,7 +47,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_edges(c: Column | str) -> Column:
     """Remove white space (no-break spaces included) from both ends."""
-    return F.regexp_replace(_col(c), r"^[\s ]+|[\s ]+$", "")
+    return F.regexp_replace(_col(c), r"^[\s\u00a0]+|[\s\u00a0]+$", "")
 
 
 def fold(c: Column | str) -> Column:

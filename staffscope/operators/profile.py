@@ -29,16 +29,17 @@ def _is_missing(df: DataFrame, name: str) -> Column:
 
 
 def table_profile(df: DataFrame) -> DataFrame:
-    """Per column: position, name, type, row and non-NULL counts, distinct count, min and max as text."""
+    """Per column: position, name, type, row and non-NULL counts, distinct count, min and max as text.
+
+    Counts, minima and maxima come from one aggregate over the typed
+    columns.  Distinct counts come from ``(column, value as text)`` pairs
+    grouped once and counted per column, which avoids one distinct
+    aggregation per column; the text form is exact for every type here.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_nd{i}"),
-            F.min(c).cast("string").alias(f"_mn{i}"),
-            F.max(c).cast("string").alias(f"_mx{i}"),
-        ]
+        c = F.col(f"`{f.name}`")
+        aggs += [F.count(c).alias(f"_nn{i}"), F.min(c).cast("string").alias(f"_mn{i}"), F.max(c).cast("string").alias(f"_mx{i}")]
     one = df.agg(*aggs)
     rows = F.array(
         *[
@@ -48,14 +49,23 @@ def table_profile(df: DataFrame) -> DataFrame:
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col("_rows").alias("row_count"),
                 F.col(f"_nn{i}").alias("non_null_count"),
-                F.col(f"_nd{i}").alias("distinct_count"),
                 F.col(f"_mn{i}").alias("min_value"),
                 F.col(f"_mx{i}").alias("max_value"),
             )
             for i, f in enumerate(df.schema.fields)
         ]
     )
-    return one.select(F.inline(rows))
+    summary = one.select(F.inline(rows))
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("v")) for f in df.schema.fields])
+    distinct = (
+        df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("column_name", "v").agg()
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    )
+    out = summary.join(distinct, "column_name", "left")
+    return out.select(
+        "position", "column_name", "data_type", "row_count", "non_null_count",
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"), "min_value", "max_value",
+    )
 
 
 def missing_values(df: DataFrame) -> DataFrame:

@@ -233,13 +233,17 @@ def correlation_matrix(df: DataFrame, variables: dict[str, list[str]], populatio
     out = []
     for pop, cols in variables.items():
         rows = df.where(F.col(population) == pop).dropna(subset=cols).select(*[F.col(c).cast("double").alias(c) for c in cols])
-        stats = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.var_samp(c).alias(c) for c in cols]).first()
-        n = stats["_n"]
-        varying = {c: stats[c] is not None and stats[c] > 0 for c in cols}
-        matrix = None
-        if n >= 2 and any(varying.values()):
-            vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(rows).select("_v")
-            matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+        rows = rows.persist()
+        try:
+            stats = rows.agg(F.count(F.lit(1)).alias("_n"), *[F.var_samp(c).alias(c) for c in cols]).first()
+            n = stats["_n"]
+            varying = {c: stats[c] is not None and stats[c] > 0 for c in cols}
+            matrix = None
+            if n >= 2 and any(varying.values()):
+                vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(rows).select("_v")
+                matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+        finally:
+            rows.unpersist()
         for i, a in enumerate(cols):
             for j, b in enumerate(cols):
                 r = None
@@ -292,11 +296,15 @@ def linear_fit(long_pairs: DataFrame) -> DataFrame:
     )
 
 
-@pandas_udf("double")
-def _t975(df: pd.Series) -> pd.Series:
+def _t975_values(df: pd.Series) -> pd.Series:
+    """0.975 quantile of Student's t for each degrees-of-freedom value (NULL below 1)."""
     return df.map(lambda v: t_quantile(0.975, float(v)) if pd.notna(v) and v >= 1 else None).astype("float64")
 
 
+def _t975(df_col: Column) -> Column:
+    return pandas_udf(_t975_values, "double")(df_col)
+
+
 def trend_band(fit: DataFrame, points: int = 80) -> DataFrame:
     """Fitted values with the 95% confidence band of the mean on an even grid of x."""
     n = F.col("n")

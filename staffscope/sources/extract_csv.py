@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from staffscope.functions.text import snake_case
 from staffscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_NAMES
 
-BOM = "﻿"
+BOM = "\ufeff"
 # A comma followed by an even number of double quotes up to the end of the line.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
