@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffscope.session import checkpoint_root
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -49,9 +51,13 @@ def ordered_keys(df: DataFrame, order_by: list, name: str, start: int = 1, bucke
     ``p``-th slice of the order; partition sizes give each slice its first
     number and ``row_number`` numbers rows inside the slice.  No global
     single-task sort.  Ties in ``order_by`` are numbered in no fixed order.
+    The sliced rows are checkpointed, which also cuts the lineage here.
     """
     b = _buckets(df, buckets)
-    parts = df.repartitionByRange(b, *order_by).withColumn("_slice", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    # The slices are materialised once (a reliable checkpoint in the shared folder):
+    # range bounds come from a sample, so counting and numbering must read the same slices.
+    parts = df.repartitionByRange(b, *order_by).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
     counts = parts.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
