@@ -120,20 +120,24 @@ COMPENSATION_COLUMNS = [
 ]
 
 
-def dim_department(roster: DataFrame) -> DataFrame:
-    """Distinct non-NULL departments under folded matching, numbered 1..n."""
-    d = (
+def department_names(roster: DataFrame) -> DataFrame:
+    """Distinct non-NULL departments under folded matching, in canonical spelling (no ids)."""
+    return (
         roster.where(F.col("department").isNotNull())
         .groupBy(fold("department").alias("_k"))
         .agg(F.min(canonical("department")).alias("department_name"))
         .select("department_name")
     )
-    return assign_keys(d, ["department_name"], "department_id")
 
 
-def dim_job_role(roster: DataFrame) -> DataFrame:
-    """Distinct (role, level) pairs with a non-NULL role; a NULL level is a pair of its own."""
-    d = (
+def dim_department(roster: DataFrame) -> DataFrame:
+    """Department dimension: distinct departments numbered 1..n."""
+    return assign_keys(department_names(roster), ["department_name"], "department_id")
+
+
+def job_roles(roster: DataFrame) -> DataFrame:
+    """Distinct (role, level) pairs with a non-NULL role, with label and manager flag (no ids)."""
+    return (
         roster.where(F.col("job_role").isNotNull())
         .groupBy(fold("job_role").alias("_k"), F.col("job_level"))
         .agg(F.min(canonical("job_role")).alias("job_role_name"))
@@ -144,7 +148,11 @@ def dim_job_role(roster: DataFrame) -> DataFrame:
             B.is_manager("job_role_name").alias("is_manager"),
         )
     )
-    return assign_keys(d, ["job_role_name", "job_level"], "job_role_id")
+
+
+def dim_job_role(roster: DataFrame) -> DataFrame:
+    """Job role dimension: one row per (role, level), a NULL level being a pair of its own, numbered 1..n."""
+    return assign_keys(job_roles(roster), ["job_role_name", "job_level"], "job_role_id")
 
 
 def employee_attributes(roster: DataFrame) -> list:
@@ -205,12 +213,17 @@ def with_dimension_keys(roster: DataFrame, departments: DataFrame, roles: DataFr
     """Roster rows with ``department_id`` and ``job_role_id`` looked up; no match gives NULL.
 
     Names match after folding; a NULL job level never matches (plain equality).
+    Lookups without id columns (``department_names``, ``job_roles``) resolve
+    names only; a resolved row has a non-NULL ``department_name`` or
+    ``job_role_name``.
     """
-    dept = departments.select(fold("department_name").alias("_dept_key"), "department_id", "department_name")
+    dept_ids = ["department_id"] if "department_id" in departments.columns else []
+    role_ids = ["job_role_id"] if "job_role_id" in roles.columns else []
+    dept = departments.select(fold("department_name").alias("_dept_key"), *dept_ids, "department_name")
     role = roles.select(
         fold("job_role_name").alias("_role_key"),
         F.col("job_level").alias("_role_level"),
-        "job_role_id",
+        *role_ids,
         "job_role_name",
         "job_level_label",
         "is_manager",
@@ -259,8 +272,8 @@ def employee_wide(roster: DataFrame, departments: DataFrame | None = None, roles
     Same rows as ``employee_analytics`` plus the lookup keys, computed in one
     pass over the roster and two small lookups.
     """
-    departments = dim_department(roster) if departments is None else departments
-    roles = dim_job_role(roster) if roles is None else roles
+    departments = department_names(roster) if departments is None else departments
+    roles = job_roles(roster) if roles is None else roles
     keyed = with_dimension_keys(roster, departments, roles)
     return keyed.select(
         "*",
@@ -273,6 +286,11 @@ def employee_wide(roster: DataFrame, departments: DataFrame | None = None, roles
     )
 
 
+def resolved(wide: DataFrame):
+    """Rows whose department and role both matched a dimension row."""
+    return F.col("department_name").isNotNull() & F.col("job_role_name").isNotNull()
+
+
 def _view_columns(wide: DataFrame, names: list[str]) -> list:
     """View columns; the job level is the role dimension's (NULL when the role is unresolved)."""
     return [F.col("role_job_level").alias("job_level") if n == "job_level" else F.col(n) for n in names]
@@ -285,11 +303,11 @@ def employee_analytics(wide: DataFrame) -> DataFrame:
 
 def attrition_analysis(wide: DataFrame) -> DataFrame:
     """Employees with a resolved department and role (inner-join semantics)."""
-    return wide.where(F.col("department_id").isNotNull() & F.col("job_role_id").isNotNull()).select(*ATTRITION_COLUMNS)
+    return wide.where(resolved(wide)).select(*ATTRITION_COLUMNS)
 
 
 def compensation_analysis(wide: DataFrame) -> DataFrame:
-    return wide.where(F.col("department_id").isNotNull() & F.col("job_role_id").isNotNull()).select(*COMPENSATION_COLUMNS)
+    return wide.where(resolved(wide)).select(*COMPENSATION_COLUMNS)
 
 
 def analytic_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -103,7 +103,7 @@ def wave_counts(history: DataFrame) -> DataFrame:
 def paired_employees(wide: DataFrame) -> DataFrame:
     """Employees that pass the pairing joins (resolved department and role) and have a baseline row."""
     return wide.where(
-        F.col("department_id").isNotNull() & F.col("job_role_id").isNotNull() & (F.col("attrition_flag") == 0)
+        F.col("department_name").isNotNull() & F.col("job_role_name").isNotNull() & (F.col("attrition_flag") == 0)
     )
 
 
@@ -255,7 +255,7 @@ def top_movers(pairs: DataFrame, k: int = 10) -> DataFrame:
 
 def history_with_department(history: DataFrame, wide: DataFrame) -> DataFrame:
     """History rows of employees with a resolved department, with the department name."""
-    emp = wide.where(F.col("department_id").isNotNull()).select("employee_number", "department_name")
+    emp = wide.where(F.col("department_name").isNotNull()).select("employee_number", "department_name")
     return history.join(emp, "employee_number")
 
 
@@ -312,6 +312,6 @@ def department_wave_report(history: DataFrame, wide: DataFrame) -> DataFrame:
 
 def missing_follow_up(wide: DataFrame, follow_up: DataFrame) -> DataFrame:
     """Active employees with a resolved department and no follow-up row."""
-    active = wide.where(F.col("department_id").isNotNull() & (F.col("attrition_flag") == 0))
+    active = wide.where(F.col("department_name").isNotNull() & (F.col("attrition_flag") == 0))
     answered = follow_up.select("employee_number")
     return active.join(answered, "employee_number", "left_anti").select("employee_number", "age", "gender", "department_name")

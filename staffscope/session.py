@@ -14,9 +14,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at runtime from the real sizes of shuffled data, and
-# splits skewed join partitions.
+# splits skewed join partitions.  Constraint propagation is off: the wide
+# projections of the model (dozens of derived columns over NULL-filtered
+# rows) make its inference grow combinatorially while adding no filter the
+# plans need.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -37,6 +41,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+RUNTIME_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+
+def tune(spark: SparkSession) -> None:
+    """Apply the runtime SQL settings the jobs rely on to an existing session."""
+    for key, value in RUNTIME_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffscope.session import tune
+
 EXTRACT = "hr_extract"
 EXTRACT_LINES = "extract_lines"
 SURVEY = "survey_responses"
@@ -69,6 +71,8 @@ SCORES = [
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Input table ``name`` of ``data_dir``; also applies the session's runtime settings."""
+    tune(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
