@@ -174,14 +174,22 @@ def dim_employee(roster: DataFrame) -> DataFrame:
     return roster.select(*copied, *employee_attributes(roster))
 
 
-def dim_education(roster: DataFrame) -> DataFrame:
+def _employee_keys(df: DataFrame, name: str, seq: str | None) -> DataFrame:
+    """Number employee-grain rows 1..n by employee_number, or reuse a precomputed sequence column."""
+    if seq is None:
+        return assign_keys(df, ["employee_number"], name)
+    return df.withColumnRenamed(seq, name)
+
+
+def dim_education(roster: DataFrame, seq: str | None = None) -> DataFrame:
     d = roster.select(
         "employee_number",
         F.col("education").alias("education_level"),
         "education_field",
         B.decode_scale("education", B.EDUCATION_LABELS).alias("education_level_label"),
+        *([seq] if seq else []),
     )
-    return assign_keys(d, ["employee_number"], "education_id")
+    return _employee_keys(d, "education_id", seq).select(*EDUCATION_COLUMNS)
 
 
 def movement_attributes() -> list:
@@ -234,13 +242,13 @@ def with_dimension_keys(roster: DataFrame, departments: DataFrame, roles: DataFr
     return r.drop("_dept_key", "_role_key").withColumnRenamed("_role_level", "role_job_level")
 
 
-def fact_employee_movement(roster: DataFrame, departments: DataFrame, roles: DataFrame) -> DataFrame:
+def fact_employee_movement(roster: DataFrame, departments: DataFrame, roles: DataFrame, seq: str | None = None) -> DataFrame:
     keyed = with_dimension_keys(roster, departments, roles)
-    f = keyed.select(*MOVEMENT_COLUMNS[1:19], *movement_attributes())
-    return assign_keys(f, ["employee_number"], "employee_movement_id").select(*MOVEMENT_COLUMNS)
+    f = keyed.select(*MOVEMENT_COLUMNS[1:19], *movement_attributes(), *([seq] if seq else []))
+    return _employee_keys(f, "employee_movement_id", seq).select(*MOVEMENT_COLUMNS)
 
 
-def fact_satisfaction(roster: DataFrame) -> DataFrame:
+def fact_satisfaction(roster: DataFrame, seq: str | None = None) -> DataFrame:
     f = roster.select(
         "employee_number",
         "job_satisfaction",
@@ -248,21 +256,27 @@ def fact_satisfaction(roster: DataFrame) -> DataFrame:
         "relationship_satisfaction",
         "work_life_balance",
         *satisfaction_attributes(),
+        *([seq] if seq else []),
     )
-    return assign_keys(f, ["employee_number"], "satisfaction_id").select(*SATISFACTION_COLUMNS)
+    return _employee_keys(f, "satisfaction_id", seq).select(*SATISFACTION_COLUMNS)
 
 
-def build_model(roster: DataFrame) -> dict[str, DataFrame]:
-    """All six model tables, keyed by their published names."""
+def build_model(roster: DataFrame, seq: str | None = None) -> dict[str, DataFrame]:
+    """All six model tables, keyed by their published names.
+
+    ``seq``, when given, names a roster column already numbering employees
+    1..n by employee_number; the three numbered employee-grain tables reuse
+    it instead of numbering the roster three more times.
+    """
     departments = dim_department(roster)
     roles = dim_job_role(roster)
     return {
         "d_employee": dim_employee(roster),
         "d_department": departments,
         "d_job_role": roles,
-        "d_education": dim_education(roster),
-        "f_employee_movement": fact_employee_movement(roster, departments, roles),
-        "f_satisfaction": fact_satisfaction(roster),
+        "d_education": dim_education(roster, seq),
+        "f_employee_movement": fact_employee_movement(roster, departments, roles, seq),
+        "f_satisfaction": fact_satisfaction(roster, seq),
     }
 
 

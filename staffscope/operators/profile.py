@@ -58,7 +58,7 @@ def table_profile(df: DataFrame) -> DataFrame:
     summary = one.select(F.inline(rows))
     pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("v")) for f in df.schema.fields])
     distinct = (
-        df.select(F.inline(pairs)).where(F.col("v").isNotNull()).groupBy("column_name", "v").agg()
+        df.select(F.inline(pairs)).where(F.col("v").isNotNull()).select("column_name", "v").distinct()
         .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     )
     out = summary.join(distinct, "column_name", "left")

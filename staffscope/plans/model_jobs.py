@@ -99,12 +99,15 @@ def compensation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
     """Write the six model tables, read them back and publish the analytic views.
 
-    The roster is written first, so the six tables are derived from one
-    stored copy instead of recomputing the extract shuffle for each table.
+    The roster is numbered by employee_number and written first, so the six
+    tables are derived from one stored copy (no repeated extract shuffle)
+    and the employee-grain ids reuse that one numbering.
     """
     folder = folder or run_folder(spark, "model")
-    stored_roster = write_table(roster(spark, data_dir), f"{folder}/roster")
-    tables = {name: write_table(df, f"{folder}/{name}") for name, df in M.build_model(stored_roster).items()}
+    numbered = assign_keys(roster(spark, data_dir), ["employee_number"], "employee_seq")
+    stored_roster = write_table(numbered, f"{folder}/roster")
+    model = M.build_model(stored_roster, seq="employee_seq")
+    tables = {name: write_table(df, f"{folder}/{name}") for name, df in model.items()}
     for name, view in M.analytic_views(tables).items():
         view.createOrReplaceTempView(name)
     for name, table in tables.items():

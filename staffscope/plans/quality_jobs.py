@@ -44,14 +44,20 @@ def load_extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     Fails when a file's first line is not a header.  Writes ``staging`` and
     ``quarantine`` under a new run folder and returns the stored staging rows.
     """
-    lines = read_extract_lines(spark, data_dir)
-    headless = X.missing_headers(X.split_lines(lines)).limit(5).collect()
-    if headless:
-        raise ValueError(f"extract files without a header line: {[r['file_name'] for r in headless]}")
-    accepted, rejected = X.load_typed(lines)
-    folder = run_folder(spark, "staging")
-    write_table(rejected, f"{folder}/quarantine")
-    return write_table(accepted, f"{folder}/staging")
+    split = X.split_lines(read_extract_lines(spark, data_dir)).persist()
+    try:
+        headless = X.missing_headers(split).limit(5).collect()
+        if headless:
+            raise ValueError(f"extract files without a header line: {[r['file_name'] for r in headless]}")
+        # Parsing is a pure function of the lines, so a lost cached block is simply recomputed.
+        parsed = X.parse_fields(split).persist()
+        folder = run_folder(spark, "staging")
+        write_table(X.rejected_lines(parsed), f"{folder}/quarantine")
+        staging = write_table(X.accepted_rows(parsed), f"{folder}/staging")
+        parsed.unpersist()
+    finally:
+        split.unpersist()
+    return staging
 
 
 def extract_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

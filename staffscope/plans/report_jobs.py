@@ -75,9 +75,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     view = M.analytic_views(tables)["employee_analytics"]
     stored_view = write_table(view, f"{folder}/employee_analytics")
     survey = W.follow_up_wave(read_survey(spark, data_dir))
-    history = W.satisfaction_history(W.baseline_wave(spark.read.parquet(f"{folder}/model/roster")), survey)
+    stored_roster = spark.read.parquet(f"{folder}/model/roster").drop("employee_seq")
+    history = W.satisfaction_history(W.baseline_wave(stored_roster), survey)
     history = write_table(history, f"{folder}/f_satisfaction_history", partition_by=["survey_type"])
-    wide = M.employee_wide(spark.read.parquet(f"{folder}/model/roster"), tables["d_department"], tables["d_job_role"])
+    wide = M.employee_wide(stored_roster, tables["d_department"], tables["d_job_role"])
     pairs = write_table(W.wave_pairs(wide, survey), f"{folder}/wave_comparison")
     outputs = {name: fn(stored_view) for name, fn in D.MEASURES.items()}
     outputs.update(

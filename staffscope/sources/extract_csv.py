@@ -91,12 +91,20 @@ def parse_fields(split: DataFrame) -> DataFrame:
     return checked.select("file_name", "line_number", "line", "reason", *typed)
 
 
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """Accepted lines of ``parse_fields`` output: 35 typed columns plus file_name and line_number."""
+    return parsed.where(F.col("reason").isNull()).select(*EXTRACT_NAMES, "file_name", "line_number")
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Rejected lines of ``parse_fields`` output with their reason."""
+    return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
+
+
 def load_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows with the 35 typed columns plus file_name and line_number, rejected lines)."""
     parsed = parse_fields(split_lines(lines))
-    accepted = parsed.where(F.col("reason").isNull()).select(*EXTRACT_NAMES, "file_name", "line_number")
-    rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_number", "line", "reason")
-    return accepted, rejected
+    return accepted_rows(parsed), rejected_lines(parsed)
 
 
 def load_inferred(lines: DataFrame) -> DataFrame:
