@@ -47,22 +47,30 @@ def append_with_keys(existing: DataFrame, batch: DataFrame, order_by: list[str],
 def ordered_keys(df: DataFrame, order_by: list, name: str, start: int = 1, buckets: int | None = None) -> DataFrame:
     """Add ``name`` numbering the rows of ``df`` in the order ``order_by`` (columns, may be descending).
 
-    Rows are range-partitioned on the sort key, so partition ``p`` holds the
-    ``p``-th slice of the order; partition sizes give each slice its first
-    number and ``row_number`` numbers rows inside the slice.  No global
-    single-task sort.  Ties in ``order_by`` are numbered in no fixed order.
-    The sliced rows are checkpointed, which also cuts the lineage here.
+    Rows are range-partitioned on the sort key and sorted inside each slice,
+    so slice ``p`` holds the ``p``-th stretch of the order and a row's
+    position in its slice is its rank there.  The slices are checkpointed
+    once (a reliable checkpoint in the shared folder): range bounds come from
+    a sample, so counting and numbering must read the same slices, and the
+    checkpoint also cuts the lineage.  Slice sizes give each slice its first
+    number through a table with one row per slice, broadcast to the tasks.
+    No global single-task sort and no second shuffle.  Ties in ``order_by``
+    are numbered in no fixed order.
     """
     b = _buckets(df, buckets)
     checkpoint_root(df.sparkSession)
-    # The slices are materialised once (a reliable checkpoint in the shared folder):
-    # range bounds come from a sample, so counting and numbering must read the same slices.
-    parts = df.repartitionByRange(b, *order_by).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    slice_id = F.spark_partition_id()
+    parts = (
+        df.repartitionByRange(b, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_slice", slice_id)
+        .withColumn("_pos", F.monotonically_increasing_id() - slice_id.cast("long") * (1 << 33))
+        .checkpoint(eager=True)
+    )
     counts = parts.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_slice").orderBy(*order_by)))
-    out = numbered.join(F.broadcast(offsets), "_slice").withColumn(
-        name, (F.col("_offset") + F.col("_rn") + F.lit(start - 1)).cast("long")
+    out = parts.join(F.broadcast(offsets), "_slice").withColumn(
+        name, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long")
     )
     return out.select(*df.columns, name)

@@ -133,6 +133,25 @@ def column_role(name: str) -> str:
     return "numeric"
 
 
+def mark_roles(df: DataFrame) -> DataFrame:
+    """``df`` with each extract column's role (numeric, categorical, other) kept in its field metadata."""
+    out = df
+    for name in df.columns:
+        if name in EXTRACT_NAMES:
+            out = out.withMetadata(name, {**df.schema[name].metadata, "role": column_role(name)})
+    return out
+
+
+def select_by_role(df: DataFrame, role: str, exclude: list[str] | None = None) -> DataFrame:
+    """The columns of ``df`` whose role is ``role`` (from field metadata, else from the extract's roles)."""
+    keep = []
+    for f in df.schema.fields:
+        r = f.metadata.get("role") or (column_role(f.name) if f.name in EXTRACT_NAMES else None)
+        if r == role and f.name not in (exclude or []):
+            keep.append(f.name)
+    return df.select(*keep)
+
+
 def time_component_audit(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Rows whose timestamp carries a time of day, with the microseconds a date would lose."""
     t = F.col(ts)

@@ -4,12 +4,12 @@ For each employee the rows of the latest extract run win.  Exact copies of a
 row count once; an employee whose *distinct* rows tie at that latest time is
 a conflict and is left out of the roster (``roster_conflicts`` reports them).
 
-Plan: one shuffle of the extract by ``employee_number``.  The ``rank() = 1``
-filter lets Spark keep only each task's latest rows before the shuffle (a
-window group limit), so older snapshots never cross the network.  The
-conflict test compares the greatest and least whole row of the latest rows
-in one aggregate on the same partitioning, so it adds no shuffle and holds
-exactly, without hashing.
+Plan: one aggregate grouped by ``employee_number``, with partial
+aggregation before the shuffle: each task sends at most one partial row per
+employee, however many snapshots or copies that employee has, so a hot key
+does not overload a task.  The result is exact without hashing: the
+greatest row at the latest time and the least row at the latest time are
+equal exactly when the employee's latest rows are copies of one row.
 
 ``RosterStore`` keeps the same result as a table that is upserted one
 extract run at a time and can resume after a stop.
@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffscope.session import checkpoint_root
 from staffscope.sources.tables import EXTRACT_NAMES
 
 KEY = "employee_number"
@@ -36,23 +37,53 @@ def latest_rows(extract: DataFrame) -> DataFrame:
     return top.dropDuplicates()
 
 
-def _candidates(extract: DataFrame) -> DataFrame:
-    w = Window.partitionBy(KEY).orderBy(F.col(TS).desc())
-    top = extract.select(*ROW_COLUMNS).withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
+def roster_candidates(extract: DataFrame) -> DataFrame:
+    """Per employee, the greatest and the least whole row among those at the latest time.
+
+    ``_hi`` is the greatest (time, row) pair, so its row is the greatest row
+    at the latest time; ``_lo`` is the least (negated time, row) pair, so its
+    row is the least row at the latest time.  Both are ordinary aggregates:
+    each task pre-aggregates its rows before the shuffle.
+    """
     row = F.struct(*ROW_COLUMNS)
-    return top.groupBy(KEY).agg(F.max(row).alias("_hi"), F.min(row).alias("_lo"))
+    neg_time = F.coalesce(-F.unix_micros(F.col(TS).cast("timestamp")), F.lit(2**63 - 1))
+    return extract.groupBy(KEY).agg(
+        F.max(F.struct(F.col(TS).alias("t"), row.alias("row"))).alias("_hi"),
+        F.min(F.struct(neg_time.alias("t"), row.alias("row"))).alias("_lo"),
+    )
+
+
+def roster_from(candidates: DataFrame) -> DataFrame:
+    """The roster rows of ``roster_candidates`` output."""
+    c = candidates
+    return c.where(F.col("_hi.row").eqNullSafe(F.col("_lo.row"))).select("_hi.row.*")
+
+
+def conflicts_from(candidates: DataFrame) -> DataFrame:
+    """The tied employees of ``roster_candidates`` output, with their latest time."""
+    c = candidates
+    return c.where(~F.col("_hi.row").eqNullSafe(F.col("_lo.row"))).select(KEY, F.col("_hi.row.extracted_at").alias(TS))
 
 
 def current_roster(extract: DataFrame) -> DataFrame:
     """One row per employee: the latest extract row, unchanged; tied employees left out."""
-    c = _candidates(extract)
-    return c.where(F.col("_hi").eqNullSafe(F.col("_lo"))).select("_hi.*")
+    return roster_from(roster_candidates(extract))
 
 
 def roster_conflicts(extract: DataFrame) -> DataFrame:
     """Employees whose distinct rows tie at their latest ``extracted_at``, with that time."""
-    c = _candidates(extract)
-    return c.where(~F.col("_hi").eqNullSafe(F.col("_lo"))).select(KEY, F.col("_hi.extracted_at").alias(TS))
+    return conflicts_from(roster_candidates(extract))
+
+
+def stored_roster(extract: DataFrame) -> DataFrame:
+    """The current roster, checkpointed once so that every branch of a job reads the stored rows.
+
+    The roster has one row per employee, far fewer than the extract; storing
+    it in the shared checkpoint folder avoids recomputing the extract
+    aggregation for each dimension and view, and cuts the lineage.
+    """
+    checkpoint_root(extract.sparkSession)
+    return current_roster(extract).checkpoint(eager=True)
 
 
 class RosterStore:

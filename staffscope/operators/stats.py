@@ -5,10 +5,10 @@ Design for large inputs:
 * Many columns at once: values are turned into ``(variable, value)`` rows
   with ``inline`` and aggregated with one ``groupBy``; partial aggregation
   keeps the shuffle to one row per task and group (or per distinct value).
-* Order statistics (quartiles, hinges, whiskers) come from per-value counts,
-  ``groupBy(group, value).count()``, whose size is bounded by the number of
-  distinct values, never by the number of rows; running totals over those
-  counts locate any rank exactly.
+* Order statistics (medians, quartiles, hinges, whiskers) come from per-value
+  counts, ``groupBy(group, value).count()``, and a distributed prefix sum over
+  them (``running_counts``); any rank is then located exactly with an
+  ordinary aggregate.  No task holds a whole group's values.
 * Correlations use Spark ML's distributed Gramian over an assembled vector
   column; only the small variable-by-variable matrix reaches the driver.
 """
@@ -26,6 +26,7 @@ from pyspark.ml.stat import Correlation
 
 
 from staffscope.functions.tdist import t_quantile
+from staffscope.session import checkpoint_root
 
 
 def long_values(df: DataFrame, cols: list[str], keep: list[str] | None = None, value_type: str = "long") -> DataFrame:
@@ -34,24 +35,71 @@ def long_values(df: DataFrame, cols: list[str], keep: list[str] | None = None, v
     return df.select(*(keep or []), F.inline(pairs))
 
 
+def running_counts(counts: DataFrame, group: list[str], slices: int | None = None) -> DataFrame:
+    """Per-value counts (``group`` columns, ``value``, ``c``) with ``_cum``, the running count in value order.
+
+    The running count is a distributed prefix sum: rows are range-partitioned
+    on (group, value) into slices and checkpointed once; each slice sums its
+    own rows, and a small table of slice totals per group (at most slices x
+    groups rows) gives each slice its offset.  No task ever holds a whole
+    group, however many distinct values it has.
+    """
+    checkpoint_root(counts.sparkSession)
+    b = slices or max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    order = [F.col(g) for g in group] + [F.col("value")]
+    parts = counts.repartitionByRange(b, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    local = Window.partitionBy("_slice", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    running = parts.withColumn("_run", F.sum("c").over(local))
+    totals = parts.groupBy("_slice", *group).agg(F.sum("c").alias("_t"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", *group, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    return running.join(offsets, ["_slice", *group]).withColumn("_cum", F.col("_off") + F.col("_run")).drop(
+        "_slice", "_run", "_off"
+    )
+
+
+def exact_quantiles(long: DataFrame, group: list[str], probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group, interpolated linearly at position 1 + p(n - 1) of the non-NULL values.
+
+    Returns the ``group`` columns, ``n`` and one double column per entry of
+    ``probs``.  Built on per-value counts and ``running_counts``; the final
+    step is an ordinary aggregate with partial aggregation.
+    """
+    counts = long.where(F.col("value").isNotNull()).groupBy(*group, "value").agg(F.count(F.lit(1)).alias("c"))
+    sizes = counts.groupBy(*group).agg(F.sum("c").alias("n"))
+    ranked = running_counts(counts, group).join(sizes, group)
+    aggs = [F.first("n").alias("n")]
+    for name, p in probs.items():
+        pos = F.lit(1.0) + (F.col("n") - 1) * p
+        aggs += [
+            F.min(F.when(F.col("_cum") >= F.floor(pos), F.col("value"))).alias(f"_{name}_lo"),
+            F.min(F.when(F.col("_cum") >= F.ceil(pos), F.col("value"))).alias(f"_{name}_hi"),
+        ]
+    g = ranked.groupBy(*group).agg(*aggs)
+    out = []
+    for name, p in probs.items():
+        pos = F.lit(1.0) + (F.col("n") - 1) * p
+        lo, hi = F.col(f"_{name}_lo").cast("double"), F.col(f"_{name}_hi").cast("double")
+        out.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(name))
+    return g.select(*group, "n", *out)
+
+
 def column_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Seven rows per column: min, q1, median, mean, q3, max (over non-NULL values) and missing."""
     long = long_values(df, cols)
-    g = long.groupBy("variable").agg(
+    basic = long.groupBy("variable").agg(
         F.min("value").cast("double").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("_q"),
         F.avg("value").alias("mean"),
         F.max("value").cast("double").alias("max"),
         F.count_if(F.col("value").isNull()).cast("double").alias("missing"),
     )
+    q = exact_quantiles(long, ["variable"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    g = basic.join(q.drop("n"), "variable", "left")
     stats = F.array(
-        F.struct(F.lit("min").alias("statistic"), F.col("min").alias("value")),
-        F.struct(F.lit("q1").alias("statistic"), F.col("_q")[0].alias("value")),
-        F.struct(F.lit("median").alias("statistic"), F.col("_q")[1].alias("value")),
-        F.struct(F.lit("mean").alias("statistic"), F.col("mean").alias("value")),
-        F.struct(F.lit("q3").alias("statistic"), F.col("_q")[2].alias("value")),
-        F.struct(F.lit("max").alias("statistic"), F.col("max").alias("value")),
-        F.struct(F.lit("missing").alias("statistic"), F.col("missing").alias("value")),
+        *[
+            F.struct(F.lit(name).alias("statistic"), F.col(name).alias("value"))
+            for name in ["min", "q1", "median", "mean", "q3", "max", "missing"]
+        ]
     )
     return g.select("variable", F.inline(stats))
 
@@ -59,14 +107,17 @@ def column_summary(df: DataFrame, cols: list[str]) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: list[str], population: str = "population") -> DataFrame:
     """Per population and column: n, mean, median, sample sd, min, max (doubles; NULL when n = 0)."""
     long = long_values(df, cols, [population])
-    return long.groupBy(population, "variable").agg(
+    basic = long.groupBy(population, "variable").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
-        F.percentile("value", 0.5).alias("median"),
         F.stddev_samp("value").alias("sd"),
         F.min("value").cast("double").alias("min"),
         F.max("value").cast("double").alias("max"),
     )
+    med = exact_quantiles(long, [population, "variable"], {"median": 0.5}).drop("n")
+    return basic.join(med, [population, "variable"], "left").select(
+        population, "variable", "n", "mean", "median", "sd", "min", "max"
+    )
 
 
 def histogram(df: DataFrame, cols: list[str], bins: int = 15) -> DataFrame:
@@ -137,9 +188,8 @@ def quartiles(long: DataFrame) -> DataFrame:
     ``long`` has ``variable``, ``grouping``, ``group_value`` and ``value``.
     """
     vc = _value_counts(long)
-    w_all = Window.partitionBy(*GROUP_KEYS)
-    w_run = w_all.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = vc.select("*", F.sum("c").over(w_run).alias("_cum"), F.sum("c").over(w_all).alias("_n"))
+    sizes = vc.groupBy(*GROUP_KEYS).agg(F.sum("c").alias("_n"))
+    ranked = running_counts(vc, GROUP_KEYS).join(sizes, GROUP_KEYS)
     n = F.col("_n")
     h = F.floor((n + 3) / 2) / 2
     ranks = {

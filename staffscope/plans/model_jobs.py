@@ -15,7 +15,7 @@ from staffscope.operators import model as M
 from staffscope.operators import profile as Q
 from staffscope.operators.keys import assign_keys, ordered_keys
 from staffscope.operators.rates import attrition_rate_by, rank_within, share_of_total
-from staffscope.operators.roster import RosterStore, current_roster as roster_of
+from staffscope.operators.roster import RosterStore, stored_roster
 from staffscope.session import run_folder
 from staffscope.sources.tables import read_extract, read_survey, row_counts, write_table
 
@@ -23,8 +23,8 @@ TABLE_ORDER = ["d_employee", "d_department", "d_job_role", "d_education", "f_emp
 
 
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current roster computed in one pass over all extract runs."""
-    return roster_of(read_extract(spark, data_dir))
+    """Current roster computed in one pass over all extract runs, stored once for the job's branches."""
+    return stored_roster(read_extract(spark, data_dir))
 
 
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:

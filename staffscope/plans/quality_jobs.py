@@ -17,10 +17,9 @@ from staffscope.functions import bands as B
 from staffscope.functions.text import fold
 from staffscope.operators import model as M
 from staffscope.operators import profile as Q
-from staffscope.operators.roster import current_roster as roster_of
-from staffscope.operators.roster import roster_conflicts
+from staffscope.operators.roster import conflicts_from, roster_candidates, roster_from, stored_roster
 from staffscope.operators.waves import follow_up_wave
-from staffscope.session import run_folder
+from staffscope.session import checkpoint_root, run_folder
 from staffscope.sources import extract_csv as X
 from staffscope.sources.tables import EXTRACT_NAMES, read_extract, read_extract_lines, read_survey, write_table
 
@@ -145,7 +144,9 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count violations of the model's rules in the raw inputs; one row per rule, always all seven."""
     extract = read_extract(spark, data_dir)
-    r = roster_of(extract)
+    checkpoint_root(spark)
+    candidates = roster_candidates(extract).checkpoint(eager=True)
+    r = roster_from(candidates)
     responses = follow_up_wave(read_survey(spark, data_dir))
     too_long = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in TEXT_LIMITS.items()])
 
@@ -153,7 +154,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(rule).alias("rule"), "n")
 
     parts = [
-        count(roster_conflicts(extract), "tied_extract_rows"),
+        count(conflicts_from(candidates), "tied_extract_rows"),
         count(r.where(F.col("age").isNull()), "age_null"),
         count(r.where(F.coalesce(too_long, F.lit(False))), "text_too_long"),
         count(r.where(F.col("job_role").isNotNull() & F.col("job_level").isNull()), "role_level_null"),
@@ -185,7 +186,7 @@ def backfill_environment_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     writes the distribution and summary reports beside it.
     """
     folder = run_folder(spark, "backfill_environment_pct")
-    deployed = write_table(satisfaction_v1(roster_of(read_extract(spark, data_dir))), f"{folder}/f_satisfaction_v1")
+    deployed = write_table(satisfaction_v1(stored_roster(read_extract(spark, data_dir))), f"{folder}/f_satisfaction_v1")
     score = F.col("environment_satisfaction")
     migrated = add_column_backfill(deployed, "environment_satisfaction_pct", B.scale_to_percent(score), score.isNotNull())
     stored = write_table(migrated, f"{folder}/f_satisfaction_v2")
@@ -228,8 +229,8 @@ def percent_metric_summary_of(sat: DataFrame) -> DataFrame:
 
 
 def scale_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scale_distribution_of(M.fact_satisfaction(roster_of(read_extract(spark, data_dir))))
+    return scale_distribution_of(M.fact_satisfaction(stored_roster(read_extract(spark, data_dir))))
 
 
 def percent_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return percent_metric_summary_of(M.fact_satisfaction(roster_of(read_extract(spark, data_dir))))
+    return percent_metric_summary_of(M.fact_satisfaction(stored_roster(read_extract(spark, data_dir))))

@@ -34,6 +34,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = SparkSession.builder.master(master).appName(app)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -127,3 +127,19 @@ def test_report_jobs_store_every_table(spark, small_dir):
     assert set(explored) == set(R.EXPLORATORY_SECTIONS)
     refreshed = {r["table_name"]: r["record_count"] for r in R.dashboard_refresh(spark, small_dir).collect()}
     assert refreshed["wave_counts"] == 2 and refreshed["metric_change_counts"] == 5
+
+
+def _linear_quantile(values, p):
+    pos = 1 + p * (len(values) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return values[lo - 1] + (values[hi - 1] - values[lo - 1]) * (pos - lo)
+
+
+def test_column_summary_quantiles_match_brute_force(spark, small_dir):
+    roster = M.roster(spark, small_dir).select("age", "employee_number", "monthly_income").collect()
+    got = {(r["variable"], r["statistic"]): r["value"] for r in E.column_summary(spark, small_dir).collect()}
+    for var in ["age", "employee_number", "monthly_income"]:
+        values = sorted(r[var] for r in roster if r[var] is not None)
+        for stat, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            assert math.isclose(got[(var, stat)], _linear_quantile(values, p))
+        assert got[(var, "missing")] == sum(1 for r in roster if r[var] is None)

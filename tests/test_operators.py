@@ -183,3 +183,12 @@ def test_csv_lines_parse_and_quarantine(spark):
     assert bad == {5: "bad_integer", 6: "field_count", 8: "bad_integer"}
     assert X.missing_headers(X.split_lines(lines)).count() == 0
 
+
+
+def test_column_roles_in_metadata(spark):
+    df = extract_rows(spark, [(1, T0, "a.csv", 1000)])
+    marked = Q.mark_roles(df)
+    assert marked.schema["job_level"].metadata["role"] == "categorical"
+    numeric = Q.select_by_role(marked, "numeric").columns
+    assert numeric == Q.NUMERIC
+    assert "over_time" in Q.select_by_role(marked, "other").columns
