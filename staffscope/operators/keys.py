@@ -1,7 +1,7 @@
 """Gap-free integer surrogate keys, numbered in parallel.
 
 Rows are range-partitioned on their natural key into a fixed number of
-slices.  One small aggregate counts each slice; a running total over those
+slices, sorted inside each slice and stored once.  One small aggregate counts each slice; a running total over those
 counts (one row per slice, so its size is bounded by the slice count) gives
 each slice its first number; inside a slice, ``row_number`` ordered by the
 key numbers the rows.  The result is exactly ``start .. start+n-1`` in key
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffscope.session import checkpoint_root
+from staffscope.sources.tables import materialize
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -49,24 +49,22 @@ def ordered_keys(df: DataFrame, order_by: list, name: str, start: int = 1, bucke
 
     Rows are range-partitioned on the sort key and sorted inside each slice,
     so slice ``p`` holds the ``p``-th stretch of the order and a row's
-    position in its slice is its rank there.  The slices are checkpointed
-    once (a reliable checkpoint in the shared folder): range bounds come from
-    a sample, so counting and numbering must read the same slices, and the
-    checkpoint also cuts the lineage.  Slice sizes give each slice its first
+    position in its slice is its rank there.  The slices are written once to
+    the shared folder: range bounds come from a sample, so counting and
+    numbering must read the same slices, and the write also cuts the lineage.  Slice sizes give each slice its first
     number through a table with one row per slice, broadcast to the tasks.
     No global single-task sort and no second shuffle.  Ties in ``order_by``
     are numbered in no fixed order.
     """
     b = _buckets(df, buckets)
-    checkpoint_root(df.sparkSession)
     slice_id = F.spark_partition_id()
     parts = (
         df.repartitionByRange(b, *order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_slice", slice_id)
         .withColumn("_pos", F.monotonically_increasing_id() - slice_id.cast("long") * (1 << 33))
-        .checkpoint(eager=True)
     )
+    parts = materialize(parts, "key_slices")
     counts = parts.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

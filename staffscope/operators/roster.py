@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffscope.session import checkpoint_root
+from staffscope.session import run_folder
 from staffscope.sources.tables import EXTRACT_NAMES
 
 KEY = "employee_number"
@@ -76,14 +76,17 @@ def roster_conflicts(extract: DataFrame) -> DataFrame:
 
 
 def stored_roster(extract: DataFrame) -> DataFrame:
-    """The current roster, checkpointed once so that every branch of a job reads the stored rows.
+    """The current roster, written once as a Parquet table that every branch of a job reads.
 
-    The roster has one row per employee, far fewer than the extract; storing
-    it in the shared checkpoint folder avoids recomputing the extract
-    aggregation for each dimension and view, and cuts the lineage.
+    The roster has one row per employee, far fewer than the extract.  Storing
+    it in a new run folder under the shared checkpoint root avoids
+    recomputing the extract aggregation for each dimension and view, cuts
+    the lineage, and lets each branch read only the columns it needs.
     """
-    checkpoint_root(extract.sparkSession)
-    return current_roster(extract).checkpoint(eager=True)
+    spark = extract.sparkSession
+    path = f"{run_folder(spark, 'roster_snapshot')}/roster"
+    current_roster(extract).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 class RosterStore:

@@ -26,7 +26,7 @@ from pyspark.ml.stat import Correlation
 
 
 from staffscope.functions.tdist import t_quantile
-from staffscope.session import checkpoint_root
+from staffscope.sources.tables import materialize
 
 
 def long_values(df: DataFrame, cols: list[str], keep: list[str] | None = None, value_type: str = "long") -> DataFrame:
@@ -39,15 +39,14 @@ def running_counts(counts: DataFrame, group: list[str], slices: int | None = Non
     """Per-value counts (``group`` columns, ``value``, ``c``) with ``_cum``, the running count in value order.
 
     The running count is a distributed prefix sum: rows are range-partitioned
-    on (group, value) into slices and checkpointed once; each slice sums its
+    on (group, value) into slices and stored once; each slice sums its
     own rows, and a small table of slice totals per group (at most slices x
     groups rows) gives each slice its offset.  No task ever holds a whole
     group, however many distinct values it has.
     """
-    checkpoint_root(counts.sparkSession)
     b = slices or max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
     order = [F.col(g) for g in group] + [F.col("value")]
-    parts = counts.repartitionByRange(b, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    parts = materialize(counts.repartitionByRange(b, *order).withColumn("_slice", F.spark_partition_id()), "value_slices")
     local = Window.partitionBy("_slice", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     running = parts.withColumn("_run", F.sum("c").over(local))
     totals = parts.groupBy("_slice", *group).agg(F.sum("c").alias("_t"))

@@ -313,5 +313,6 @@ def department_wave_report(history: DataFrame, wide: DataFrame) -> DataFrame:
 def missing_follow_up(wide: DataFrame, follow_up: DataFrame) -> DataFrame:
     """Active employees with a resolved department and no follow-up row."""
     active = wide.where(F.col("department_name").isNotNull() & (F.col("attrition_flag") == 0))
-    answered = follow_up.select("employee_number")
+    # One row per answering employee: pre-aggregated, so a hot employee number adds nothing to the join.
+    answered = follow_up.select("employee_number").distinct()
     return active.join(answered, "employee_number", "left_anti").select("employee_number", "age", "gender", "department_name")

@@ -19,9 +19,9 @@ from staffscope.operators import model as M
 from staffscope.operators import profile as Q
 from staffscope.operators.roster import conflicts_from, roster_candidates, roster_from, stored_roster
 from staffscope.operators.waves import follow_up_wave
-from staffscope.session import checkpoint_root, run_folder
+from staffscope.session import run_folder
 from staffscope.sources import extract_csv as X
-from staffscope.sources.tables import EXTRACT_NAMES, read_extract, read_extract_lines, read_survey, write_table
+from staffscope.sources.tables import EXTRACT_NAMES, materialize, read_extract, read_extract_lines, read_survey, write_table
 
 # Column length limits of the model's text columns.
 TEXT_LIMITS = {
@@ -144,8 +144,7 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count violations of the model's rules in the raw inputs; one row per rule, always all seven."""
     extract = read_extract(spark, data_dir)
-    checkpoint_root(spark)
-    candidates = roster_candidates(extract).checkpoint(eager=True)
+    candidates = materialize(roster_candidates(extract), "roster_candidates")
     r = roster_from(candidates)
     responses = follow_up_wave(read_survey(spark, data_dir))
     too_long = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in TEXT_LIMITS.items()])

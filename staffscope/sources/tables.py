@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.session import tune
+from staffscope.session import run_folder, tune
 
 EXTRACT = "hr_extract"
 EXTRACT_LINES = "extract_lines"
@@ -98,6 +98,17 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new run folder under the shared root and return the stored rows.
+
+    Used where a job reads an intermediate result several times, or where
+    values computed from the task layout must be frozen before reuse.
+    """
+    path = f"{run_folder(df.sparkSession, label)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
     (
