@@ -16,8 +16,9 @@ from staffscope.operators import profile as Q
 from staffscope.operators.keys import assign_keys, ordered_keys
 from staffscope.operators.rates import attrition_rate_by, rank_within, share_of_total
 from staffscope.operators.roster import RosterStore, stored_roster
+from staffscope.operators.roster import current_roster as current_roster_of
 from staffscope.session import run_folder
-from staffscope.sources.tables import read_extract, read_survey, row_counts, write_table
+from staffscope.sources.tables import read_extract, row_counts, write_table
 
 TABLE_ORDER = ["d_employee", "d_department", "d_job_role", "d_education", "f_employee_movement", "f_satisfaction"]
 
@@ -104,7 +105,8 @@ def publish_model(spark: SparkSession, data_dir: str, folder: str | None = None)
     and the employee-grain ids reuse that one numbering.
     """
     folder = folder or run_folder(spark, "model")
-    numbered = assign_keys(roster(spark, data_dir), ["employee_number"], "employee_seq")
+    # Numbering stores the roster's sorted slices once, so the roster itself is not stored separately.
+    numbered = assign_keys(current_roster_of(read_extract(spark, data_dir)), ["employee_number"], "employee_seq")
     stored_roster = write_table(numbered, f"{folder}/roster")
     model = M.build_model(stored_roster, seq="employee_seq")
     tables = {name: write_table(df, f"{folder}/{name}") for name, df in model.items()}
@@ -174,12 +176,3 @@ def movement_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     m = ordered_keys(m, [F.col("attrition_flag").desc(), F.col("employee_number")], "order_rank")
     return m.select("employee_number", "attrition_flag", "years_since_last_promotion", "date_movement", "years_calculated", "order_rank")
-
-
-def baseline_wave_rows(r: DataFrame) -> DataFrame:
-    return r.where(B.attrition_flag("attrition") == 0)
-
-
-def survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_survey(spark, data_dir)
-
