@@ -77,7 +77,7 @@ def parse_fields(split: DataFrame) -> DataFrame:
     Each line is split and unquoted once into ``_vals``; validation is one
     array expression over it, so no per-column copy of the split is made.
     """
-    data = split.where(~F.col("_is_header") & (F.trim(F.col("_clean")) != ""))
+    data = split.where(~F.col("_is_header") & ~F.col("_clean").rlike(r"^\s*$"))
     kinds = F.array(*[F.lit(kind) for _, kind in EXTRACT_COLUMNS])
     vals = data.select(
         "file_name", "line_number", "line", F.size("_fields").alias("_nf"), F.transform("_fields", _unquote).alias("_vals")
@@ -122,7 +122,7 @@ def load_inferred(lines: DataFrame) -> DataFrame:
         raise ValueError("no header line found")
     names = [n for n in split.sparkSession.createDataFrame([(header[0],)], "f array<string>").select(
         F.transform("f", lambda x: snake_case(F.trim(x))).alias("n")).first()[0]]
-    data = split.where(~F.col("_is_header") & (F.trim(F.col("_clean")) != "") & (F.size("_fields") == len(names)))
+    data = split.where(~F.col("_is_header") & ~F.col("_clean").rlike(r"^\s*$") & (F.size("_fields") == len(names)))
     vals = data.select(F.transform("_fields", _unquote).alias("_vals"))
     raw = vals.select(*[F.try_element_at("_vals", F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
     checks = []

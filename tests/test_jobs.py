@@ -13,6 +13,7 @@ from staffscope.plans import eda_jobs as E
 from staffscope.plans import model_jobs as M
 from staffscope.plans import quality_jobs as QJ
 from staffscope.plans import report_jobs as R
+from staffscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_NAMES
 
 
 def test_correlation_matrix_is_symmetric(spark, small_dir):
@@ -143,3 +144,52 @@ def test_column_summary_quantiles_match_brute_force(spark, small_dir):
         for stat, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             assert math.isclose(got[(var, stat)], _linear_quantile(values, p))
         assert got[(var, "missing")] == sum(1 for r in roster if r[var] is None)
+
+
+def _python_parse(lines):
+    """Independent reading of the delivered lines with Python's csv module."""
+    import csv
+
+    kinds = dict(EXTRACT_COLUMNS)
+    limits = {"int": 2**31, "bigint": 2**63}
+    accepted, rejected = {}, {}
+    by_file = defaultdict(list)
+    for r in lines:
+        by_file[r["file_name"]].append((r["line_number"], r["line"]))
+    for name, rows in by_file.items():
+        rows.sort()
+        for i, (number, line) in enumerate(rows):
+            text = line[1:] if line.startswith("\ufeff") else line
+            text = text[:-1] if text.endswith("\r") else text
+            if i == 0 or not text.strip():
+                continue
+            fields = next(csv.reader([text]))
+            if len(fields) != len(EXTRACT_COLUMNS):
+                rejected[(name, number)] = "field_count"
+                continue
+            values, ok = {}, True
+            for (col, kind), raw in zip(EXTRACT_COLUMNS, fields):
+                v = None if raw in ("", "NA") else raw
+                if kind != "string" and v is not None:
+                    digits = v[1:] if v.startswith("-") else v
+                    if not digits.isdigit() or not -limits[kind] <= int(v) < limits[kind]:
+                        ok = False
+                    else:
+                        v = int(v)
+                values[col] = v
+            if ok:
+                accepted[(name, number)] = values
+            else:
+                rejected[(name, number)] = "bad_integer"
+    return accepted, rejected
+
+
+def test_csv_loader_matches_python_csv(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/extract_lines.parquet").collect()
+    expected_ok, expected_bad = _python_parse(lines)
+    staged = {(r["file_name"], r["line_number"]): r.asDict() for r in QJ.load_extract_csv(spark, small_dir).collect()}
+    bad = {(r["file_name"], r["line_number"]): r["reason"] for r in QJ.extract_line_rejects(spark, small_dir).collect()}
+    assert bad == expected_bad
+    assert set(staged) == set(expected_ok)
+    for key, values in expected_ok.items():
+        assert {c: staged[key][c] for c in EXTRACT_NAMES} == values
