@@ -87,10 +87,15 @@ def label_wave(rows: DataFrame) -> DataFrame:
     )
 
 
+def history_rows(baseline: DataFrame, follow_up: DataFrame) -> DataFrame:
+    """Both waves, labelled, without ids (for reports that do not show them)."""
+    cols = ["employee_number", "survey_date", *SCORES, "survey_type"]
+    return label_wave(baseline.select(*cols).unionByName(follow_up.select(*cols)))
+
+
 def satisfaction_history(baseline: DataFrame, follow_up: DataFrame) -> DataFrame:
     """Both waves, labelled, with ids 1..n."""
-    cols = ["employee_number", "survey_date", *SCORES, "survey_type"]
-    rows = label_wave(baseline.select(*cols).unionByName(follow_up.select(*cols)))
+    rows = history_rows(baseline, follow_up)
     return assign_keys(rows, ["survey_type", "employee_number", "survey_date", *SCORES], "satisfaction_history_id").select(
         *HISTORY_COLUMNS
     )

@@ -21,10 +21,15 @@ def _follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both waves, labelled (not written)."""
+    """Both waves, labelled, with ids (not written)."""
     return W.satisfaction_history(W.baseline_wave(roster(spark, data_dir)), _follow_up(spark, data_dir))
 
 
+def _history_rows(spark: SparkSession, data_dir: str, r: DataFrame) -> DataFrame:
+    """Both waves, labelled, without ids, from a given roster."""
+    return W.history_rows(W.baseline_wave(r), _follow_up(spark, data_dir))
+
+
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.wave_pairs(_wide(spark, data_dir), _follow_up(spark, data_dir))
 
@@ -47,7 +52,7 @@ def satisfaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.wave_counts(history(spark, data_dir))
+    return W.wave_counts(_history_rows(spark, data_dir, roster(spark, data_dir)))
 
 
 def wave_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +88,16 @@ def missing_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_stats_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.wave_stats_by_department(history(spark, data_dir), _wide(spark, data_dir))
+    r = roster(spark, data_dir)
+    return W.wave_stats_by_department(_history_rows(spark, data_dir, r), M.employee_wide(r))
 
 
 def wave_stats_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.wave_stats_by_generation(history(spark, data_dir), M.dim_employee(roster(spark, data_dir)))
+    r = roster(spark, data_dir)
+    return W.wave_stats_by_generation(_history_rows(spark, data_dir, r), M.dim_employee(r))
 
 
 def department_wave_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.department_wave_report(history(spark, data_dir), _wide(spark, data_dir))
+    r = roster(spark, data_dir)
+    return W.department_wave_report(_history_rows(spark, data_dir, r), M.employee_wide(r))
 
