@@ -544,6 +544,148 @@ WORKFORCE_COMPOSITION_SQL = _with(
 )
 
 
+STACKED_PROPORTIONS_SQL = _with(
+    ROSTER_CTE + f""", c AS (SELECT *, {COHORT} AS cohort FROM roster WHERE {COHORT} IS NOT NULL),
+g AS (SELECT key, value, count(*) AS total, count(*) FILTER (WHERE cohort = 'leavers') AS leavers
+      FROM ({_long(['department', 'job_role', 'marital_status', 'job_satisfaction', 'over_time'], {'job_satisfaction'})})
+      WHERE value IS NOT NULL GROUP BY key, value),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY key ORDER BY leavers / total DESC, value) AS INTEGER)
+        AS leaver_rate_rank FROM g)""",
+    """SELECT key AS category, value, 'Yes' AS outcome, leavers AS n, leavers / total AS share, leaver_rate_rank
+FROM r WHERE leavers > 0
+UNION ALL
+SELECT key, value, 'No', total - leavers, (total - leavers) / total, leaver_rate_rank FROM r WHERE total - leavers > 0""",
+)
+
+GENDER_PARITY_SQL = _with(
+    MODEL_CTE + f""", g AS (SELECT *, CASE WHEN {canonical_sql('gender')} = 'Female' THEN 1 ELSE 0 END AS f
+      FROM emp WHERE {canonical_sql('gender')} IN ('Female', 'Male'))""",
+    """SELECT dimension, value, count(*) AS n, sum(f) * 100 / count(*) AS female_pct,
+       sum(f) * 100 / count(*) - 50 AS gap_pp FROM (
+  SELECT 'overall' AS dimension, 'all' AS value, f FROM g
+  UNION ALL SELECT 'job_level', CAST(role_job_level AS VARCHAR), f FROM g
+  UNION ALL SELECT 'department', department_name, f FROM g)
+WHERE value IS NOT NULL GROUP BY dimension, value""",
+)
+
+PROGRESSION_BY_GENDER_SQL = _with(
+    MODEL_CTE,
+    f"""SELECT {canonical_sql('gender')} AS gender, count(*) AS n, avg(role_job_level) AS avg_job_level,
+       avg(years_in_current_role) AS avg_years_in_current_role,
+       avg(years_since_last_promotion) AS avg_years_since_last_promotion,
+       count(*) FILTER (WHERE is_manager = 1) * 100 / count(*) AS manager_pct
+FROM emp GROUP BY 1""",
+)
+
+PAY_GAP_BY_ROLE_SQL = _with(
+    MODEL_CTE,
+    f"""SELECT job_role_name, avg_female, avg_male,
+       CASE WHEN avg_male <> 0 THEN (avg_male - avg_female) * 100 / avg_male END AS gap_pct
+FROM (SELECT job_role_name,
+             avg(monthly_income) FILTER (WHERE {canonical_sql('gender')} = 'Female') AS avg_female,
+             avg(monthly_income) FILTER (WHERE {canonical_sql('gender')} = 'Male') AS avg_male
+      FROM emp WHERE job_role_name IS NOT NULL GROUP BY 1)""",
+)
+
+COMMUTE_EFFECT_SQL = _with(
+    MODEL_CTE,
+    """SELECT distance_from_home_band, count(*) AS n, avg(job_satisfaction) AS avg_job_satisfaction,
+       avg(environment_satisfaction) AS avg_environment_satisfaction, avg(work_life_balance) AS avg_work_life_balance,
+       avg(performance_rating) AS avg_performance_rating FROM emp GROUP BY 1""",
+)
+
+PAY_VS_PERFORMANCE_SQL = _with(
+    MODEL_CTE,
+    """SELECT performance_rating, count(*) AS n, avg(percent_salary_hike) AS avg_hike, avg(monthly_income) AS avg_income
+FROM emp GROUP BY 1""",
+)
+
+SATISFACTION_BY_SEGMENT_SQL = _with(
+    MODEL_CTE,
+    f"""SELECT dimension, value, count(*) AS n, avg(s) AS mean, count(*) FILTER (WHERE s >= 3) AS satisfied,
+       count(*) FILTER (WHERE s <= 2) AS dissatisfied FROM (
+  SELECT 'overall' AS dimension, 'all' AS value, job_satisfaction AS s FROM emp
+  UNION ALL SELECT 'department_name', department_name, job_satisfaction FROM emp
+  UNION ALL SELECT 'gender', {canonical_sql('gender')}, job_satisfaction FROM emp
+  UNION ALL SELECT 'generation', generation, job_satisfaction FROM emp
+  UNION ALL SELECT 'job_role_name', job_role_name, job_satisfaction FROM emp
+  UNION ALL SELECT 'tenure_category', tenure_category, job_satisfaction FROM emp)
+GROUP BY dimension, value""",
+)
+
+_WAVE_MEANS = """count(*) AS employee_count, avg(h.environment_satisfaction) AS avg_env_sat,
+       avg(h.job_involvement) AS avg_job_inv, avg(h.job_satisfaction) AS avg_job_sat,
+       avg(h.relationship_satisfaction) AS avg_rel_sat, avg(h.work_life_balance) AS avg_wlb,
+       CAST(avg(h.environment_satisfaction_pct) AS DOUBLE) AS avg_env_sat_pct,
+       CAST(avg(h.job_satisfaction_pct) AS DOUBLE) AS avg_job_sat_pct"""
+
+WAVE_STATS_BY_GENERATION_SQL = _with(
+    HISTORY_CTE,
+    f"""SELECT e.generation, h.survey_type, {_WAVE_MEANS}
+FROM history h JOIN emp e ON e.employee_number = h.employee_number GROUP BY 1, 2""",
+)
+
+WAVE_STATS_BY_DEPARTMENT_SQL = _with(
+    HISTORY_CTE,
+    f"""SELECT e.department_name, h.survey_type, {_WAVE_MEANS},
+       count(*) FILTER (WHERE h.environment_satisfaction = 1) AS env_sat_low,
+       count(*) FILTER (WHERE h.environment_satisfaction = 2) AS env_sat_medium,
+       count(*) FILTER (WHERE h.environment_satisfaction = 3) AS env_sat_high,
+       count(*) FILTER (WHERE h.environment_satisfaction = 4) AS env_sat_very_high
+FROM history h JOIN emp e ON e.employee_number = h.employee_number
+WHERE e.department_id IS NOT NULL GROUP BY 1, 2""",
+)
+
+_METRIC_NAMES = [
+    ("env_sat", "Environment Satisfaction"),
+    ("job_inv", "Job Involvement"),
+    ("job_sat", "Job Satisfaction"),
+    ("rel_sat", "Relationship Satisfaction"),
+    ("wlb", "Work Life Balance"),
+]
+
+METRIC_BEFORE_AFTER_SQL = _with(
+    HISTORY_CTE,
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS metric, avg({m}_before) AS avg_before, avg({m}_after) AS avg_after, "
+        f"avg({m}_after) - avg({m}_before) AS delta FROM pairs"
+        for m, name in _METRIC_NAMES
+    ),
+)
+
+INITIATIVE_IMPACT_SQL = _with(
+    HISTORY_CTE,
+    " UNION ALL ".join(
+        f"""SELECT '{name}' AS metric,
+       CASE WHEN avg({m}_before) <> 0 THEN (avg({m}_after) - avg({m}_before)) * 100 / avg({m}_before) END AS change_pct,
+       CASE WHEN count({m}_delta) > 0 THEN count(*) FILTER (WHERE {m}_delta > 0) * 100 / count({m}_delta) END AS improved_pct,
+       CASE WHEN count({m}_delta) > 0 THEN count(*) FILTER (WHERE {m}_delta < 0) * 100 / count({m}_delta) END AS deteriorated_pct
+FROM pairs"""
+        for m, name in _METRIC_NAMES
+    ),
+)
+
+_EXTRACT_ALL = [
+    "age", "attrition", "business_travel", "daily_rate", "department", "distance_from_home", "education",
+    "education_field", "employee_count", "employee_number", "environment_satisfaction", "gender", "hourly_rate",
+    "job_involvement", "job_level", "job_role", "job_satisfaction", "marital_status", "monthly_income", "monthly_rate",
+    "num_companies_worked", "over18", "over_time", "percent_salary_hike", "performance_rating",
+    "relationship_satisfaction", "standard_hours", "stock_option_level", "total_working_years",
+    "training_times_last_year", "work_life_balance", "years_at_company", "years_in_current_role",
+    "years_since_last_promotion", "years_with_curr_manager", "extracted_at", "source_file",
+]
+
+MISSING_VALUES_SQL = "WITH m AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_missing FROM hr_extract" for c in _EXTRACT_ALL
+) + ")\nSELECT * FROM m WHERE n_missing > 0 UNION ALL SELECT '*', CAST(sum(n_missing) AS BIGINT) FROM m"
+
+CONSTANT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name FROM hr_extract HAVING count({c}) = 0 "
+    f"OR (count({c}) = count(*) AND min({c}) = max({c}))"
+    for c in _EXTRACT_ALL
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL returning the same rows as the Spark job."""
     return {
@@ -592,4 +734,17 @@ def reference_sql() -> dict[str, str]:
         "salary_distribution": SALARY_DISTRIBUTION_SQL,
         "retirement_exposure": RETIREMENT_EXPOSURE_SQL,
         "workforce_composition": WORKFORCE_COMPOSITION_SQL,
+        "stacked_proportions": STACKED_PROPORTIONS_SQL,
+        "gender_parity": GENDER_PARITY_SQL,
+        "progression_by_gender": PROGRESSION_BY_GENDER_SQL,
+        "pay_gap_by_role": PAY_GAP_BY_ROLE_SQL,
+        "commute_effect": COMMUTE_EFFECT_SQL,
+        "pay_vs_performance": PAY_VS_PERFORMANCE_SQL,
+        "satisfaction_by_segment": SATISFACTION_BY_SEGMENT_SQL,
+        "wave_stats_by_generation": WAVE_STATS_BY_GENERATION_SQL,
+        "wave_stats_by_department": WAVE_STATS_BY_DEPARTMENT_SQL,
+        "metric_before_after": METRIC_BEFORE_AFTER_SQL,
+        "initiative_impact": INITIATIVE_IMPACT_SQL,
+        "missing_values": MISSING_VALUES_SQL,
+        "constant_columns": CONSTANT_COLUMNS_SQL,
     }
