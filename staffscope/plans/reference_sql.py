@@ -686,6 +686,75 @@ CONSTANT_COLUMNS_SQL = " UNION ALL ".join(
 )
 
 
+_NUMERIC = [
+    "age", "daily_rate", "distance_from_home", "education", "employee_count", "employee_number",
+    "environment_satisfaction", "hourly_rate", "job_involvement", "monthly_income", "monthly_rate",
+    "num_companies_worked", "percent_salary_hike", "relationship_satisfaction", "standard_hours", "stock_option_level",
+    "total_working_years", "training_times_last_year", "years_at_company", "years_in_current_role",
+    "years_since_last_promotion", "years_with_curr_manager",
+]
+_INTEGER = [c for c in _EXTRACT_ALL if c not in (
+    "attrition", "business_travel", "department", "education_field", "gender", "job_role", "marital_status",
+    "over18", "over_time", "extracted_at", "source_file")]
+
+DESCRIBE_NUMERIC_SQL = _with(
+    ROSTER_CTE + f""", c AS (SELECT *, {COHORT} AS cohort FROM roster),
+p AS (SELECT 'all' AS population, * FROM c UNION ALL SELECT cohort, * FROM c WHERE cohort IS NOT NULL)""",
+    " UNION ALL ".join(
+        f"SELECT population, '{v}' AS variable, count({v}) AS n, avg({v}) AS mean, quantile_cont({v}, 0.5) AS median, "
+        f"stddev_samp({v}) AS sd, CAST(min({v}) AS DOUBLE) AS min, CAST(max({v}) AS DOUBLE) AS max FROM p GROUP BY population"
+        for v in _NUMERIC
+    ),
+)
+
+COLUMN_SUMMARY_SQL = _with(
+    ROSTER_CTE,
+    " UNION ALL ".join(
+        f"""SELECT '{v}' AS variable, s.statistic, s.value FROM (
+  SELECT CAST(min({v}) AS DOUBLE) AS "min", quantile_cont({v}, 0.25) AS q1, quantile_cont({v}, 0.5) AS median,
+         avg({v}) AS mean, quantile_cont({v}, 0.75) AS q3, CAST(max({v}) AS DOUBLE) AS "max",
+         CAST(count(*) FILTER (WHERE {v} IS NULL) AS DOUBLE) AS missing FROM roster) a,
+  LATERAL (VALUES ('min', a."min"), ('q1', a.q1), ('median', a.median), ('mean', a.mean), ('q3', a.q3),
+                  ('max', a."max"), ('missing', a.missing)) s(statistic, value)"""
+        for v in _INTEGER
+    ),
+)
+
+TURNOVER_PATTERNS_SQL = _with(
+    MODEL_CTE + """, g AS (
+  SELECT dimension, value, count(*) AS total, CAST(sum(attrition_flag) AS BIGINT) AS leavers FROM (
+    SELECT 'department_name' AS dimension, department_name AS value, attrition_flag FROM emp
+    UNION ALL SELECT 'generation', generation, attrition_flag FROM emp
+    UNION ALL SELECT 'tenure_category', tenure_category, attrition_flag FROM emp) GROUP BY 1, 2),
+s AS (
+  SELECT *, leavers * 100 / total AS rate,
+         CASE WHEN sum(leavers) OVER (PARTITION BY dimension) > 0
+              THEN leavers * 100 / sum(leavers) OVER (PARTITION BY dimension) END AS share_of_exits,
+         coalesce(list_position(['New Hire (0-1)', 'Early (2-5)', 'Mid (6-10)', 'Senior (11+)', 'Unknown'], value), 6)
+           AS ord FROM g)""",
+    """SELECT dimension, value, total, leavers, rate, share_of_exits,
+       CASE WHEN dimension = 'tenure_category' THEN sum(share_of_exits) OVER (PARTITION BY dimension ORDER BY ord
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cum_share_of_exits FROM s""",
+)
+
+_TREND_PAIRS = [
+    ("total_working_years", "monthly_income"),
+    ("years_with_curr_manager", "years_at_company"),
+    ("years_at_company", "years_in_current_role"),
+    ("years_in_current_role", "years_since_last_promotion"),
+]
+
+SCATTER_DENSITY_SQL = _with(
+    ROSTER_CTE + f", c AS (SELECT * FROM roster WHERE {COHORT} = 'stayers')",
+    "SELECT x, y, x_value, y_value, count(*) AS n FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, CAST({x} AS INTEGER) AS x_value, CAST({y} AS INTEGER) AS y_value FROM c"
+        for x, y in _TREND_PAIRS
+    )
+    + ") WHERE x_value IS NOT NULL AND y_value IS NOT NULL GROUP BY x, y, x_value, y_value",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL returning the same rows as the Spark job."""
     return {
@@ -747,4 +816,8 @@ def reference_sql() -> dict[str, str]:
         "initiative_impact": INITIATIVE_IMPACT_SQL,
         "missing_values": MISSING_VALUES_SQL,
         "constant_columns": CONSTANT_COLUMNS_SQL,
+        "describe_numeric": DESCRIBE_NUMERIC_SQL,
+        "column_summary": COLUMN_SUMMARY_SQL,
+        "turnover_patterns": TURNOVER_PATTERNS_SQL,
+        "scatter_density": SCATTER_DENSITY_SQL,
     }
