@@ -755,6 +755,20 @@ SCATTER_DENSITY_SQL = _with(
 )
 
 
+LINEAR_TREND_SQL = _with(
+    ROSTER_CTE + f", c AS (SELECT * FROM roster WHERE {COHORT} = 'stayers')",
+    """SELECT x, y, count(*) AS n,
+       CASE WHEN var_pop(xv) > 0 THEN regr_slope(yv, xv) END AS slope,
+       CASE WHEN var_pop(xv) > 0 THEN regr_intercept(yv, xv) END AS intercept,
+       CASE WHEN var_pop(xv) > 0 AND var_pop(yv) > 0 THEN regr_r2(yv, xv) END AS r2
+FROM ("""
+    + " UNION ALL ".join(
+        f"SELECT '{x}' AS x, '{y}' AS y, CAST({x} AS DOUBLE) AS xv, CAST({y} AS DOUBLE) AS yv FROM c" for x, y in _TREND_PAIRS
+    )
+    + ") WHERE xv IS NOT NULL AND yv IS NOT NULL GROUP BY x, y",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL returning the same rows as the Spark job."""
     return {
@@ -820,4 +834,5 @@ def reference_sql() -> dict[str, str]:
         "column_summary": COLUMN_SUMMARY_SQL,
         "turnover_patterns": TURNOVER_PATTERNS_SQL,
         "scatter_density": SCATTER_DENSITY_SQL,
+        "linear_trend": LINEAR_TREND_SQL,
     }
