@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from staffscope.operators import drivers
@@ -43,7 +45,9 @@ def test_top_pairs_and_correlation_views(spark, small_dir):
     assert all(r["positive"] == (r["r"] > 0) for r in attrition if r["r"] is not None)
 
 
-def test_histogram_bins_cover_every_value(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_histogram_bins_cover_every_value(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     bins = E.histogram_bins(spark, small_dir).collect()
     roster = M.roster(spark, small_dir)
     for var in E.DISTRIBUTION_COLUMNS:
@@ -136,7 +140,9 @@ def _linear_quantile(values, p):
     return values[lo - 1] + (values[hi - 1] - values[lo - 1]) * (pos - lo)
 
 
-def test_column_summary_quantiles_match_brute_force(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_column_summary_quantiles_match_brute_force(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     roster = M.roster(spark, small_dir).select("age", "employee_number", "monthly_income").collect()
     got = {(r["variable"], r["statistic"]): r["value"] for r in E.column_summary(spark, small_dir).collect()}
     for var in ["age", "employee_number", "monthly_income"]:
@@ -184,7 +190,9 @@ def _python_parse(lines):
     return accepted, rejected
 
 
-def test_csv_loader_matches_python_csv(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_csv_loader_matches_python_csv(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     lines = spark.read.parquet(f"{small_dir}/extract_lines.parquet").collect()
     expected_ok, expected_bad = _python_parse(lines)
     staged = {(r["file_name"], r["line_number"]): r.asDict() for r in QJ.load_extract_csv(spark, small_dir).collect()}
