@@ -769,6 +769,14 @@ FROM ("""
 )
 
 
+COLUMN_ROLES_SQL = """SELECT column_name,
+       CASE WHEN column_name IN ('attrition', 'gender', 'department', 'marital_status', 'job_role', 'job_level',
+                                 'job_satisfaction', 'work_life_balance', 'performance_rating') THEN 'categorical'
+            WHEN column_name IN ('business_travel', 'education_field', 'over18', 'over_time') THEN 'other'
+            ELSE 'numeric' END AS role
+FROM (DESCRIBE hr_extract) WHERE column_name NOT IN ('extracted_at', 'source_file')"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> DuckDB SQL returning the same rows as the Spark job."""
     return {
@@ -835,4 +843,5 @@ def reference_sql() -> dict[str, str]:
         "turnover_patterns": TURNOVER_PATTERNS_SQL,
         "scatter_density": SCATTER_DENSITY_SQL,
         "linear_trend": LINEAR_TREND_SQL,
+        "column_roles": COLUMN_ROLES_SQL,
     }
