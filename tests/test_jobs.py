@@ -56,7 +56,9 @@ def test_histogram_bins_cover_every_value(spark, request, folder):
         assert 8 <= len([r for r in bins if r["variable"] == var]) <= 40
 
 
-def test_stacked_shares_sum_to_one(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_stacked_shares_sum_to_one(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     sums = defaultdict(float)
     for r in E.stacked_proportions(spark, small_dir).collect():
         sums[(r["category"], r["value"])] += r["share"]
@@ -82,7 +84,9 @@ def test_trend_band_grid(spark, small_dir):
                 assert r["lo"] <= r["fit"] <= r["hi"]
 
 
-def test_approx_quartiles_within_one_percent(spark, small_dir):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_approx_quartiles_within_one_percent(spark, request, folder):
+    small_dir = request.getfixturevalue(folder)
     roster = M.roster(spark, small_dir).select("job_level", "monthly_income").collect()
     groups = defaultdict(list)
     for r in roster:
