@@ -1,0 +1 @@
+"""Input tables, table writes and the CSV line parser."""
