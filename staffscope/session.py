@@ -7,8 +7,10 @@ session; only a local session without it gets a fresh private folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -56,21 +58,24 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@lru_cache(maxsize=None)
+def _private_folder(application: str) -> str:
+    return tempfile.mkdtemp(prefix=f"staffscope-{application}-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  A local session without it gets a
-    new private folder (and the setting, so later calls agree); a cluster
-    session without it is a configuration error, because a machine-local
-    folder is not visible to every executor.
+    Read from ``spark.checkpoint.dir``.  A session on one machine without it
+    gets a new private folder, the same one on every call; a cluster session
+    without it is a configuration error, because a machine-local folder is
+    not visible to every executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="staffscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = _private_folder(spark.sparkContext.applicationId)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
