@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.llm import byte_tokens, digest_index, packing, prefix_counts, tokens, url_models
+from staffscope.llm import byte_tokens, digest_index, languages, ngram_join, packing, prefix_counts, private_data, tokens, toxicity, url_models, vector_forest
 from staffscope.session import run_folder
 from staffscope.sources.tables import read_table
 
@@ -13,6 +13,10 @@ from staffscope.sources.tables import read_table
 WORD_TOKENIZER, BYTE_RANKS, BYTE_SPECIAL = "word_bpe_49k.json", "byte_bpe_50k.tiktoken", {"<|endoftext|>": 50256}
 #: Longest sequence of the model that is trained.
 CONTEXT = 2048
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
+#: Languages that the corpus is meant to hold.
+LANGUAGES = ["en", "de", "fr", "es"]
 #: Rows of a table for each bucket of the digest index, about 64 MB of digests.
 BUCKET_ROWS = 1_000_000
 
@@ -72,3 +76,43 @@ def deduplicated(docs: DataFrame) -> DataFrame:
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages may be used, judged by their URL."""
     return url_models.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: five-word n-grams with a Jaccard similarity of 0.8 or more."""
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings: equal labels and a cosine of 0.93 or more."""
+    return vector_forest.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out to measure the scores."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels"), ~held_out)
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, and whether it is clear enough to keep the document."""
+    found = languages.identify(read_table(spark, data_dir, "documents"), LANGUAGES)
+    return found.select("doc.doc_id", "language", "probability", F.col("clear").alias("kept"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data: by pattern, and by terms that reveal a person."""
+    found = private_data.with_spans(read_table(spark, data_dir, "documents"))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(count, private_data.KINDS[:4])
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc.doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

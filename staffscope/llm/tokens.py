@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: Distinct words that a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 #: Rows of an output batch.
 BATCH = 1000
 
@@ -55,8 +55,8 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        for at in range(0, len(words), 20_000):
-            some = words[at : at + 20_000]
+        for at in range(0, len(words), 5_000):
+            some = words[at : at + 5_000]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 yield word, array("I", found.ids).tobytes()
 
@@ -64,9 +64,10 @@ class WordEncoder:
         """The words of each text, and the ids of all of them."""
         split = [WORDS.findall(text) for text in texts]
         words = set().union(*split)
-        if len(self.known) + len(words - self.known.keys()) > REMEMBERED:
-            self.known = {}
-        self.known.update(self._learn(list(words - self.known.keys())))
+        new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, list(words)
+        self.known.update(self._learn(new))
         return split, self.known
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
