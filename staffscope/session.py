@@ -7,10 +7,12 @@ session; only a local session without it gets a fresh private folder.
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
 from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,10 @@ def tune(spark: SparkSession) -> None:
     for key, value in RUNTIME_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    # Python workers look for the library where this process found it, unless they have their own copy.
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parent.parent)
+    if home not in environment.get("PYTHONPATH", "").split(os.pathsep):
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [environment.get("PYTHONPATH"), home]))
 
 
 @lru_cache(maxsize=None)
