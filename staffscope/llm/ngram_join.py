@@ -27,8 +27,10 @@ from staffscope.sources.tables import materialize
 
 #: Min-hash values of a document.
 HASHES = 64
-#: Largest bucket that is not split, and how often a bucket is split at most (near copies of each other never part).
-SMALL, SPLITS = 250, 2
+#: Largest bucket that is not split, and how often a bucket is split at most.
+SMALL, SPLITS = 250, 8
+#: A part of a bucket with a larger share of it than this holds near copies of each other, which no split parts.
+STUCK = 0.7
 #: How far the estimate from min-hash values may lie below the threshold: four standard deviations.
 MARGIN = 4 * math.sqrt(0.16 / HASHES)
 WORD = re.compile(r"\w+")
@@ -69,8 +71,8 @@ def min_hashes(grams: np.ndarray) -> np.ndarray:
 
 
 def runs_for(threshold: float, recall: float) -> int:
-    """Runs after which a pair at the threshold has met with probability `recall`, splits of large buckets included."""
-    meet = threshold * (1 - (1 - threshold) ** 2) ** SPLITS
+    """Runs after which a pair at the threshold has met with probability `recall`, even if its buckets were split twice."""
+    meet = threshold * (1 - (1 - threshold) ** 2) ** 2
     return math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
 
@@ -90,18 +92,21 @@ def _signatures(rows: DataFrame, n: int) -> DataFrame:
 def _buckets(classes: DataFrame, runs: int) -> DataFrame:
     """bucket, item: the buckets in which the classes are compared."""
     root = F.transform(F.sequence(F.lit(1), F.lit(runs)), lambda r: F.xxhash64(r, F.element_at("hashes", r)))
-    level = classes.select("item", "hashes", F.explode(root).alias("bucket"))
+    level = classes.select("item", "hashes", F.lit(None).cast("long").alias("parent"), F.explode(root).alias("bucket"))
     done = None
     for split in range(SPLITS + 1):
         sizes = level.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
         level = materialize(level.join(sizes, "bucket"), "ngram_join")
-        small = level if split == SPLITS else level.where(F.col("size") <= SMALL)
-        small = small.select("bucket", "item")
+        stuck = F.coalesce(F.col("size") > STUCK * F.col("parent"), F.lit(False))
+        final = (F.col("size") <= SMALL) | stuck | F.lit(split == SPLITS)
+        small, large = level.where(final).select("bucket", "item"), level.where(~final)
         done = small if done is None else done.unionByName(small)
+        if large.isEmpty():
+            break
         # The bucket itself picks the two values by which its members are split further.
         picks = [F.pmod(F.xxhash64("bucket", F.lit(k)), F.lit(HASHES // 2)).cast("int") + 1 + k * (HASHES // 2) for k in (0, 1)]
         children = F.array(*(F.xxhash64("bucket", F.lit(k), F.element_at("hashes", pick)) for k, pick in enumerate(picks)))
-        level = level.where(F.col("size") > SMALL).select("item", "hashes", F.explode(children).alias("bucket"))
+        level = large.select("item", "hashes", F.col("size").alias("parent"), F.explode(children).alias("bucket"))
     return done.distinct()
 
 
