@@ -50,13 +50,25 @@ class Model(NamedTuple):
     calibration: IsotonicRegressionModel | None
 
 
-def text_features(text: str, words: dict[str, float], stems: dict[str, float]) -> list[float]:
+class StemWeights(dict):
+    """The weight of the heaviest lexicon entry that a word begins with, worked out once for each word."""
+
+    def __init__(self, stems: dict[str, float]):
+        self.stems = stems
+
+    def __missing__(self, word: str) -> float:
+        if len(self) > 300_000:
+            self.clear()
+        self[word] = found = max(self.stems.get(word[:n], 0.0) for n in STEMS)
+        return found
+
+
+def text_features(text: str, words: dict[str, float], stems: StemWeights) -> list[float]:
     """The values of `FEATURES` for one text."""
     found = WORD.findall(text.lower())
     n = len(found) or 1
-    hits = [k for k, word in enumerate(found) if word in words]
-    starts = [max(stems.get(word[:n], 0.0) for n in STEMS) for word in found]
-    starts = [weight for weight in starts if weight]
+    hits = [k for k, word in enumerate(found) if word in words] if not words.keys().isdisjoint(found) else []
+    starts = [weight for weight in map(stems.__getitem__, found) if weight]
     near = sum(1 for k in hits if not SECOND_PERSON.isdisjoint(found[max(0, k - NEAR) : k + NEAR + 1]))
     letters = sum(map(len, found)) or 1
     capitals = len(re.findall(r"[A-ZÀ-ÖØ-Þ]", text))
@@ -96,10 +108,11 @@ def with_features(docs: DataFrame, words: dict[str, float], stems: dict[str, flo
     source = docs.select(F.struct(*carried).alias("row"), F.col("text"))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = StemWeights(stems)
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(at, BATCH)
-                values = [text_features(text, words, stems) for text in texts_of(batch.column(1))]
+                values = [text_features(text, words, weights) for text in texts_of(batch.column(1))]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.list_(pa.float64()))], ["row", "features"])
 
     kind = source.schema["row"].dataType.simpleString()

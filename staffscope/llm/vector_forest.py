@@ -11,11 +11,11 @@ tile by tile. Only pairs whose exact cosine reaches the threshold link.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.llm.shared_buckets import bucket_links, components
@@ -86,6 +86,11 @@ def _cosine(threshold: float):
     return linked
 
 
+def _given(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then` of a value that is worked out once for each row, not once for each component."""
+    return F.transform(F.array(value), then)[0]
+
+
 def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", threshold: float = 0.93) -> DataFrame:
     """Return `key`, n_links, component_id and kept, a row for each row of `vectors`.
 
@@ -98,10 +103,11 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     doubles = F.col(vector).cast("array<double>")
     good = F.forall(doubles, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     top = F.array_max(F.transform(doubles, lambda x: F.abs(x)))
-    scaled = F.transform(doubles, lambda x: x / top)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
+    # Scaled by its largest component first, so that no square overflows or vanishes.
+    scaled = _given(top, lambda t: F.transform(doubles, lambda x: x / t))
+    unit = _given(scaled, lambda v: _given(F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x)), lambda norm: F.transform(v, lambda x: x / norm)))
     usable = good & F.col(label).isNotNull() & F.col(key).isNotNull() & (top > 0)
-    rows = vectors.select(F.col(key).cast("long").alias("key"), F.when(usable, F.struct(F.col(label).alias("label"), F.transform(scaled, lambda x: x / norm).alias("unit"))).alias("same"))
+    rows = vectors.select(F.col(key).cast("long").alias("key"), F.when(usable, F.struct(F.col(label).alias("label"), unit.alias("unit"))).alias("same"))
     rows = materialize(rows.withColumn("digest", F.when(F.col("same").isNotNull(), F.sha2(F.to_json("same"), 256))), "vector_forest")
     classes = rows.where("digest is not null").groupBy("digest").agg(F.min("key").alias("item"), F.count(F.lit(1)).alias("weight"), F.any_value("same").alias("same"))
     # Rows with equal keys but different vectors can lead several classes; one of them stands for the key.
