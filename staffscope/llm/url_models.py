@@ -116,7 +116,9 @@ def _threshold(scored: DataFrame) -> float:
     bins = scored.groupBy(F.round(F.greatest(F.lit(-9.0), F.least(F.lit(9.0), "score")), 2).alias("score")).agg(*(F.count_if(F.col("ruled") == v).alias(v) for v in ("allow", "block")))
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     up = Window.orderBy("score").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    rates = bins.select("score", (F.sum("allow").over(up) / F.sum("allow").over(everything) - F.sum("block").over(up) / F.sum("block").over(everything)).alias("gain"))
+    # Halfway to the next lower score, so that a gap between both kinds is shared out evenly.
+    between = (F.col("score") + F.coalesce(F.lag("score").over(Window.orderBy("score")), F.col("score"))) / 2
+    rates = bins.select(between.alias("score"), (F.sum("allow").over(up) / F.sum("allow").over(everything) - F.sum("block").over(up) / F.sum("block").over(everything)).alias("gain"))
     best = rates.where("gain is not null").orderBy(F.desc("gain"), "score").first()  # at most 1,801 bins
     return best["score"] if best else 0.0
 
