@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from staffscope.functions import bands as B
 from staffscope.functions.text import canonical, fold
@@ -140,7 +141,8 @@ def job_roles(roster: DataFrame) -> DataFrame:
     return (
         roster.where(F.col("job_role").isNotNull())
         .groupBy(fold("job_role").alias("_k"), F.col("job_level"))
-        .agg(F.min(canonical("job_role")).alias("job_role_name"))
+        .agg(F.min(canonical("job_role")).alias("_name"))
+        .withColumn("job_role_name", F.min("_name").over(Window.partitionBy("_k")))  # one spelling for all levels
         .select(
             "job_role_name",
             "job_level",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 
+from staffscope.functions.times import micros_of_day
 from staffscope.sources.tables import EXTRACT_NAMES
 
 
@@ -156,7 +157,7 @@ def time_component_audit(df: DataFrame, key: str, ts: str) -> DataFrame:
     """Rows whose timestamp carries a time of day, with the microseconds a date would lose."""
     t = F.col(ts)
     day = F.to_date(t)
-    lost = F.unix_micros(t.cast("timestamp")) - F.unix_micros(day.cast("timestamp"))
+    lost = micros_of_day(t)
     out = df.select(key, t.alias(ts), day.alias(f"{ts.replace('_at', '')}_date"), lost.alias("time_lost"))
     return out.where(t.isNotNull() & (F.col("time_lost") != 0))
 

@@ -31,6 +31,12 @@ def share_of_total(df: DataFrame, key: str, count_name: str = "employee_count")
     return g.select(key, count_name, pct_decimal(F.col(count_name), total, 2).alias("percentage"))
 
 
+def by_text(df: DataFrame, keys: list[str], value: str, *sums: Column) -> DataFrame:
+    """Aggregate per ``keys`` and text, texts that match (``fold``) being one group shown in its least spelling."""
+    groups = df.groupBy(*keys, fold(value).alias("_folded")).agg(F.min(value).alias(value), *sums)
+    return groups.drop("_folded")
+
+
 def attrition_rate_by(df: DataFrame, key: Column, flag: str = "attrition_flag", places: int = 1) -> DataFrame:
     """``total``, ``leavers`` and ``rate`` (half up, ``places`` decimals) per value of ``key``."""
     return df.groupBy(key.alias("value")).agg(

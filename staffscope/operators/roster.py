@@ -19,9 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffscope.functions.times import clock_micros
 from staffscope.session import run_folder
 from staffscope.sources.tables import EXTRACT_NAMES
 
@@ -46,7 +48,7 @@ def roster_candidates(extract: DataFrame) -> DataFrame:
     each task pre-aggregates its rows before the shuffle.
     """
     row = F.struct(*ROW_COLUMNS)
-    neg_time = F.coalesce(-F.unix_micros(F.col(TS).cast("timestamp")), F.lit(2**63 - 1))
+    neg_time = F.coalesce(-clock_micros(F.col(TS)), F.lit(2**63 - 1))
     return extract.groupBy(KEY).agg(
         F.max(F.struct(F.col(TS).alias("t"), row.alias("row"))).alias("_hi"),
         F.min(F.struct(neg_time.alias("t"), row.alias("row"))).alias("_lo"),
@@ -75,6 +77,12 @@ def roster_conflicts(extract: DataFrame) -> DataFrame:
     return conflicts_from(roster_candidates(extract))
 
 
+def conflict_counts(extract: DataFrame) -> DataFrame:
+    """The tied employees with their latest time and the number of distinct rows there."""
+    rows = extract.select(*ROW_COLUMNS).join(roster_conflicts(extract), [KEY, TS]).dropDuplicates()
+    return rows.groupBy(KEY, TS).agg(F.count(F.lit(1)).alias("conflicting_rows"))
+
+
 def stored_roster(extract: DataFrame) -> DataFrame:
     """The current roster, written once as a Parquet table that every branch of a job reads.
 
@@ -110,7 +118,9 @@ class RosterStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.path}/log")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def version(self) -> int:

@@ -18,7 +18,7 @@ from staffscope.functions.numbers import mean_half_up, pct_half_up
 from staffscope.functions.text import canonical
 from staffscope.operators import profile as Q
 from staffscope.operators import stats as S
-from staffscope.operators.rates import LEAVER, STAYER, cohort, long_by_keys
+from staffscope.operators.rates import LEAVER, STAYER, by_text, cohort, long_by_keys
 from staffscope.plans.model_jobs import roster
 from staffscope.sources.tables import INTEGER_COLUMNS
 
@@ -72,7 +72,7 @@ def frequency_table(spark: SparkSession, data_dir: str, r: DataFrame | None = No
     """Count, share of non-NULL values (2 places, half up) and rank per value of each main categorical column."""
     r = _roster(spark, data_dir, r)
     long = long_by_keys(r, {k: _text_value(k, r) for k in FREQUENCY_KEYS}, []).withColumnRenamed("key", "variable")
-    g = long.where(F.col("value").isNotNull()).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("n"))
+    g = by_text(long.where(F.col("value").isNotNull()), ["variable"], "value", F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy("variable"))
     g = g.withColumn("pct", pct_half_up(F.col("n"), total, 2))
     w = Window.partitionBy("variable").orderBy(F.col("n").desc(), F.col("value"))
@@ -84,9 +84,8 @@ def _rate_rows(r: DataFrame, keys: list[str]) -> DataFrame:
     c = with_cohort(r).where(F.col("cohort").isNotNull())
     c = c.withColumn("_leaver", (F.col("cohort") == LEAVER).cast("int"))
     long = long_by_keys(c, {k: _text_value(k, c) for k in keys}, ["_leaver"])
-    return long.where(F.col("value").isNotNull()).groupBy("key", "value").agg(
-        F.count(F.lit(1)).alias("total"), F.sum("_leaver").cast("long").alias("leavers")
-    )
+    sums = [F.count(F.lit(1)).alias("total"), F.sum("_leaver").cast("long").alias("leavers")]
+    return by_text(long.where(F.col("value").isNotNull()), ["key"], "value", *sums)
 
 
 def attrition_rate_by_key(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
@@ -100,10 +99,9 @@ def attrition_rate_by_key(spark: SparkSession, data_dir: str, r: DataFrame | Non
 def attrition_rate_grid(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
     c = roster_with_cohort(spark, data_dir, r).where(F.col("cohort").isNotNull())
     c = c.select(canonical("department").alias("department"), "job_level", (F.col("cohort") == LEAVER).cast("int").alias("_l"))
-    g = c.where(F.col("department").isNotNull() & F.col("job_level").isNotNull()).groupBy("department", "job_level").agg(
-        F.count(F.lit(1)).alias("total"), F.sum("_l").cast("long").alias("leavers")
-    )
-    return g.withColumn("rate", pct_half_up(F.col("leavers"), F.col("total"), 1))
+    sums = [F.count(F.lit(1)).alias("total"), F.sum("_l").cast("long").alias("leavers")]
+    g = by_text(c.where(F.col("department").isNotNull() & F.col("job_level").isNotNull()), ["job_level"], "department", *sums)
+    return g.select("department", "job_level", "total", "leavers").withColumn("rate", pct_half_up(F.col("leavers"), F.col("total"), 1))
 
 
 def stacked_proportions(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
@@ -124,7 +122,7 @@ def stacked_proportions(spark: SparkSession, data_dir: str, r: DataFrame | None
 
 def leaver_overtime_profile(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
     c = roster_with_cohort(spark, data_dir, r).where(F.col("cohort") == LEAVER)
-    g = c.groupBy(canonical("over_time").alias("over_time")).agg(F.count(F.lit(1)).alias("n"))
+    g = by_text(c.select(canonical("over_time").alias("over_time")), [], "over_time", F.count(F.lit(1)).alias("n"))
     g = g.withColumn("pct", pct_half_up(F.col("n"), F.sum("n").over(Window.partitionBy()), 1))
     w = Window.orderBy(F.col("n").desc(), F.col("over_time").asc_nulls_last())
     return g.withColumn("rank", F.row_number().over(w).cast("int"))

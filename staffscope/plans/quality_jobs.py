@@ -12,12 +12,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from staffscope.functions import bands as B
 from staffscope.functions.text import fold
+from staffscope.functions.times import clock_micros
 from staffscope.operators import model as M
 from staffscope.operators import profile as Q
-from staffscope.operators.roster import conflicts_from, roster_candidates, roster_from, stored_roster
+from staffscope.operators.roster import conflict_counts, conflicts_from, roster_candidates, roster_from, stored_roster
 from staffscope.operators.waves import follow_up_wave
 from staffscope.session import run_folder
 from staffscope.sources import extract_csv as X
@@ -233,3 +235,17 @@ def scale_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percent_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return percent_metric_summary_of(M.fact_satisfaction(stored_roster(read_extract(spark, data_dir))))
+
+
+def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees left out of the roster because distinct rows tie at their latest extract time."""
+    return conflict_counts(read_extract(spark, data_dir))
+
+
+def survey_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions per whole day between submission and arrival, and the share that has arrived by then."""
+    rows = read_survey(spark, data_dir).dropDuplicates(["response_id"])
+    delay = F.floor((clock_micros(F.col("received_at")) - clock_micros(F.col("submitted_at"))) / 86_400_000_000).cast("int")
+    days = rows.groupBy(delay.alias("delay_days")).agg(F.count(F.lit(1)).alias("submissions"))
+    so_far = F.sum("submissions").over(Window.orderBy("delay_days"))  # over one row per day of delay
+    return days.withColumn("share_within", so_far / F.sum("submissions").over(Window.partitionBy()))

@@ -113,8 +113,9 @@ def load_inferred(lines: DataFrame) -> DataFrame:
     Column names come from a header line; a column is ``int`` when every
     non-NULL value is an integer within int range, ``bigint`` within long
     range, ``double`` when every value is a number, else ``string``.  Lines
-    without exactly as many fields as the header are dropped.  One aggregate
-    pass decides the types.
+    without exactly as many fields as the header cannot be read: they keep their
+    text in ``unread_line`` and have no other values.  One aggregate pass
+    decides the types.
     """
     split = split_lines(lines)
     header = split.where("_is_header").orderBy("file_name").select("_fields").first()
@@ -122,9 +123,10 @@ def load_inferred(lines: DataFrame) -> DataFrame:
         raise ValueError("no header line found")
     names = [n for n in split.sparkSession.createDataFrame([(header[0],)], "f array<string>").select(
         F.transform("f", lambda x: snake_case(F.trim(x))).alias("n")).first()[0]]
-    data = split.where(~F.col("_is_header") & ~F.col("_clean").rlike(r"^\s*$") & (F.size("_fields") == len(names)))
-    vals = data.select(F.transform("_fields", _unquote).alias("_vals"))
-    raw = vals.select(*[F.try_element_at("_vals", F.lit(i + 1)).alias(n) for i, n in enumerate(names)])
+    data = split.where(~F.col("_is_header") & ~F.col("_clean").rlike(r"^\s*$"))
+    readable = F.size("_fields") == len(names)
+    vals = data.select(F.when(readable, F.transform("_fields", _unquote)).alias("_vals"), F.when(~readable, F.col("line")).alias("unread_line"))
+    raw = vals.select(*[F.try_element_at("_vals", F.lit(i + 1)).alias(n) for i, n in enumerate(names)], "unread_line")
     checks = []
     for n in names:
         v = F.col(n)
@@ -144,4 +146,4 @@ def load_inferred(lines: DataFrame) -> DataFrame:
             cols.append(F.col(n).try_cast("double").alias(n))
         else:
             cols.append(F.col(n))
-    return raw.select(*cols)
+    return raw.select(*cols, "unread_line")

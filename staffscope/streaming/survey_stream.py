@@ -1,20 +1,21 @@
 """Streaming ingestion of survey submissions into the follow-up wave.
 
-Submissions land as Parquet files in a folder, in the order they reach the
-data store (``received_at``).  The stream keeps one row per ``response_id``
-(re-delivered copies are identical, so they share ``received_at``): a
-watermark on ``received_at`` lets Spark drop the de-duplication state of
-old submissions, and late submissions (by ``submitted_at``) are still taken
-because lateness is judged by arrival.  The file sink's commit log and the
-checkpoint make the output exactly-once: a restarted query resumes where it
-stopped without losing or repeating a submission.
-
-The sink folder is the follow-up wave's partition of the satisfaction
-history (``survey_type=POST_PINGPONG``); other waves are not touched.
+Submissions land as Parquet files in a folder, in any order.  Every batch is
+reduced to one row per ``response_id``, compared with what is stored already
+and written to a folder of its own, named by the batch's number.  Copies of a
+submission are identical, so only stored rows that arrived in the batch's own
+span of time are read for the comparison, however long the history is.  No
+submission is ever too late: nothing is dropped by a watermark.
+
+A batch that is interrupted runs again under its number and replaces its own
+folder, so a restarted query neither loses nor repeats a submission.  The
+folders lie in the follow-up wave's partition of the satisfaction history
+(``survey_type=POST_PINGPONG``); other waves are not touched.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,44 +26,55 @@ from staffscope.sources.tables import SCORES
 SURVEY_SCHEMA = (
     "response_id bigint, employee_number bigint, environment_satisfaction int, job_involvement int, "
     "job_satisfaction int, relationship_satisfaction int, work_life_balance int, datasurvey date, "
-    "submitted_at timestamp, received_at timestamp"
+    "submitted_at timestamp_ntz, received_at timestamp_ntz"
 )
 OUTPUT_COLUMNS = ["response_id", "employee_number", *SCORES, "survey_date", "survey_type", "submitted_at", "received_at"]
 
 
-def follow_up_stream(spark: SparkSession, landing: str, files_per_batch: int = 1, dedup_delay: str = "1 day") -> DataFrame:
-    """A streaming DataFrame of distinct submissions from the landing folder."""
-    raw = spark.readStream.schema(SURVEY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    distinct = raw.withWatermark("received_at", dedup_delay).dropDuplicates(["response_id", "received_at"])
-    return distinct.select(
-        "response_id",
-        "employee_number",
-        *SCORES,
-        F.coalesce(F.col("datasurvey"), F.to_date("submitted_at")).alias("survey_date"),
-        F.lit(FOLLOW_UP).alias("survey_type"),
-        "submitted_at",
-        "received_at",
-    )
-
-
 def wave_folder(history: str) -> str:
     return f"{history.rstrip('/')}/survey_type={FOLLOW_UP}"
 
 
+def follow_up_rows(responses: DataFrame) -> DataFrame:
+    """One row per submission with its survey date."""
+    date = F.coalesce(F.col("datasurvey"), F.to_date("submitted_at")).alias("survey_date")
+    return responses.dropDuplicates(["response_id"]).select("response_id", "employee_number", *SCORES, date, "submitted_at", "received_at")
+
+
+def _stored(spark: SparkSession, folder: str, batch: int) -> DataFrame | None:
+    """What other batches have stored; None before the first one."""
+    try:
+        return spark.read.parquet(folder).where(F.col("batch") != batch)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def append_batch(responses: DataFrame, batch: int, history: str) -> None:
+    """Store the submissions of a batch that no other batch has stored."""
+    folder, rows = wave_folder(history), follow_up_rows(responses)
+    stored = _stored(responses.sparkSession, folder, batch)
+    if stored is not None:
+        first, last = responses.agg(F.min("received_at"), F.max("received_at")).first()
+        near = stored.where(F.col("received_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
+        rows = rows.join(near.select("response_id"), "response_id", "left_anti")
+    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+
+
 def start_ingest(spark: SparkSession, landing: str, history: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Start the ingestion; it processes what has landed and stops (``availableNow``)."""
-    stream = follow_up_stream(spark, landing, files_per_batch).drop("survey_type")
+    stream = spark.readStream.schema(SURVEY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     return (
-        stream.writeStream.format("parquet")
+        stream.writeStream.foreachBatch(lambda rows, batch: append_batch(rows, batch, history))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(wave_folder(history))
+        .start()
     )
 
 
 def read_follow_up(spark: SparkSession, history: str) -> DataFrame:
-    """The committed follow-up rows (read through the sink's commit log)."""
+    """The stored rows of the follow-up wave."""
     return spark.read.parquet(wave_folder(history)).withColumn("survey_type", F.lit(FOLLOW_UP)).select(*OUTPUT_COLUMNS)
 
 

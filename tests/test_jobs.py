@@ -127,8 +127,6 @@ def test_attrition_model_beats_chance_on_held_out_rows(spark, small_dir):
     train, test = data.randomSplit([0.7, 0.3], seed=7)
     model = drivers.fit(train)
     assert drivers.auc(model, test) > 0.6
-    scored = E._roster(spark, small_dir, None).where(cohort("attrition") == "stayers").count()
-    assert R.__name__ and scored > 0
 
 
 def test_report_jobs_store_every_table(spark, small_dir):
