@@ -66,7 +66,7 @@ class WordEncoder:
         words = set().union(*split)
         new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(words)
+            self.known = {word: self.known[word] for word in words if word in self.known}  # the common words stay
         self.known.update(self._learn(new))
         return split, self.known
 
