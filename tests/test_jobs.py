@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from staffscope.operators import drivers
-from staffscope.operators.rates import cohort
 from staffscope.plans import eda_jobs as E
 from staffscope.plans import model_jobs as M
 from staffscope.plans import quality_jobs as QJ
