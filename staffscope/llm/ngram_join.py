@@ -33,6 +33,8 @@ SMALL, SPLITS = 250, 8
 STUCK = 0.7
 #: How far the estimate from min-hash values may lie below the threshold: four standard deviations.
 MARGIN = 4 * math.sqrt(0.16 / HASHES)
+#: N-grams of two lists of sets that are compared at a time, and words whose hashes a worker remembers.
+STRETCH, REMEMBERED = 16_384, 150_000
 WORD = re.compile(r"\w+")
 #: Odd numbers: multiplying by one puts the n-grams in a random order.
 FACTORS = np.random.default_rng(5).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -49,7 +51,7 @@ def ngram_set(text: str, n: int) -> np.ndarray:
     if not words:
         return np.array([], np.uint64)
     known = _word_hashes()
-    if len(known) > 500_000:
+    if len(known) > REMEMBERED:
         known.clear()
     for word in (w for w in set(words) if w not in known):
         known[word] = int.from_bytes(blake2b(word.encode("utf-8", "replace"), digest_size=8).digest(), "little")
@@ -124,16 +126,22 @@ def _estimate(threshold: float):
 def _exact(threshold: float):
     def linked(a: list, b: list) -> np.ndarray:
         sizes = [np.array([len(x) for x in side]) for side in (a, b)]
-        known = np.unique(np.concatenate([*a, *b]))
+        # The n-grams are spread evenly over their range, so each stretch of it holds a small part of every set.
+        stretches = int(sum(map(np.sum, sizes))) // STRETCH + 1
+        borders = np.linspace(0, 2**63, stretches + 1)[1:-1].astype(np.int64)
+        cuts = [[np.concatenate([[0], np.searchsorted(x, borders), [len(x)]]) for x in side] for side in (a, b)]
         shared = np.zeros((len(a), len(b)), np.float64)
-        for at in range(0, len(known), 8192):
-            part = known[at : at + 8192]
+        for k in range(stretches):
+            parts = [[x[cut[k] : cut[k + 1]] for x, cut in zip(side, found)] for side, found in zip((a, b), cuts)]
+            left, right = (np.concatenate(side) for side in parts)
+            known = np.intersect1d(left, right)
             marks = []
-            for side in (a, b):
-                mark = np.zeros((len(side), len(part)), np.float32)
-                for row, grams in enumerate(side):
-                    lo, hi = np.searchsorted(grams, part[0]), np.searchsorted(grams, part[-1], side="right")
-                    mark[row, np.searchsorted(part, grams[lo:hi])] = 1
+            for side, grams in zip(parts, (left, right)):
+                owner = np.repeat(np.arange(len(side)), list(map(len, side)))
+                at = np.minimum(np.searchsorted(known, grams), max(0, len(known) - 1))
+                both = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+                mark = np.zeros((len(side), len(known)), np.float32)
+                mark[owner[both], at[both]] = 1
                 marks.append(mark)
             shared += marks[0] @ marks[1].T
         return shared >= threshold * (sizes[0][:, None] + sizes[1][None, :] - shared) - 1e-9
