@@ -1,7 +1,8 @@
 """Attrition drivers: a logistic regression of leaving on employee attributes.
 
 Trained with Spark ML on the roster's leavers and stayers (label from the
-extract's attrition value), then used to score every active employee.  The
+extract's attrition value), then used to score every active employee and to name
+the attribute that raises each one's risk most.  The
 pipeline is distributed end to end: categorical columns are indexed and
 one-hot encoded, missing numbers are imputed with the training median, and
 features are standardised before the regression.
@@ -9,18 +10,30 @@ features are standardised before the regression.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffscope.functions.text import canonical
+from staffscope.functions import text as T
 from staffscope.operators.rates import LEAVER, STAYER, cohort
-
-CATEGORICAL_FEATURES = ["department", "job_role", "marital_status", "over_time", "business_travel", "gender", "education_field"]
+from staffscope.sources.tables import materialize
+
+#: The texts that the model tells apart; all others of an attribute count as one, so the features stay few.
+CATEGORIES = {
+    "department": T.DEPARTMENTS,
+    "job_role": T.JOB_ROLES,
+    "marital_status": T.MARITAL_STATUSES,
+    "over_time": T.YES_NO,
+    "business_travel": T.BUSINESS_TRAVEL,
+    "gender": T.GENDERS,
+    "education_field": T.EDUCATION_FIELDS,
+}
+CATEGORICAL_FEATURES = list(CATEGORIES)
 NUMERIC_FEATURES = [
     "age",
     "daily_rate",
@@ -55,7 +68,7 @@ def features(roster: DataFrame) -> DataFrame:
         "employee_number",
         c.alias("cohort"),
         F.when(c == LEAVER, 1.0).when(c == STAYER, 0.0).alias("label"),
-        *[F.coalesce(canonical(x), F.lit("Unknown")).alias(x) for x in CATEGORICAL_FEATURES],
+        *[F.when(T.canonical(x).isin(known), T.canonical(x)).otherwise("Unlisted").alias(x) for x, known in CATEGORIES.items()],
         *[F.col(x).cast("double").alias(x) for x in NUMERIC_FEATURES],
     )
 
@@ -80,9 +93,30 @@ def fit(train: DataFrame, reg: float = 0.01) -> PipelineModel:
     return pipeline(reg).fit(train.where(F.col("label").isNotNull()))
 
 
+def _attributes(model: PipelineModel, rows: DataFrame) -> list[str]:
+    """The attribute behind each position of the feature vector."""
+    slots = model.transform(rows.limit(0)).schema["raw_features"].metadata["ml_attr"]["attrs"]
+    names = {a["idx"]: a["name"] for group in slots.values() for a in group}
+    known = {f"{c}_vec_": c for c in CATEGORICAL_FEATURES} | {f"{c}_imp": c for c in NUMERIC_FEATURES}
+    return [next(c for prefix, c in known.items() if names[k].startswith(prefix)) for k in sorted(names)]
+
+
+def _main_driver(model: PipelineModel, rows: DataFrame) -> Column:
+    """The attribute that raises an employee's risk most above that of an average employee."""
+    scaler, regression = model.stages[-2:]
+    spread = scaler.std.toArray()
+    average = scaler.mean.toArray() / np.where(spread > 0, spread, 1.0)
+    values, pulls = vector_to_array("features"), {}
+    for k, attribute in enumerate(_attributes(model, rows)):
+        pull = (values[k] - float(average[k])) * float(regression.coefficients[k])
+        pulls[attribute] = pulls[attribute] + pull if attribute in pulls else pull
+    return F.greatest(*(F.struct(pull.alias("pull"), F.lit(name).alias("name")) for name, pull in pulls.items()))["name"]
+
+
 def risk_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Probability of leaving for each row, with a Low / Medium / High band."""
-    scored = model.transform(rows).select("employee_number", vector_to_array("probability")[1].alias("attrition_risk"))
+    """Each row's probability of leaving, its Low / Medium / High band and the attribute that raises it most."""
+    risk = vector_to_array("probability")[1]
+    scored = model.transform(rows).select("employee_number", "department", risk.alias("attrition_risk"), _main_driver(model, rows).alias("main_driver"))
     band = F.when(F.col("attrition_risk") >= 0.5, "High").when(F.col("attrition_risk") >= 0.25, "Medium").otherwise("Low")
     return scored.withColumn("risk_band", band)
 
@@ -94,7 +128,19 @@ def auc(model: PipelineModel, rows: DataFrame) -> float:
 
 
 def attrition_drivers(roster: DataFrame) -> DataFrame:
-    """Train on leavers and stayers, then score every active employee."""
-    data = features(roster)
-    model = fit(data)
-    return risk_scores(model, data.where(F.col("cohort") == STAYER))
+    """Train on four fifths of the leavers and stayers and score every employee who has not left.
+
+    ``held_out_auc`` says how well the model ranks the other fifth; it is the same on every row.
+    """
+    data = materialize(features(roster), "attrition_features")
+    held_out = F.pmod(F.xxhash64("employee_number"), F.lit(5)) == 0
+    model = fit(data.where(~held_out))
+    active = data.where(F.col("cohort").isNull() | (F.col("cohort") != LEAVER))
+    return risk_scores(model, active).withColumn("held_out_auc", F.lit(auc(model, data.where(held_out))))
+
+
+def risk_by_department(scores: DataFrame) -> DataFrame:
+    """Employees in each risk band of each department, with their share of the department."""
+    bands = scores.groupBy("department", "risk_band").agg(F.count(F.lit(1)).alias("employees"), F.first("held_out_auc").alias("held_out_auc"))
+    share = F.col("employees") / F.sum("employees").over(Window.partitionBy("department"))
+    return bands.select("department", "risk_band", "employees", share.alias("share"), "held_out_auc")

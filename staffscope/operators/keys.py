@@ -56,19 +56,20 @@ def ordered_keys(df: DataFrame, order_by: list, name: str, start: int = 1, bucke
     No global single-task sort and no second shuffle.  Ties in ``order_by``
     are numbered in no fixed order.
     """
-    b = _buckets(df, buckets)
+    parts = df.repartitionByRange(_buckets(df, buckets), *order_by).sortWithinPartitions(*order_by)
+    return numbered(materialize(with_positions(parts), "key_slices"), name, start)
+
+
+def with_positions(df: DataFrame) -> DataFrame:
+    """Add each row's slice (its task) and its position there; store the result before numbering it."""
     slice_id = F.spark_partition_id()
-    parts = (
-        df.repartitionByRange(b, *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn("_slice", slice_id)
-        .withColumn("_pos", F.monotonically_increasing_id() - slice_id.cast("long") * (1 << 33))
-    )
-    parts = materialize(parts, "key_slices")
-    counts = parts.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    return df.withColumn("_slice", slice_id).withColumn("_pos", F.monotonically_increasing_id() - slice_id.cast("long") * (1 << 33))
+
+
+def numbered(stored: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the stored rows of ``with_positions`` without gaps, slice after slice."""
+    counts = stored.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = parts.join(F.broadcast(offsets), "_slice").withColumn(
-        name, (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long")
-    )
-    return out.select(*df.columns, name)
+    number = (F.col("_offset") + F.col("_pos") + F.lit(start)).cast("long")
+    return stored.join(F.broadcast(offsets), "_slice").withColumn(name, number).drop("_slice", "_pos", "_offset")

@@ -4,8 +4,8 @@ Tables: ``d_department``, ``d_job_role`` (one row per role and level),
 ``d_employee``, ``d_education``, ``f_employee_movement`` and
 ``f_satisfaction``.  Each employee-grain table is one ``select`` over the
 roster, with every band and label derived in the same pass.  The two small
-dimensions are looked up with equi-joins on folded names, which adaptive
-execution turns into broadcast joins once it has measured them.
+dimensions are looked up with equi-joins on folded names, which Spark
+plans as broadcast joins while the stored dimensions are small.
 
 The analytic views (``employee_analytics``, ``attrition_analysis``,
 ``compensation_analysis``) are available two ways: ``analytic_views`` joins
@@ -23,6 +23,7 @@ from pyspark.sql.window import Window
 from staffscope.functions import bands as B
 from staffscope.functions.text import canonical, fold
 from staffscope.operators.keys import assign_keys
+from staffscope.sources.tables import materialize
 
 EMPLOYEE_COLUMNS = [
     "employee_number",
@@ -225,7 +226,9 @@ def with_dimension_keys(roster: DataFrame, departments: DataFrame, roles: DataFr
     Names match after folding; a NULL job level never matches (plain equality).
     Lookups without id columns (``department_names``, ``job_roles``) resolve
     names only; a resolved row has a non-NULL ``department_name`` or
-    ``job_role_name``.
+    ``job_role_name``.  Both name tables are stored first: Spark then knows
+    their size when it plans the lookups, broadcasts them if they are small,
+    and does not shuffle the roster on a few skewed names.
     """
     dept_ids = ["department_id"] if "department_id" in departments.columns else []
     role_ids = ["job_role_id"] if "job_role_id" in roles.columns else []
@@ -238,6 +241,7 @@ def with_dimension_keys(roster: DataFrame, departments: DataFrame, roles: DataFr
         "job_level_label",
         "is_manager",
     )
+    dept, role = materialize(dept, "department_lookup"), materialize(role, "role_lookup")
     r = roster.withColumn("_dept_key", fold("department")).withColumn("_role_key", fold("job_role"))
     r = r.join(dept, "_dept_key", "left")
     r = r.join(role, (r["_role_key"] == role["_role_key"]) & (r["job_level"] == role["_role_level"]), "left")
@@ -290,10 +294,14 @@ def employee_wide(roster: DataFrame, departments: DataFrame | None = None, roles
     """
     departments = department_names(roster) if departments is None else departments
     roles = job_roles(roster) if roles is None else roles
-    keyed = with_dimension_keys(roster, departments, roles)
-    return keyed.select(
+    return with_attributes(with_dimension_keys(roster, departments, roles))
+
+
+def with_attributes(roster: DataFrame) -> DataFrame:
+    """Add every derived column that needs no lookup."""
+    return roster.select(
         "*",
-        *employee_attributes(keyed),
+        *employee_attributes(roster),
         F.col("education").alias("education_level"),
         B.decode_scale("education", B.EDUCATION_LABELS).alias("education_level_label"),
         *movement_attributes(),

@@ -7,9 +7,9 @@ a conflict and is left out of the roster (``roster_conflicts`` reports them).
 Plan: one aggregate grouped by ``employee_number``, with partial
 aggregation before the shuffle: each task sends at most one partial row per
 employee, however many snapshots or copies that employee has, so a hot key
-does not overload a task.  The result is exact without hashing: the
-greatest row at the latest time and the least row at the latest time are
-equal exactly when the employee's latest rows are copies of one row.
+does not overload a task.  Each partial row carries the employee's columns
+once.  Whether the latest rows are copies of one row shows in their 128-bit
+digests: the greatest and the least are equal only then.
 
 ``RosterStore`` keeps the same result as a table that is upserted one
 extract run at a time and can resume after a stop.
@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffscope.functions.times import clock_micros
@@ -39,42 +39,44 @@ def latest_rows(extract: DataFrame) -> DataFrame:
     return top.dropDuplicates()
 
 
-def roster_candidates(extract: DataFrame) -> DataFrame:
-    """Per employee, the greatest and the least whole row among those at the latest time.
+def _digest() -> Column:
+    """128 bits that stand for a whole row. The hash skips NULLs, so where they are is hashed as well."""
+    nulls = F.array(*(F.col(c).isNull() for c in ROW_COLUMNS))
+    return F.struct(*(F.xxhash64(F.lit(seed), nulls, *ROW_COLUMNS).alias(f"h{seed}") for seed in (1, 2)))
 
-    ``_hi`` is the greatest (time, row) pair, so its row is the greatest row
-    at the latest time; ``_lo`` is the least (negated time, row) pair, so its
-    row is the least row at the latest time.  Both are ordinary aggregates:
-    each task pre-aggregates its rows before the shuffle.
+
+def roster_candidates(extract: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per employee, a row of the latest time, with the greatest and the least digest among the rows of that time.
+
+    ``_top`` is the greatest (time, digest, row), of which only ``columns`` are carried; ``_low`` is the least
+    (negated time, digest). Both are ordinary aggregates: each task pre-aggregates its rows before the shuffle.
     """
-    row = F.struct(*ROW_COLUMNS)
     neg_time = F.coalesce(-clock_micros(F.col(TS)), F.lit(2**63 - 1))
-    return extract.groupBy(KEY).agg(
-        F.max(F.struct(F.col(TS).alias("t"), row.alias("row"))).alias("_hi"),
-        F.min(F.struct(neg_time.alias("t"), row.alias("row"))).alias("_lo"),
+    row = F.struct(*(columns or ROW_COLUMNS))
+    return extract.withColumn("_digest", _digest()).groupBy(KEY).agg(
+        F.max(F.struct(F.col(TS).alias("t"), F.col("_digest").alias("digest"), row.alias("row"))).alias("_top"),
+        F.min(F.struct(neg_time.alias("t"), F.col("_digest").alias("digest"))).alias("_low"),
     )
 
 
 def roster_from(candidates: DataFrame) -> DataFrame:
     """The roster rows of ``roster_candidates`` output."""
-    c = candidates
-    return c.where(F.col("_hi.row").eqNullSafe(F.col("_lo.row"))).select("_hi.row.*")
+    return candidates.where(F.col("_top.digest") == F.col("_low.digest")).select("_top.row.*")
 
 
 def conflicts_from(candidates: DataFrame) -> DataFrame:
     """The tied employees of ``roster_candidates`` output, with their latest time."""
-    c = candidates
-    return c.where(~F.col("_hi.row").eqNullSafe(F.col("_lo.row"))).select(KEY, F.col("_hi.row.extracted_at").alias(TS))
+    return candidates.where(F.col("_top.digest") != F.col("_low.digest")).select(KEY, F.col("_top.t").alias(TS))
 
 
-def current_roster(extract: DataFrame) -> DataFrame:
-    """One row per employee: the latest extract row, unchanged; tied employees left out."""
-    return roster_from(roster_candidates(extract))
+def current_roster(extract: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per employee: the latest extract row, or its ``columns``; tied employees left out."""
+    return roster_from(roster_candidates(extract, columns))
 
 
 def roster_conflicts(extract: DataFrame) -> DataFrame:
     """Employees whose distinct rows tie at their latest ``extracted_at``, with that time."""
-    return conflicts_from(roster_candidates(extract))
+    return conflicts_from(roster_candidates(extract, [KEY]))
 
 
 def conflict_counts(extract: DataFrame) -> DataFrame:
@@ -83,17 +85,17 @@ def conflict_counts(extract: DataFrame) -> DataFrame:
     return rows.groupBy(KEY, TS).agg(F.count(F.lit(1)).alias("conflicting_rows"))
 
 
-def stored_roster(extract: DataFrame) -> DataFrame:
+def stored_roster(extract: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The current roster, written once as a Parquet table that every branch of a job reads.
 
     The roster has one row per employee, far fewer than the extract.  Storing
-    it in a new run folder under the shared checkpoint root avoids
+    it (or just the ``columns`` that a job needs) in a new run folder under the shared checkpoint root avoids
     recomputing the extract aggregation for each dimension and view, cuts
     the lineage, and lets each branch read only the columns it needs.
     """
     spark = extract.sparkSession
     path = f"{run_folder(spark, 'roster_snapshot')}/roster"
-    current_roster(extract).write.mode("overwrite").parquet(path)
+    current_roster(extract, columns).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

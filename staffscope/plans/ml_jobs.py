@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffscope.operators.drivers import attrition_drivers
+from staffscope.operators.drivers import attrition_drivers, risk_by_department
 from staffscope.plans.model_jobs import roster
 
 
 def attrition_drivers_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the attrition model on the roster's leavers and stayers; score every active employee."""
+    """Fit the attrition model on the roster's leavers and stayers; score every active employee and name the main driver."""
     return attrition_drivers(roster(spark, data_dir))
+
+
+def attrition_risk_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active employees of each department in each risk band, with the model's held-out accuracy."""
+    return risk_by_department(attrition_drivers_model(spark, data_dir))

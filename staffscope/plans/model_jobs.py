@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from staffscope.functions import bands as B
 from staffscope.operators import model as M
 from staffscope.operators import profile as Q
-from staffscope.operators.keys import assign_keys, ordered_keys
+from staffscope.operators.keys import assign_keys, numbered, ordered_keys, with_positions
 from staffscope.operators.rates import attrition_rate_by, rank_within, share_of_total
 from staffscope.operators.roster import RosterStore, stored_roster
 from staffscope.operators.roster import current_roster as current_roster_of
+from staffscope.plans.quality_jobs import constraint_violations
 from staffscope.session import run_folder
 from staffscope.sources.tables import read_extract, row_counts, write_table
 
 TABLE_ORDER = ["d_employee", "d_department", "d_job_role", "d_education", "f_employee_movement", "f_satisfaction"]
 
 
-def roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current roster computed in one pass over all extract runs, stored once for the job's branches."""
-    return stored_roster(read_extract(spark, data_dir))
+def roster(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current roster (or some of its columns) from one pass over all extract runs, stored once for the job's branches."""
+    return stored_roster(read_extract(spark, data_dir), columns)
 
 
 def wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +50,17 @@ def current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free surrogate ids 1..n for the roster's employees."""
-    return assign_keys(roster(spark, data_dir).select("employee_number"), ["employee_number"], "surrogate_id").select(
+    return assign_keys(roster(spark, data_dir, ["employee_number"]), ["employee_number"], "surrogate_id").select(
         "employee_number", "surrogate_id"
     )
 
 
 def dim_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.dim_department(roster(spark, data_dir))
+    return M.dim_department(roster(spark, data_dir, ["department"]))
 
 
 def dim_job_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.dim_job_role(roster(spark, data_dir))
+    return M.dim_job_role(roster(spark, data_dir, ["job_role", "job_level"]))
 
 
 def dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def dim_employee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_education(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.dim_education(roster(spark, data_dir))
+    return M.dim_education(roster(spark, data_dir, ["employee_number", "education", "education_field"]))
 
 
 def fact_employee_movement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,15 +101,13 @@ def compensation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
     """Write the six model tables, read them back and publish the analytic views.
 
-    The roster is numbered by employee_number and written first, so the six
-    tables are derived from one stored copy (no repeated extract shuffle)
-    and the employee-grain ids reuse that one numbering.
+    The roster is written once, with each row's position, so the six tables
+    are derived from one stored copy and the employee-grain ids number its
+    rows where they lie, without a sort.
     """
     folder = folder or run_folder(spark, "model")
-    # Numbering stores the roster's sorted slices once, so the roster itself is not stored separately.
-    numbered = assign_keys(current_roster_of(read_extract(spark, data_dir)), ["employee_number"], "employee_seq")
-    stored_roster = write_table(numbered, f"{folder}/roster")
-    model = M.build_model(stored_roster, seq="employee_seq")
+    stored = write_table(with_positions(current_roster_of(read_extract(spark, data_dir))), f"{folder}/roster")
+    model = M.build_model(numbered(stored, "employee_seq"), seq="employee_seq")
     tables = {name: write_table(df, f"{folder}/{name}") for name, df in model.items()}
     for name, view in M.analytic_views(tables).items():
         view.createOrReplaceTempView(name)
@@ -120,10 +119,12 @@ def publish_model(spark: SparkSession, data_dir: str, folder: str | None = None)
 def build_workforce_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model, validate it, and return each table's row count.
 
-    Validation runs the constraint rules over the stored model; any
-    violation of a key or reference rule fails the job.
+    Violations of the rules for the inputs are counted and stored beside the
+    tables.  Any violation of a key or reference rule fails the job.
     """
-    tables = publish_model(spark, data_dir)
+    folder = run_folder(spark, "model")
+    tables = publish_model(spark, data_dir, folder)
+    write_table(constraint_violations(spark, data_dir), f"{folder}/constraint_violations")
     problems = Q.model_key_violations(tables).where(F.col("n") > 0).collect()
     if problems:
         raise ValueError(f"model constraints violated: {[(p['rule'], p['n']) for p in problems]}")

@@ -19,6 +19,11 @@ def analytics_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.employee_analytics(M.employee_wide(roster(spark, data_dir)))
 
 
+def employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roster with its derived columns, for measures that need no department or role name."""
+    return M.with_attributes(roster(spark, data_dir))
+
+
 def gender_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.gender_parity(analytics_view(spark, data_dir))
 
@@ -44,11 +49,11 @@ def satisfaction_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def satisfaction_vs_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.satisfaction_vs_performance(analytics_view(spark, data_dir))
+    return D.satisfaction_vs_performance(employees(spark, data_dir))
 
 
 def commute_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.commute_effect(analytics_view(spark, data_dir))
+    return D.commute_effect(employees(spark, data_dir))
 
 
 def turnover_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,11 +61,11 @@ def turnover_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pay_vs_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.pay_vs_performance(analytics_view(spark, data_dir))
+    return D.pay_vs_performance(employees(spark, data_dir))
 
 
 def salary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.salary_distribution(analytics_view(spark, data_dir))
+    return D.salary_distribution(employees(spark, data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     view = M.analytic_views(tables)["employee_analytics"]
     stored_view = write_table(view, f"{folder}/employee_analytics")
     survey = W.follow_up_wave(read_survey(spark, data_dir))
-    stored_roster = spark.read.parquet(f"{folder}/model/roster").drop("employee_seq")
+    stored_roster = spark.read.parquet(f"{folder}/model/roster").drop("_slice", "_pos")
     history = W.satisfaction_history(W.baseline_wave(stored_roster), survey)
     history = write_table(history, f"{folder}/f_satisfaction_history", partition_by=["survey_type"])
     wide = M.employee_wide(stored_roster, tables["d_department"], tables["d_job_role"])

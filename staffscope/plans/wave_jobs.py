@@ -38,15 +38,16 @@ def baseline_wave(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.baseline_wave(roster(spark, data_dir))
 
 
-def satisfaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both waves into a history table partitioned by ``survey_type``.
+def satisfaction_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Load both waves into the history table at the path ``table``, partitioned by ``survey_type``.
 
     Each wave's partition is replaced as a whole (dynamic partition
     overwrite), so re-running replaces a wave instead of appending it twice
-    and leaves other waves untouched.  Wave counts are written beside it.
+    and leaves other waves untouched.  Wave counts are written to the
+    run's own folder. Without ``table``, the history goes there as well.
     """
     folder = run_folder(spark, "satisfaction_history")
-    stored = write_partitions(history(spark, data_dir), f"{folder}/f_satisfaction_history", ["survey_type"])
+    stored = write_partitions(history(spark, data_dir), table or f"{folder}/f_satisfaction_history", ["survey_type"])
     write_table(W.wave_counts(stored), f"{folder}/wave_counts")
     return stored.select(*W.HISTORY_COLUMNS)
 

@@ -9,11 +9,13 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from staffscope.functions import bands as B
 from staffscope.operators import drivers
 from staffscope.plans import eda_jobs as E
 from staffscope.plans import model_jobs as M
 from staffscope.plans import quality_jobs as QJ
 from staffscope.plans import report_jobs as R
+from staffscope.plans import wave_jobs as WJ
 from staffscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_NAMES
 
 
@@ -121,11 +123,27 @@ def test_migrations_are_idempotent(spark, small_dir):
     assert filled.exceptAll(again).count() == 0
 
 
-def test_attrition_model_beats_chance_on_held_out_rows(spark, small_dir):
-    data = drivers.features(M.roster(spark, small_dir)).where(F.col("label").isNotNull())
-    train, test = data.randomSplit([0.7, 0.3], seed=7)
-    model = drivers.fit(train)
-    assert drivers.auc(model, test) > 0.6
+def test_attrition_model_scores_every_active_employee(spark, small_dir):
+    roster = M.roster(spark, small_dir)
+    scores = drivers.attrition_drivers(roster).toPandas()
+    assert len(scores) == roster.where(B.attrition_flag("attrition") == 0).count()
+    assert scores["held_out_auc"].iloc[0] > 0.6
+    assert set(scores["main_driver"]) <= {*drivers.CATEGORICAL_FEATURES, *drivers.NUMERIC_FEATURES}
+
+
+def test_loading_a_wave_again_replaces_it_alone(spark, small_dir, tmp_path):
+    table = str(tmp_path / "history")
+    other = WJ.history(spark, small_dir).limit(3).withColumn("survey_type", F.lit("EARLIER"))
+    other.write.partitionBy("survey_type").parquet(table)
+    kept = sorted((tmp_path / "history" / "survey_type=EARLIER").glob("*.parquet"))
+    once = WJ.satisfaction_history(spark, small_dir, table).count()
+    assert WJ.satisfaction_history(spark, small_dir, table).count() == once
+    assert sorted((tmp_path / "history" / "survey_type=EARLIER").glob("*.parquet")) == kept
+
+
+def test_names_are_looked_up_without_shuffling_the_roster(spark, small_dir):
+    plan = M.wide(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
 
 
 def test_report_jobs_store_every_table(spark, small_dir):
