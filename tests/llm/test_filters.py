@@ -64,6 +64,30 @@ def test_languages_fuse_the_evidence(spark):
     assert not found[900]["clear"] and found[901]["language"] is None and found[902]["language"] == "de"
 
 
+def test_other_languages_and_junk_are_not_clear(spark):
+    words = {
+        "en": "the house and that with which they should have been under these",
+        "de": "der hund und das mit welche sie sollten haben gewesen unter diese",
+        "fr": "le chien et que avec quelle ils devraient avoir sous ces maisons",
+    }
+    rng = random.Random(7)
+    rows = [(k, " ".join(rng.choices(words[lang].split(), k=40)), lang, "host") for k in range(300) for lang in [["en", "de", "fr"][k % 3]]]
+    foreign = [
+        "Комитет решил, что новый мост должен быть построен до зимы",
+        "委员会决定新桥应该在冬天之前建成，但没有人知道谁来付钱",
+        "Komitet zdecydował, że nowy most powinien zostać zbudowany przed zimą",
+        "Il comitato ha deciso che il nuovo ponte sia costruito prima dell'inverno",
+        "قررت اللجنة أن الجسر الجديد يجب أن يبنى قبل الشتاء",
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=200)),  # random letters, made up for the test
+    ]
+    rows += [(1000 + k, text, declared, "host") for k, (text, declared) in enumerate(zip(foreign, ["en", None, "fr", None, "de", None]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    # No document declares the last language, so nothing may be taken for it.
+    found = {r["doc"]["doc_id"]: r for r in languages.identify(docs, ["en", "de", "fr", "es"]).collect()}
+    assert all(found[k]["clear"] and found[k]["language"] == ["en", "de", "fr"][k % 3] for k in range(300))
+    assert not any(found[1000 + k]["clear"] for k in range(len(foreign)))
+
+
 def test_stages_keep_columns_and_one_of_each_group(spark):
     text = " ".join(f"word{x}" for x in "abcdefghijklmnopqrstuvwxyz")
     rows = [(1, text, "en", "s", 1, "x"), (2, text.upper(), "en", None, None, None), (3, text + " more", "en", "s", 3, "x"), (None, None, None, None, None, None)]
