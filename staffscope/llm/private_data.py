@@ -3,7 +3,7 @@
 Patterns find e-mail and IP addresses, card and phone numbers. Each value found is a
 protected entity. Words that keep company with an entity reveal it even where its value is
 removed: a term's disclosure is the pointwise mutual information of term and entity over
-all documents, as a share of the entity's own information. It is 1 if the term occurs only
+all different texts, as a share of the entity's own information. It is 1 if the term occurs only
 with the entity and 0 if both are independent. Terms above the threshold are personal data
 too, wherever they occur, and are removed like the rest.
 """
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.llm.tokens import BATCH, texts_of
@@ -75,38 +75,48 @@ def term_spans(text: str, terms: set[str]) -> list[Span]:
 
 
 def _company(docs: DataFrame, text: str) -> DataFrame:
-    """entity, term, context: the words around every entity, a row each."""
+    """copy, entity, term, context: the words around every entity, a row each, and the number of the text."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             rows = []
-            for value in texts_of(whole.column(0)):
+            for copy, value in zip(whole.column(0).to_pylist(), texts_of(whole.column(1))):
                 for span in pattern_spans(value):
                     entity = value[span.start : span.end].lower() if span.kind == "email" else _digits(value[span.start : span.end])
                     before, after = TERM.findall(value[max(0, span.start - 200) : span.start])[-NEAR:], TERM.findall(value[span.end : span.end + 200])[:NEAR]
                     words = [w.lower() for w in before + after]
-                    rows += [(f"{span.kind}:{entity}", word, " ".join(words)) for word in set(words)]
-            columns = zip(*rows) if rows else ([], [], [])
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in columns], ["entity", "term", "context"])
+                    rows += [(copy, f"{span.kind}:{entity}", word, " ".join(words)) for word in set(words)]
+            copies, *columns = zip(*rows) if rows else ([], [], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(copies, pa.int64()), *(pa.array(x, pa.string()) for x in columns)], ["copy", "entity", "term", "context"])
 
-    return docs.select(text).mapInArrow(near, "entity string, term string, context string")
+    return docs.select(_copy(text), text).mapInArrow(near, "copy long, entity string, term string, context string")
+
+
+def _copy(text: str) -> Column:
+    """A number that equal texts (but for case) share."""
+    return F.xxhash64(F.lower(F.col(text))).alias("copy")
 
 
 def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """Return term and disclosure: the terms that reveal an entity, a row each.
 
     A term must occur with the entity in `CONTEXTS` different contexts, so copies of one document prove nothing. How often
-    a term occurs at all is counted over every document.
+    a term occurs at all is counted over all texts, equal ones (but for case) once, so copies hide nothing either.
     """
-    company = materialize(_company(docs, text).withColumn("context", F.xxhash64("context")).distinct(), "private_data")
+    total = F.lit(float(max(2, docs.select(_copy(text)).distinct().count())))
+    # Contexts of one text can outnumber the texts of a term; a share above 1 means always.
+    information = F.log(total * F.col("both") / (F.greatest("of_term", "both") * F.col("of_entity"))) / F.log(F.greatest(total / F.col("of_entity"), F.lit(1.0001)))
+    company = _company(docs, text).withColumn("context", F.xxhash64("context")).groupBy("entity", "term", "context").agg(F.min("copy").alias("copy"))
+    company = materialize(company, "private_data")
     pairs = company.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= CONTEXTS)
     entities = company.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
-    pairs = materialize(pairs.join(entities, "entity"), "private_data")
+    # Disclosure falls with the texts of a term. Where those near entities are too many already, the others need no count.
+    some = company.select("term", "copy").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
+    pairs = pairs.join(entities, "entity").join(some, "term").where(information >= DISCLOSURE).drop("of_term")
+    pairs = materialize(pairs, "private_data")
     words = F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))
-    of_term = docs.select(F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
-    total = F.lit(float(max(2, docs.count())))
-    # Contexts of one document can outnumber the documents of a term; a share above 1 means always.
-    information = F.log(total * F.col("both") / (F.greatest("of_term", "both") * F.col("of_entity"))) / F.log(F.greatest(total / F.col("of_entity"), F.lit(1.0001)))
+    found = docs.select(_copy(text), F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term").distinct()
+    of_term = found.groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
     return materialize(pairs.join(of_term, "term").groupBy("term").agg(F.max(information).alias("disclosure")).where(F.col("disclosure") >= DISCLOSURE), "private_data")
 
 

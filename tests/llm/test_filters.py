@@ -48,6 +48,15 @@ def test_terms_that_keep_company_with_a_person_are_found(spark):
     assert all(found[k]["clean"] == texts[k] for k in range(7, 157))
 
 
+def test_copies_do_not_hide_terms_that_reveal_a_person(spark):
+    rng = random.Random(8)
+    noise = [f"word{x}" for x in "abcdefghijklmnopqrstuvwxyz"]
+    revealing = [" ".join([*rng.choices(noise, k=8), "Zorblax", "jo@mail.example.com", *rng.choices(noise, k=8)]) for _ in range(3)]
+    texts = [t.upper() if k % 2 else t for t in revealing for k in range(200)] + [" ".join(rng.choices(noise, k=20)) for _ in range(150)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r["term"] for r in private_data.disclosing_terms(docs).collect()] == ["zorblax"]
+
+
 def test_patterns():
     text = "a@b.com_x@d.com 1.2.3.4.5 1.2.3.999 x +1 (582) 555-6684 or 4111 1111 1111 1111"
     found = [(s.kind, text[s.start : s.end]) for s in private_data.pattern_spans(text)]
