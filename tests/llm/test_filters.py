@@ -106,3 +106,13 @@ def test_stages_keep_columns_and_one_of_each_group(spark):
     assert {r["doc_id"] for r in stages.drop_near_copies(spark, exact, "").collect()} == {2, None}
     assert stages.remove_personal_data(spark, docs, "").columns == docs.columns
     assert {r["doc_id"] for r in stages.keep_clear_languages(spark, docs, "").collect()} == {1, 2, 3}
+
+
+def test_texts_that_share_a_doc_id_are_told_apart(spark):
+    first, second = (" ".join(f"{name}{x}" for x in "abcdefghijklmnopqrstuvwxyz") for name in ("word", "other"))
+    rows = [(1, first, "copy"), (1, second, "unique"), (2, first, "original"), (None, first, "no key")]
+    exact = stages.drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, number string"), "")
+    assert exact.columns == ["doc_id", "text", "number"] and {r["number"] for r in exact.collect()} == {"unique", "original", "no key"}
+    rows = [(5, first + " more", "near copy"), (5, second, "unique"), (2, first, "original")]
+    near = stages.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, number string"), "")
+    assert {r["number"] for r in near.collect()} == {"unique", "original"}
