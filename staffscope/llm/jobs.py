@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.llm import byte_tokens, digest_index, languages, ngram_join, packing, prefix_counts, private_data, tokens, toxicity, url_models, vector_forest
+from staffscope.llm import byte_tokens, digest_index, languages, license_scan, ngram_join, packing, prefix_counts, private_data, tokens, toxicity, url_models, vector_forest
 from staffscope.session import run_folder
 from staffscope.sources.tables import read_table
 
@@ -116,3 +116,19 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = map(count, private_data.KINDS[:4])
     base = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc.doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licenses every document names or quotes, and where it names them."""
+    found = license_scan.with_licenses(read_table(spark, data_dir, "documents"))
+    phrases = F.filter("found", lambda m: m["phrase"])
+    starts = F.transform(phrases, lambda m: m["start"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc.doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda m: m["containment"])), F.lit(0.0)).alias("score"),
+    )
