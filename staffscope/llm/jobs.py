@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.llm import byte_tokens, digest_index, languages, license_scan, ngram_join, packing, prefix_counts, private_data, tokens, toxicity, url_models, vector_forest
+from staffscope.llm import byte_tokens, digest_index, languages, license_scan, ngram_join, packing, prefix_counts, prefix_trie, private_data, tokens, toxicity, url_models, vector_forest
 from staffscope.session import run_folder
 from staffscope.sources.tables import read_table
 
@@ -132,3 +132,12 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(phrases).alias("base_labels"), labels(F.col("found")).alias("labels"),
         F.coalesce(F.array_max(F.transform("found", lambda m: m["containment"])), F.lit(0.0)).alias("score"),
     )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None, shard_size: int = prefix_trie.SHARD_CONVERSATIONS) -> DataFrame:
+    """The prefix trie of conversations: how many share each opening, and what storing it once saves."""
+    nodes, ends = prefix_trie.build_trie(turns, conversations, shard_size)
+    return nodes.join(prefix_trie.end_digests(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
