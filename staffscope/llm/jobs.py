@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffscope.llm import byte_tokens, digest_index, languages, license_scan, ngram_join, packing, prefix_counts, prefix_trie, private_data, tokens, toxicity, url_models, vector_forest
+from staffscope.llm import byte_tokens, digest_index, dialogue_repair, languages, license_scan, ngram_join, packing, prefix_counts, prefix_trie, private_data, tokens, toxicity, url_models, vector_forest
+from staffscope.llm.running_digests import joined_digests
 from staffscope.session import run_folder
 from staffscope.sources.tables import read_table
 
@@ -139,5 +140,15 @@ def trie_report(turns: DataFrame, conversations: DataFrame | None = None, shard_
     nodes, ends = prefix_trie.build_trie(turns, conversations, shard_size)
     return nodes.join(prefix_trie.end_digests(ends), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
-        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def repair_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each of `conversations`, the cheapest repair of its `turns`, and a digest of the result."""
+    report, repaired = dialogue_repair.repair_structure(turns)
+    lines = joined_digests(repaired.select("conv_id", F.concat("role", F.lit(":"), "text").alias("line")), "\n")
+    numbers = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return conversations.select("conv_id").distinct().join(report, "conv_id", "left").join(lines, "conv_id", "left").select(
+        "conv_id", *numbers, F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from hashlib import blake2b, sha256
+from hashlib import blake2b
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staffscope.llm.running_digests import joined_digests
 from staffscope.sources.tables import materialize
 
 #: A shard is full at so many conversations or turns; a conversation is never cut.
@@ -164,22 +165,6 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_s
 
 
 def end_digests(ends: DataFrame) -> DataFrame:
-    """SHA-256 of the comma-joined ids that end at each node, read shard after shard: `node` and `ends_sha256`."""
-
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, state = None, sha256()
-        for batch in batches:
-            found: list[tuple] = []
-            for key, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if key == node:
-                    state.update(b",")
-                else:
-                    found += [(node, state.hexdigest())] if node is not None else []
-                    node, state = key, sha256()
-                state.update(ids.encode())
-            yield pa.RecordBatch.from_pydict({"node": pa.array([f[0] for f in found], pa.binary()), "ends_sha256": pa.array([f[1] for f in found], pa.string())})
-        if node is not None:
-            yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [state.hexdigest()]})
-
+    """SHA-256 of the comma-joined ids that end at each node, read shard after shard: `node` and `sha256`."""
     rows = ends.repartition("node").sortWithinPartitions("node", "shard")
-    return rows.select("node", F.array_join("ended", ",").alias("ids")).mapInArrow(digests, "node binary, ends_sha256 string")
+    return joined_digests(rows.select("node", F.array_join("ended", ",").alias("ids")), ",")
