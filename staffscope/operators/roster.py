@@ -39,7 +39,7 @@ def latest_rows(extract: DataFrame) -> DataFrame:
     return top.dropDuplicates()
 
 
-def _digest() -> Column:
+def row_digest() -> Column:
     """128 bits that stand for a whole row. The hash skips NULLs, so where they are is hashed as well."""
     nulls = F.array(*(F.col(c).isNull() for c in ROW_COLUMNS))
     return F.struct(*(F.xxhash64(F.lit(seed), nulls, *ROW_COLUMNS).alias(f"h{seed}") for seed in (1, 2)))
@@ -53,7 +53,7 @@ def roster_candidates(extract: DataFrame, columns: list[str] | None = None) -> D
     """
     neg_time = F.coalesce(-clock_micros(F.col(TS)), F.lit(2**63 - 1))
     row = F.struct(*(columns or ROW_COLUMNS))
-    return extract.withColumn("_digest", _digest()).groupBy(KEY).agg(
+    return extract.withColumn("_digest", row_digest()).groupBy(KEY).agg(
         F.max(F.struct(F.col(TS).alias("t"), F.col("_digest").alias("digest"), row.alias("row"))).alias("_top"),
         F.min(F.struct(neg_time.alias("t"), F.col("_digest").alias("digest"))).alias("_low"),
     )

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from staffscope.functions import bands as B
 from staffscope.functions.numbers import div_or_null, mean_decimal, mean_difference_decimal
-from staffscope.operators.keys import assign_keys
 from staffscope.sources.tables import SCORES
 
 BASELINE = "BASELINE"
@@ -93,14 +92,6 @@ def history_rows(baseline: DataFrame, follow_up: DataFrame) -> DataFrame:
     return label_wave(baseline.select(*cols).unionByName(follow_up.select(*cols)))
 
 
-def satisfaction_history(baseline: DataFrame, follow_up: DataFrame) -> DataFrame:
-    """Both waves, labelled, with ids 1..n."""
-    rows = history_rows(baseline, follow_up)
-    return assign_keys(rows, ["survey_type", "employee_number", "survey_date", *SCORES], "satisfaction_history_id").select(
-        *HISTORY_COLUMNS
-    )
-
-
 def wave_counts(history: DataFrame) -> DataFrame:
     return history.groupBy("survey_type").agg(F.count(F.lit(1)).alias("total"))
 

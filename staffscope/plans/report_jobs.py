@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffscope.operators import measures as D
 from staffscope.operators import model as M
 from staffscope.operators import waves as W
+from staffscope.operators.survey_history import numbered_rows
 from staffscope.plans import eda_jobs as E
 from staffscope.plans import quality_jobs as QJ
 from staffscope.plans.model_jobs import publish_model, roster
@@ -81,7 +82,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_view = write_table(view, f"{folder}/employee_analytics")
     survey = W.follow_up_wave(read_survey(spark, data_dir))
     stored_roster = spark.read.parquet(f"{folder}/model/roster").drop("_slice", "_pos")
-    history = W.satisfaction_history(W.baseline_wave(stored_roster), survey)
+    history = numbered_rows(W.baseline_wave(stored_roster).unionByName(survey, allowMissingColumns=True))
     history = write_table(history, f"{folder}/f_satisfaction_history", partition_by=["survey_type"])
     wide = M.employee_wide(stored_roster, tables["d_department"], tables["d_job_role"])
     pairs = write_table(W.wave_pairs(wide, survey), f"{folder}/wave_comparison")

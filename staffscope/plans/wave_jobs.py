@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from staffscope.operators import model as M
 from staffscope.operators import waves as W
 from staffscope.operators.rates import share_of_total
+from staffscope.operators.survey_history import SurveyHistory
 from staffscope.plans.model_jobs import roster
 from staffscope.session import run_folder
-from staffscope.sources.tables import read_survey, write_partitions, write_table
+from staffscope.sources.tables import read_survey, write_table
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +21,6 @@ def _follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.follow_up_wave(read_survey(spark, data_dir))
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both waves, labelled, with ids (not written)."""
-    return W.satisfaction_history(W.baseline_wave(roster(spark, data_dir)), _follow_up(spark, data_dir))
-
-
 def _history_rows(spark: SparkSession, data_dir: str, r: DataFrame) -> DataFrame:
     """Both waves, labelled, without ids, from a given roster."""
     return W.history_rows(W.baseline_wave(r), _follow_up(spark, data_dir))
@@ -47,11 +43,28 @@ def satisfaction_history(spark: SparkSession, data_dir: str, table: str | None =
     run's own folder. Without ``table``, the history goes there as well.
     """
     folder = run_folder(spark, "satisfaction_history")
-    stored = write_partitions(history(spark, data_dir), table or f"{folder}/f_satisfaction_history", ["survey_type"])
+    waves = W.baseline_wave(roster(spark, data_dir)).unionByName(_follow_up(spark, data_dir), allowMissingColumns=True)
+    stored = SurveyHistory(spark, table or f"{folder}/f_satisfaction_history").replace(waves)
     write_table(W.wave_counts(stored), f"{folder}/wave_counts")
     return stored.select(*W.HISTORY_COLUMNS)
 
 
+def append_survey_wave(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append the follow-up survey to the history table at the path ``table``, which holds the baseline.
+
+    The baseline is stored first if the table is new.  What is stored keeps
+    its files and ids; a response that is stored already is not added again.
+    Rows per wave afterwards are written to the run's own folder.
+    """
+    folder = run_folder(spark, "append_survey_wave")
+    history = SurveyHistory(spark, table or f"{folder}/f_satisfaction_history")
+    if history.rows() is None:
+        history.replace(W.baseline_wave(roster(spark, data_dir)))
+    history.append(_follow_up(spark, data_dir))
+    write_table(W.wave_counts(history.rows()), f"{folder}/wave_counts")
+    return history.rows().select(*W.HISTORY_COLUMNS)
+
+
 def wave_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.wave_counts(_history_rows(spark, data_dir, roster(spark, data_dir)))
 

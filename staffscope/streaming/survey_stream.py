@@ -1,26 +1,22 @@
 """Streaming ingestion of survey submissions into the follow-up wave.
 
 Submissions land as Parquet files in a folder, in any order.  Every batch is
-reduced to one row per ``response_id``, compared with what is stored already
-and written to a folder of its own, named by the batch's number.  Copies of a
-submission are identical, so only stored rows that arrived in the batch's own
-span of time are read for the comparison, however long the history is.  No
-submission is ever too late: nothing is dropped by a watermark.
+reduced to one row per ``response_id`` and appended to the stored satisfaction
+history, in the layout that all its waves share.  No submission is ever too
+late: nothing is dropped by a watermark.
 
-A batch that is interrupted runs again under its number and replaces its own
-folder, so a restarted query neither loses nor repeats a submission.  The
-folders lie in the follow-up wave's partition of the satisfaction history
-(``survey_type=POST_PINGPONG``); other waves are not touched.
+A batch that is interrupted runs again and adds only what the history lacks,
+so a restarted query neither loses nor repeats a submission.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staffscope.operators.waves import FOLLOW_UP
+from staffscope.operators.survey_history import SurveyHistory
+from staffscope.operators.waves import FOLLOW_UP, follow_up_wave
 from staffscope.sources.tables import SCORES
 
 SURVEY_SCHEMA = (
@@ -31,42 +27,16 @@ SURVEY_SCHEMA = (
 OUTPUT_COLUMNS = ["response_id", "employee_number", *SCORES, "survey_date", "survey_type", "submitted_at", "received_at"]
 
 
-def wave_folder(history: str) -> str:
-    return f"{history.rstrip('/')}/survey_type={FOLLOW_UP}"
-
-
-def follow_up_rows(responses: DataFrame) -> DataFrame:
-    """One row per submission with its survey date."""
-    date = F.coalesce(F.col("datasurvey"), F.to_date("submitted_at")).alias("survey_date")
-    return responses.dropDuplicates(["response_id"]).select("response_id", "employee_number", *SCORES, date, "submitted_at", "received_at")
-
-
-def _stored(spark: SparkSession, folder: str, batch: int) -> DataFrame | None:
-    """What other batches have stored; None before the first one."""
-    try:
-        return spark.read.parquet(folder).where(F.col("batch") != batch)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def append_batch(responses: DataFrame, batch: int, history: str) -> None:
-    """Store the submissions of a batch that no other batch has stored."""
-    folder, rows = wave_folder(history), follow_up_rows(responses)
-    stored = _stored(responses.sparkSession, folder, batch)
-    if stored is not None:
-        first, last = responses.agg(F.min("received_at"), F.max("received_at")).first()
-        near = stored.where(F.col("received_at").between(F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")))
-        rows = rows.join(near.select("response_id"), "response_id", "left_anti")
-    rows.write.mode("overwrite").parquet(f"{folder}/batch={batch}")
+def append_batch(responses: DataFrame, history: str) -> None:
+    """Store the submissions of a batch that the history lacks."""
+    SurveyHistory(responses.sparkSession, history).append(follow_up_wave(responses))
 
 
 def start_ingest(spark: SparkSession, landing: str, history: str, checkpoint: str, files_per_batch: int = 1) -> StreamingQuery:
     """Start the ingestion; it processes what has landed and stops (``availableNow``)."""
     stream = spark.readStream.schema(SURVEY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     return (
-        stream.writeStream.foreachBatch(lambda rows, batch: append_batch(rows, batch, history))
+        stream.writeStream.foreachBatch(lambda rows, _: append_batch(rows, history))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -74,8 +44,8 @@ def start_ingest(spark: SparkSession, landing: str, history: str, checkpoint: st
 
 
 def read_follow_up(spark: SparkSession, history: str) -> DataFrame:
-    """The stored rows of the follow-up wave."""
-    return spark.read.parquet(wave_folder(history)).withColumn("survey_type", F.lit(FOLLOW_UP)).select(*OUTPUT_COLUMNS)
+    """The stored submissions of the follow-up wave."""
+    return SurveyHistory(spark, history).rows().where(F.col("survey_type") == FOLLOW_UP).select(*OUTPUT_COLUMNS)
 
 
 def ingest(spark: SparkSession, landing: str, history: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
