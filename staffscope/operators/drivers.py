@@ -16,11 +16,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions import text as T
-from staffscope.operators.rates import LEAVER, STAYER, cohort
+from staffscope.operators.rates import LEAVER, STAYER, by_text, cohort
 from staffscope.sources.tables import materialize
 
 #: The texts that the model tells apart; all others of an attribute count as one, so the features stay few.
@@ -34,6 +34,8 @@ CATEGORIES = {
     "education_field": T.EDUCATION_FIELDS,
 }
 CATEGORICAL_FEATURES = list(CATEGORIES)
+#: Bands of risk: below 0.2, below 0.5, and above.
+BANDS = ["Low", "Medium", "High"]
 NUMERIC_FEATURES = [
     "age",
     "daily_rate",
@@ -62,11 +64,12 @@ NUMERIC_FEATURES = [
 
 
 def features(roster: DataFrame) -> DataFrame:
-    """Model inputs: canonical categorical text, numbers as doubles, label 1 for leavers."""
+    """Model inputs: canonical categorical text, numbers as doubles, label 1 for leavers; and the department as it is."""
     c = cohort("attrition")
     return roster.select(
         "employee_number",
         c.alias("cohort"),
+        T.canonical("department").alias("department_name"),
         F.when(c == LEAVER, 1.0).when(c == STAYER, 0.0).alias("label"),
         *[F.when(T.canonical(x).isin(known), T.canonical(x)).otherwise("Unlisted").alias(x) for x, known in CATEGORIES.items()],
         *[F.col(x).cast("double").alias(x) for x in NUMERIC_FEATURES],
@@ -113,12 +116,15 @@ def _main_driver(model: PipelineModel, rows: DataFrame) -> Column:
     return F.greatest(*(F.struct(pull.alias("pull"), F.lit(name).alias("name")) for name, pull in pulls.items()))["name"]
 
 
+def risk_band(risk: str) -> Column:
+    return F.when(F.col(risk) < 0.2, BANDS[0]).when(F.col(risk) < 0.5, BANDS[1]).otherwise(BANDS[2])
+
+
 def risk_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Each row's probability of leaving, its Low / Medium / High band and the attribute that raises it most."""
     risk = vector_to_array("probability")[1]
-    scored = model.transform(rows).select("employee_number", "department", risk.alias("attrition_risk"), _main_driver(model, rows).alias("main_driver"))
-    band = F.when(F.col("attrition_risk") >= 0.5, "High").when(F.col("attrition_risk") >= 0.25, "Medium").otherwise("Low")
-    return scored.withColumn("risk_band", band)
+    scored = model.transform(rows).select("employee_number", "department_name", risk.alias("attrition_risk"), _main_driver(model, rows).alias("main_driver"))
+    return scored.withColumn("risk_band", risk_band("attrition_risk"))
 
 
 def auc(model: PipelineModel, rows: DataFrame) -> float:
@@ -140,7 +146,9 @@ def attrition_drivers(roster: DataFrame) -> DataFrame:
 
 
 def risk_by_department(scores: DataFrame) -> DataFrame:
-    """Employees in each risk band of each department, with their share of the department."""
-    bands = scores.groupBy("department", "risk_band").agg(F.count(F.lit(1)).alias("employees"), F.first("held_out_auc").alias("held_out_auc"))
-    share = F.col("employees") / F.sum("employees").over(Window.partitionBy("department"))
-    return bands.select("department", "risk_band", "employees", share.alias("share"), "held_out_auc")
+    """Employees in each risk band of every department, with their share of it. Bands without employees have a row too; NULL is a department."""
+    counts = [F.count_if(F.col("risk_band") == band).alias(band) for band in BANDS]
+    found = by_text(scores, [], "department_name", F.count(F.lit(1)).alias("active_employees"), F.max("held_out_auc").alias("auc"), *counts)
+    bands = F.array(*(F.struct(F.lit(band).alias("risk_band"), F.col(band).alias("employees")) for band in BANDS))
+    rows = found.select("department_name", "active_employees", "auc", F.inline(bands))
+    return rows.select("department_name", "risk_band", "active_employees", "employees", (F.col("employees") / F.col("active_employees")).alias("share"), "auc")

@@ -7,15 +7,15 @@ side by side in a single ``agg`` and then turned into rows with ``inline``.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
-
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType
 
 from staffscope.functions.times import micros_of_day
-from staffscope.sources.tables import EXTRACT_NAMES
+from staffscope.sources.tables import EXTRACT_NAMES, materialize
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -197,4 +197,51 @@ def model_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(checks)
 
 
+def level_summary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Per column: the rows with each value, the missing ones, and for texts the least and greatest length.
 
+    All columns are counted in one pass, and everything else follows from the stored counts. A column
+    without any value has a row of 0 missing and lengths that are NULL.
+    """
+    text = [c for c in columns if dict(df.dtypes)[c] == "string"]
+    cells = F.array(*(F.struct(F.lit(c).alias("variable"), F.col(c).cast("string").alias("level")) for c in columns))
+    counts = df.select(F.inline(cells)).groupBy("variable", "level").agg(F.count(F.lit(1)).alias("value"))
+    counts = materialize(counts, "level_counts")
+    levels = counts.where("level is not null").select("variable", F.lit("count").alias("statistic"), "level", "value")
+    length = F.when(F.col("variable").isin(text), F.length("level")).cast("bigint")
+    rest = counts.groupBy("variable").agg(F.sum(F.when(F.col("level").isNull(), F.col("value"))).alias("missing"), F.min(length).alias("low"), F.max(length).alias("high"))
+    names = df.sparkSession.createDataFrame([(c, c in text) for c in columns], "variable string, is_text boolean")
+    found = [F.struct(F.lit(s).alias("statistic"), v.alias("value")) for s, v in (
+        ("missing", F.coalesce("missing", F.lit(0))), ("min_length", F.col("low")), ("max_length", F.col("high")))]
+    rest = names.join(rest, "variable", "left").select("variable", F.inline(F.when(F.col("is_text"), F.array(*found)).otherwise(F.array(found[0]))))
+    return levels.unionByName(rest, allowMissingColumns=True)
+
+
+def column_catalog(tables: dict[str, DataFrame], pattern: str = "%") -> DataFrame:
+    """Columns of stored tables whose name matches `pattern`, in which `%` stands for any text and case doesn't matter.
+
+    Type, precision and scale come from the schema; the longest text and whether there are NULLs from one pass over the
+    matching columns of each table.
+    """
+    wanted = re.compile(".*".join(map(re.escape, pattern.split("%"))), re.IGNORECASE | re.DOTALL)
+    digits = {"int": (10, 0), "bigint": (19, 0)}
+    parts = []
+    for name, table in tables.items():
+        fields = [f for f in table.schema if wanted.fullmatch(f.name)]
+        if not fields:
+            continue
+        longest = [F.max(F.length(f.name)) if isinstance(f.dataType, StringType) else F.lit(None).cast("int") for f in fields]
+        nulls = [F.count_if(F.col(f.name).isNull()) > 0 for f in fields]
+        facts = table.agg(*(c.alias(f"{kind}{k}") for kind, some in (("longest", longest), ("nulls", nulls)) for k, c in enumerate(some)))
+        rows = []
+        for k, f in enumerate(fields):
+            kind = f.dataType
+            precision, scale = (kind.precision, kind.scale) if isinstance(kind, DecimalType) else digits.get(kind.simpleString(), (None, None))
+            rows.append(F.struct(
+                F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(kind.simpleString()).alias("data_type"), F.col(f"longest{k}").alias("max_length"),
+                F.lit(precision).cast("int").alias("numeric_precision"), F.lit(scale).cast("int").alias("numeric_scale"), F.col(f"nulls{k}").alias("has_nulls"),
+            ))
+        parts.append(facts.select(F.inline(F.array(*rows))))
+    if not parts:
+        raise ValueError(f"no column matches {pattern}")
+    return _union(parts)

@@ -17,13 +17,24 @@ from staffscope.operators.waves import HISTORY_COLUMNS, label_wave
 from staffscope.sources.tables import SCORES, write_partitions
 
 ID = "satisfaction_history_id"
-SUBMISSION = ["response_id", "submitted_at", "received_at"]
+#: The submission that a row comes from.
+SUBMISSION = {"response_id": "bigint", "submitted_at": "timestamp_ntz", "received_at": "timestamp_ntz"}
 STORED_COLUMNS = [*HISTORY_COLUMNS, *SUBMISSION]
 
 
+def _kind(name: str) -> str:
+    if name == "survey_date":
+        return "date"
+    return "string" if name.endswith(("_label", "_type")) else "decimal(5,2)" if name.endswith("_pct") else "bigint" if name.endswith(("_id", "_number")) else "int"
+
+
+#: Given when reading, so that files without a submission still have its columns.
+SCHEMA = ", ".join(f"{c} {SUBMISSION.get(c) or _kind(c)}" for c in STORED_COLUMNS)
+
+
 def numbered_rows(waves: DataFrame, start: int = 1) -> DataFrame:
     """Rows as stored: labelled, with ids from `start` on, wave after wave."""
-    missing = {c: F.lit(None).cast(t) for c, t in zip(SUBMISSION, ("bigint", "timestamp_ntz", "timestamp_ntz")) if c not in waves.columns}
+    missing = {c: F.lit(None).cast(t) for c, t in SUBMISSION.items() if c not in waves.columns}
     rows = label_wave(waves.withColumns(missing))
     return assign_keys(rows, ["survey_type", "employee_number", "survey_date", *SCORES], ID, start).select(*STORED_COLUMNS)
 
@@ -37,7 +48,7 @@ class SurveyHistory:
     def rows(self) -> DataFrame | None:
         """All stored rows, or None before the first wave."""
         try:
-            return self.spark.read.parquet(self.path).select(*STORED_COLUMNS)
+            return self.spark.read.schema(SCHEMA).parquet(self.path).select(*STORED_COLUMNS)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

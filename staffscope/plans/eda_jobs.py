@@ -20,7 +20,8 @@ from staffscope.operators import profile as Q
 from staffscope.operators import stats as S
 from staffscope.operators.rates import LEAVER, STAYER, by_text, cohort, long_by_keys
 from staffscope.plans.model_jobs import roster
-from staffscope.sources.tables import INTEGER_COLUMNS
+from staffscope.plans.reference_sql import ROSTER_CTE
+from staffscope.sources.tables import INTEGER_COLUMNS, TEXT_COLUMNS
 
 RATE_KEYS = ["department", "job_role", "marital_status", "job_satisfaction", "over_time"]
 FREQUENCY_KEYS = ["attrition", "department", "gender", "job_role", "marital_status", "job_satisfaction"]
@@ -268,3 +269,23 @@ def first_rows(spark: SparkSession, data_dir: str, r: DataFrame | None = None, k
         parts.append(top.withColumn("end", F.lit(end)))
     cols = ["end", "position", "employee_number", "age", "department", "job_role", "monthly_income", "attrition"]
     return reduce(lambda a, b: a.unionByName(b), [p.select(*cols) for p in parts])
+
+
+#: Text and coded columns of the roster that are summarised by their levels.
+LEVEL_COLUMNS = [*TEXT_COLUMNS, "job_level", "job_satisfaction", "performance_rating", "work_life_balance"]
+
+
+def categorical_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Levels, missing values and text lengths of the roster's text and coded columns, texts as they are spelled."""
+    return Q.level_summary(roster(spark, data_dir, ["employee_number", *LEVEL_COLUMNS]), LEVEL_COLUMNS)
+
+
+def _levels_sql(column: str) -> str:
+    rows = [f"SELECT '{column}' AS variable, 'count' AS statistic, CAST({column} AS VARCHAR) AS level, count(*) AS value FROM roster WHERE {column} IS NOT NULL GROUP BY {column}",
+            f"SELECT '{column}', 'missing', NULL, count_if({column} IS NULL) FROM roster"]
+    if column in TEXT_COLUMNS:
+        rows += [f"SELECT '{column}', '{name}_length', NULL, {name}(length({column})) FROM roster" for name in ("min", "max")]
+    return " UNION ALL ".join(rows)
+
+
+LEVELS_SQL = {"categorical_summary": f"WITH {ROSTER_CTE} " + " UNION ALL ".join(map(_levels_sql, LEVEL_COLUMNS))}

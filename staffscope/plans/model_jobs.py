@@ -15,11 +15,11 @@ from staffscope.operators import model as M
 from staffscope.operators import profile as Q
 from staffscope.operators.keys import assign_keys, numbered, ordered_keys, with_positions
 from staffscope.operators.rates import attrition_rate_by, rank_within, share_of_total
-from staffscope.operators.roster import RosterStore, stored_roster
+from staffscope.operators.roster import RosterStore, conflicts_from, roster_candidates, roster_from, stored_roster
 from staffscope.operators.roster import current_roster as current_roster_of
-from staffscope.plans.quality_jobs import constraint_violations
+from staffscope.plans.quality_jobs import constraint_violations, stage_extract
 from staffscope.session import run_folder
-from staffscope.sources.tables import read_extract, row_counts, write_table
+from staffscope.sources.tables import read_extract, read_extract_lines, row_counts, write_table
 
 TABLE_ORDER = ["d_employee", "d_department", "d_job_role", "d_education", "f_employee_movement", "f_satisfaction"]
 
@@ -99,14 +99,18 @@ def compensation_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> dict[str, DataFrame]:
+    """Publish the model of the current roster."""
+    return publish_roster(current_roster_of(read_extract(spark, data_dir)), folder or run_folder(spark, "model"))
+
+
+def publish_roster(employees: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write the six model tables, read them back and publish the analytic views.
 
     The roster is written once, with each row's position, so the six tables
     are derived from one stored copy and the employee-grain ids number its
     rows where they lie, without a sort.
     """
-    folder = folder or run_folder(spark, "model")
-    stored = write_table(with_positions(current_roster_of(read_extract(spark, data_dir))), f"{folder}/roster")
+    stored = write_table(with_positions(employees), f"{folder}/roster")
     model = M.build_model(numbered(stored, "employee_seq"), seq="employee_seq")
     tables = {name: write_table(df, f"{folder}/{name}") for name, df in model.items()}
     for name, view in M.analytic_views(tables).items():
@@ -116,6 +120,42 @@ def publish_model(spark: SparkSession, data_dir: str, folder: str | None = None)
     return tables
 
 
+def publish_delivered_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered CSV files to the published model, with an account of every line of every file.
+
+    Lines go to a typed staging table or to the quarantine.  Equal rows make
+    one employee, whichever files they are in; employee numbers whose rows
+    differ are written to ``conflicts`` and left out, as are rows without a
+    number.  The model is built from the others and checked like any other.
+    """
+    lines, folder = read_extract_lines(spark, data_dir), run_folder(spark, "delivered_extract")
+    staging, quarantine = stage_extract(lines, folder)
+    # Rows of delivered files carry no extract time: all rows of an employee count, and must agree.
+    no_time = {"extracted_at": F.lit(None).cast("timestamp_ntz"), "source_file": F.lit(None).cast("string")}
+    candidates = roster_candidates(staging.where("employee_number is not null").withColumns(no_time))
+    write_table(conflicts_from(candidates).select("employee_number"), f"{folder}/conflicts")
+    tables = publish_roster(roster_from(candidates), folder)
+    refuse_broken_keys(tables)
+    employees = tables["d_employee"].select("employee_number", "attrition_flag")
+    loaded = staging.groupBy("file_name", "employee_number").agg(F.count(F.lit(1)).alias("lines")).join(employees, "employee_number", "left")
+    loaded = loaded.groupBy("file_name").agg(F.sum("lines").alias("loaded_lines"), F.count("attrition_flag").alias("employees"), F.sum("attrition_flag").alias("leavers"))
+    rejected = quarantine.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_lines"))
+    files = lines.select("file_name").distinct().join(loaded, "file_name", "left").join(rejected, "file_name", "left").fillna(0)
+    return files.select("file_name", (F.col("loaded_lines") + F.col("rejected_lines")).alias("data_lines"), "loaded_lines", "rejected_lines", "employees", "leavers")
+
+
+def model_column_catalog(spark: SparkSession, data_dir: str, pattern: str = "%") -> DataFrame:
+    """Columns of the published model whose name matches ``pattern``, to compare before and after a migration."""
+    return Q.column_catalog(publish_model(spark, data_dir), pattern)
+
+
+def refuse_broken_keys(tables: dict[str, DataFrame]) -> None:
+    """Fail if the stored model violates a key or reference rule."""
+    problems = Q.model_key_violations(tables).where(F.col("n") > 0).collect()
+    if problems:
+        raise ValueError(f"model constraints violated: {[(p['rule'], p['n']) for p in problems]}")
+
+
 def build_workforce_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model, validate it, and return each table's row count.
 
@@ -125,9 +165,7 @@ def build_workforce_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "model")
     tables = publish_model(spark, data_dir, folder)
     write_table(constraint_violations(spark, data_dir), f"{folder}/constraint_violations")
-    problems = Q.model_key_violations(tables).where(F.col("n") > 0).collect()
-    if problems:
-        raise ValueError(f"model constraints violated: {[(p['rule'], p['n']) for p in problems]}")
+    refuse_broken_keys(tables)
     return row_counts({name: tables[name] for name in TABLE_ORDER})
 
 

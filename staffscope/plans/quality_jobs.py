@@ -39,26 +39,29 @@ TEXT_LIMITS = {
 }
 
 
-def load_extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the delivered CSV lines into the typed staging table; quarantine the rest.
+def stage_extract(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Parse delivered CSV lines into the typed table ``staging`` of ``folder``, and the rest into ``quarantine``.
 
-    Fails when a file's first line is not a header.  Writes ``staging`` and
-    ``quarantine`` under a new run folder and returns the stored staging rows.
+    Fails when a file's first line is not a header.  Returns both stored tables.
     """
-    split = X.split_lines(read_extract_lines(spark, data_dir)).persist()
+    split = X.split_lines(lines).persist()
     try:
         headless = X.missing_headers(split).limit(5).collect()
         if headless:
             raise ValueError(f"extract files without a header line: {[r['file_name'] for r in headless]}")
         # Parsing is a pure function of the lines, so a lost cached block is simply recomputed.
         parsed = X.parse_fields(split).persist()
-        folder = run_folder(spark, "staging")
-        write_table(X.rejected_lines(parsed), f"{folder}/quarantine")
+        quarantine = write_table(X.rejected_lines(parsed), f"{folder}/quarantine")
         staging = write_table(X.accepted_rows(parsed), f"{folder}/staging")
         parsed.unpersist()
     finally:
         split.unpersist()
-    return staging
+    return staging, quarantine
+
+
+def load_extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered CSV lines as typed staging rows, read back as stored; lines that cannot be loaded are quarantined."""
+    return stage_extract(read_extract_lines(spark, data_dir), run_folder(spark, "staging"))[0]
 
 
 def extract_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffscope.operators import equity
 from staffscope.operators import measures as D
 from staffscope.operators import model as M
 from staffscope.operators import waves as W
@@ -11,6 +12,7 @@ from staffscope.operators.survey_history import numbered_rows
 from staffscope.plans import eda_jobs as E
 from staffscope.plans import quality_jobs as QJ
 from staffscope.plans.model_jobs import publish_model, roster
+from staffscope.plans.reference_sql import ROSTER_CTE, canonical_sql, fold_sql
 from staffscope.session import run_folder
 from staffscope.sources.tables import read_survey, row_counts, write_table
 
@@ -69,6 +71,15 @@ def salary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.salary_distribution(employees(spark, data_dir))
 
 
+def adjusted_pay_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["employee_number", "department", "gender", "job_role", "job_level", "monthly_income", *equity.EXPERIENCE]
+    return equity.adjusted_pay_gap(roster(spark, data_dir, columns))
+
+
+def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return equity.retention_curve(roster(spark, data_dir, ["employee_number", "department", "attrition", "years_at_company"]))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model and history, then rebuild every dashboard measure table from them.
 
@@ -147,3 +158,21 @@ def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
         result = fn(spark, data_dir, stored_roster) if name in ROSTER_SECTIONS else fn(spark, data_dir)
         stored[name] = write_table(result, f"{folder}/{name}")
     return row_counts(stored)
+
+
+RETENTION_CURVE_SQL = f"""WITH {ROSTER_CTE},
+scoped AS (
+  SELECT 'company' AS scope, NULL AS key, NULL AS department_name, years_at_company, attrition FROM roster
+  UNION ALL
+  SELECT 'department', {fold_sql('department')}, {canonical_sql('department')}, years_at_company, attrition FROM roster WHERE department IS NOT NULL
+),
+years AS (
+  SELECT scope, key, min(department_name) AS department_name, years_at_company, count(*) AS n, count_if({fold_sql('attrition')} = 'yes') AS exits
+  FROM scoped WHERE years_at_company >= 0 GROUP BY scope, key, years_at_company
+),
+risk AS (SELECT *, sum(n) OVER (PARTITION BY scope, key ORDER BY years_at_company DESC) AS at_risk FROM years)
+SELECT scope, min(department_name) OVER (PARTITION BY scope, key) AS department_name, years_at_company, CAST(at_risk AS BIGINT) AS at_risk, exits,
+       product(1 - exits / at_risk) OVER (PARTITION BY scope, key ORDER BY years_at_company) AS retained
+FROM risk"""
+
+RETENTION_SQL = {"retention_curve": RETENTION_CURVE_SQL}

@@ -133,7 +133,7 @@ def test_attrition_model_scores_every_active_employee(spark, small_dir):
 
 def test_loading_a_wave_again_replaces_it_alone(spark, small_dir, tmp_path):
     table = str(tmp_path / "history")
-    other = WJ.history(spark, small_dir).limit(3).withColumn("survey_type", F.lit("EARLIER"))
+    other = WJ.satisfaction_history(spark, small_dir).limit(3).withColumn("survey_type", F.lit("EARLIER"))
     other.write.partitionBy("survey_type").parquet(table)
     kept = sorted((tmp_path / "history" / "survey_type=EARLIER").glob("*.parquet"))
     once = WJ.satisfaction_history(spark, small_dir, table).count()
