@@ -104,6 +104,19 @@ def text_evidence(model: np.ndarray, levels: np.ndarray) -> Callable[[Column], C
     return evidence
 
 
+def page_texts(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
+    """Raw web pages as `identify` takes them: the page's columns with `text`, `lang` as the markup declares it, and `source`, the host.
+
+    Scripts, styles, comments and tags are no text. Columns of the page with these names are replaced. A page without
+    markup, declaration or host has nulls there.
+    """
+    markup = F.col(html)
+    plain = F.regexp_replace(F.regexp_replace(markup, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " "), r"<[^>]*>|&\w+;", " ")
+    lang = F.lower(F.regexp_extract(markup, r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-z]+)", 1))
+    host = F.lower(F.regexp_extract(url, r"^[^:/?#]+://([^/?#:]+)", 1))
+    return pages.withColumns({"text": plain, "lang": F.nullif(lang, F.lit("")), "source": F.nullif(host, F.lit(""))})
+
+
 def identify(docs: DataFrame, languages: list[str], text: str = "text", declared: str = "lang", host: str = "source") -> DataFrame:
     """Return doc (all columns of the row), language, probability and clear, a row for each row of `docs`.
 
@@ -113,7 +126,9 @@ def identify(docs: DataFrame, languages: list[str], text: str = "text", declared
     stay inside `doc`, so their names cannot clash.
     """
     count = len(languages) + 1  # the last class is any other language
-    rows = docs.select(F.struct("*").alias("doc"), text_evidence(*text_model(docs, languages, text, declared))(F.col(text)).alias("evidence"), F.col(declared).alias("declared"), F.lower(F.col(host)).alias("host"))
+    evidence = text_evidence(*text_model(docs, languages, text, declared))
+    rows = docs.select(F.struct("*").alias("doc"), evidence(F.col(text)).alias("evidence"), F.col(declared).alias("declared"), F.lower(F.col(host)).alias("host"))
+    rows = materialize(rows, "languages")  # both the shares and the result need the evidence
     suffix = F.when(F.instr("host", ".") > 0, F.substring_index("host", ".", -1)).otherwise("")
     rows = rows.withColumn("suffix", F.coalesce(suffix, F.lit(""))).withColumn("best", F.array_position("evidence", F.array_max("evidence")) - 1)
     said = F.when(F.col("declared").isin(languages), F.array_position(F.lit(languages), F.col("declared")) - 1)

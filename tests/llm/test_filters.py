@@ -116,3 +116,30 @@ def test_texts_that_share_a_doc_id_are_told_apart(spark):
     rows = [(5, first + " more", "near copy"), (5, second, "unique"), (2, first, "original")]
     near = stages.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, number string"), "")
     assert {r["number"] for r in near.collect()} == {"unique", "original"}
+
+
+def test_each_kind_of_evidence_decides_a_close_case(spark):
+    words = {"en": "the house and that with which", "de": "der hund und das mit welche"}
+    rng = random.Random(11)
+
+    def page(lang, host, text, declared=True):  # made up for the test
+        attribute = f' LANG="{lang}-x"' if declared else ""
+        return f"https://{host}:80/a?b", f"<!doctype html><html{attribute}><style>p {{}}</style><body><!-- der und --><p>{text}</p><script>var the = 1</script></body></html>"
+
+    rows = [page(lang, f"{lang}{k % 4}.example.{'org' if lang == 'en' else 'net'}", " ".join(rng.choices(words[lang].split(), k=30))) for k in range(300) for lang in words]
+    close = "ox"  # too short for a trigram that speaks for either
+    cases = {
+        "markup en": page("en", "new.example.com", close), "markup de": page("de", "new.example.com", close),
+        "suffix en": page("", "new.example.org", close, False), "suffix de": page("", "new.example.net", close, False),
+        "host en": page("", "mixed1.example.com", close, False), "host de": page("", "mixed2.example.com", close, False),
+        "text en": page("de", "de1.example.net", " ".join(words["en"].split() * 5)), "text de": page("en", "en1.example.org", " ".join(words["de"].split() * 5)),
+    }
+    for host, lang in (("mixed1", "en"), ("mixed2", "de")):
+        rows += [page(lang, f"{host}.example.com", " ".join(rng.choices(words[lang].split(), k=30))) for _ in range(60)]
+    # A host is only known by its pages, so the close cases on a new host need one clear page there.
+    rows += [page(lang, f"new.example.{suffix}", " ".join(rng.choices(words[lang].split(), k=30))) for suffix, lang in (("org", "en"), ("net", "de"))]
+    given = [(str(k), *r, "clash") for k, r in enumerate(rows)] + [(name, *r, "clash") for name, r in cases.items()] + [("null", None, None, None)]
+    pages = languages.page_texts(spark.createDataFrame(given, "name string, url string, html string, text string"))
+    found = {r["doc"]["name"]: r["language"] for r in languages.identify(pages, ["en", "de"]).collect()}
+    assert len(found) == len(given) and found["null"] is None
+    assert {name: found[name] for name in cases} == {name: name.split()[1] for name in cases}
