@@ -11,6 +11,7 @@ too, wherever they occur, and are removed like the rest.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -74,18 +75,32 @@ def term_spans(text: str, terms: set[str]) -> list[Span]:
     return [Span("term", *m.span()) for m in TERM.finditer(text) if m[0].lower() in terms] if terms else []
 
 
+def entity(span: Span, text: str) -> str:
+    """What a span names, however it is written: addresses in lower case, of other numbers the digits."""
+    value = text[span.start : span.end]
+    return f"{span.kind}:{value.lower() if span.kind in ('email', 'ip') else _digits(value)}"
+
+
+def company(text: str) -> Iterator[tuple[str, list[str]]]:
+    """Each entity of the text with the `NEAR` whole words on either side of it, in lower case."""
+    if not (spans := pattern_spans(text)):
+        return
+    words = list(TERM.finditer(text))
+    for span in spans:
+        before = bisect_right(words, span.start, key=lambda w: w.end())
+        after = bisect_left(words, span.end, key=lambda w: w.start())
+        yield entity(span, text), [w[0].lower() for w in words[max(0, before - NEAR) : before] + words[after : after + NEAR]]
+
+
 def _company(docs: DataFrame, text: str) -> DataFrame:
     """copy, entity, term, context: the words around every entity, a row each, and the number of the text."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            rows = []
-            for copy, value in zip(whole.column(0).to_pylist(), texts_of(whole.column(1))):
-                for span in pattern_spans(value):
-                    entity = value[span.start : span.end].lower() if span.kind == "email" else _digits(value[span.start : span.end])
-                    before, after = TERM.findall(value[max(0, span.start - 200) : span.start])[-NEAR:], TERM.findall(value[span.end : span.end + 200])[:NEAR]
-                    words = [w.lower() for w in before + after]
-                    rows += [(copy, f"{span.kind}:{entity}", word, " ".join(words)) for word in set(words)]
+            rows = [
+                (copy, name, word, " ".join(words))
+                for copy, value in zip(whole.column(0).to_pylist(), texts_of(whole.column(1))) for name, words in company(value) for word in set(words)
+            ]
             copies, *columns = zip(*rows) if rows else ([], [], [], [])
             yield pa.RecordBatch.from_arrays([pa.array(copies, pa.int64()), *(pa.array(x, pa.string()) for x in columns)], ["copy", "entity", "term", "context"])
 
@@ -98,7 +113,12 @@ def _copy(text: str) -> Column:
 
 
 def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Return term and disclosure: the terms that reveal an entity, a row each.
+    """Return term and disclosure: the terms that reveal an entity, a row each."""
+    return _disclosure(docs, text)[0]
+
+
+def _disclosure(docs: DataFrame, text: str) -> tuple[DataFrame, DataFrame]:
+    """The terms that reveal an entity with their disclosure, and in which texts (copy, term) candidates for them occur.
 
     A term must occur with the entity in `CONTEXTS` different contexts, so copies of one document prove nothing. How often
     a term occurs at all is counted over all texts, equal ones (but for case) once, so copies hide nothing either.
@@ -106,18 +126,20 @@ def disclosing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     total = F.lit(float(max(2, docs.select(_copy(text)).distinct().count())))
     # Contexts of one text can outnumber the texts of a term; a share above 1 means always.
     information = F.log(total * F.col("both") / (F.greatest("of_term", "both") * F.col("of_entity"))) / F.log(F.greatest(total / F.col("of_entity"), F.lit(1.0001)))
-    company = _company(docs, text).withColumn("context", F.xxhash64("context")).groupBy("entity", "term", "context").agg(F.min("copy").alias("copy"))
-    company = materialize(company, "private_data")
-    pairs = company.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= CONTEXTS)
-    entities = company.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
+    near = _company(docs, text).withColumn("context", F.xxhash64("context")).groupBy("entity", "term", "context").agg(F.min("copy").alias("copy"))
+    near = materialize(near, "private_data")
+    pairs = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= CONTEXTS)
+    entities = near.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("of_entity"))
     # Disclosure falls with the texts of a term. Where those near entities are too many already, the others need no count.
-    some = company.select("term", "copy").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
+    some = near.select("term", "copy").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
     pairs = pairs.join(entities, "entity").join(some, "term").where(information >= DISCLOSURE).drop("of_term")
     pairs = materialize(pairs, "private_data")
     words = F.array_distinct(F.split(F.lower(F.col(text)), r"[^\p{L}]+"))
     found = docs.select(_copy(text), F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term").distinct()
+    found = materialize(found, "private_data")
     of_term = found.groupBy("term").agg(F.count(F.lit(1)).alias("of_term"))
-    return materialize(pairs.join(of_term, "term").groupBy("term").agg(F.max(information).alias("disclosure")).where(F.col("disclosure") >= DISCLOSURE), "private_data")
+    terms = pairs.join(of_term, "term").groupBy("term").agg(F.max(information).alias("disclosure")).where(F.col("disclosure") >= DISCLOSURE)
+    return materialize(terms, "private_data"), found
 
 
 def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -127,18 +149,16 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     overlap. clean is the text with the name of its kind in brackets in place of every span (the first one where they
     overlap). A null text has no spans and stays null. The row's own columns stay inside `doc`, so names cannot clash.
     """
-    terms = disclosing_terms(docs, text).select("term")
-    rows = docs.select(F.struct("*").alias("doc"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
-    hits = rows.select("hash", words).join(terms, "term").groupBy("hash").agg(F.collect_set("term").alias("terms"))
-    rows = rows.join(materialize(hits, "private_data"), "hash", "left").select("doc", "text", "terms")
+    terms, places = _disclosure(docs, text)
+    hits = places.join(terms, "term").groupBy("copy").agg(F.collect_set("term").alias("terms"))
+    rows = docs.select(F.struct("*").alias("doc"), _copy(text)).join(materialize(hits, "private_data"), "copy", "left").select("doc", "terms")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(at, BATCH)
                 spans, clean = [], []
-                for value, terms in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                for value, terms in zip(batch.column(0).field(text).to_pylist(), batch.column(1).to_pylist()):
                     found = pattern_spans(value or "") + term_spans(value or "", set(terms or ()))
                     spans.append([s._asdict() for s in found])
                     clean.append(value if value is None else sanitised(value, found))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -63,6 +64,34 @@ def test_patterns():
     assert found == [("email", "a@b.com"), ("email", "_x@d.com"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (582) 555-6684")]
 
 
+def test_company_of_an_entity():
+    far = " " * 500  # addresses and numbers are made up for the test
+    found = list(private_data.company(f"one Two three four five six{far}1.12.3.4{far}ab seven x9eight 11.2.3.4 +1 555 123 4567"))
+    near = ["two", "three", "four", "five", "six"]
+    assert found[0] == ("ip:1.12.3.4", [*near, "seven", "eight"]) and found[1][0] == "ip:11.2.3.4"
+    assert found[1][1] == [*near[2:], "seven", "eight"] and found[2][0] == "phone:15551234567"
+    assert list(private_data.company("wordjo@mail.example.comé word")) == [("email:wordjo@mail.example.com", ["word"])]
+
+
+def plain_spans(text):
+    """The patterns as they are written down, without the shortcuts of the operator."""
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: all(int(x) <= 255 for x in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 16 <= len(d) <= 19 and sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(d))) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 8 <= len(d) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, good) in rules.items() for m in re.finditer(pattern, text) if good(m[0], re.sub("[^0-9]", "", m[0]))]
+
+
+def test_spans_equal_the_plain_patterns():
+    rng = random.Random(13)
+    parts = ["a", "b.c", "@", "@x.de", ".", "-", " ", "+", "(", "1", "25", "255", "300", "1.2.3.4", "+49 30 1234", "4111 1111 1111 1111", "4111-1111", "é", "_"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
+        assert [tuple(s) for s in private_data.pattern_spans(text)] == plain_spans(text), text
+
+
 def test_languages_fuse_the_evidence(spark):
     words = {"en": "the house and that with which", "de": "der hund und das mit welche", "fr": "le chien et que avec quelle"}
     rng = random.Random(6)
