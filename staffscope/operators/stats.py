@@ -35,18 +35,25 @@ def long_values(df: DataFrame, cols: list[str], keep: list[str] | None = None, v
     return df.select(*(keep or []), F.inline(pairs))
 
 
-def running_counts(counts: DataFrame, group: list[str], slices: int | None = None) -> DataFrame:
-    """Per-value counts (``group`` columns, ``value``, ``c``) with ``_cum``, the running count in value order.
+def value_counts(long: DataFrame, group: list[str]) -> DataFrame:
+    """Rows ``c`` per ``value`` of each group, NULL a value too, stored once for everything that is worked out from them.
 
-    The running count is a distributed prefix sum: rows are range-partitioned
-    on (group, value) into slices and stored once; each slice sums its
+    The counts are range-partitioned on (group, value); ``_slice`` is the number of a row's stretch of that order.
+    """
+    counts = long.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("c"))
+    slices = max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    return materialize(counts.repartitionByRange(slices, *group, "value").withColumn("_slice", F.spark_partition_id()), "value_counts")
+
+
+def running_counts(counts: DataFrame, group: list[str]) -> DataFrame:
+    """``value_counts`` output without NULL values, with ``_cum``, the running count in value order.
+
+    The running count is a distributed prefix sum: each slice sums its
     own rows, and a small table of slice totals per group (at most slices x
     groups rows) gives each slice its offset.  No task ever holds a whole
     group, however many distinct values it has.
     """
-    b = slices or max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
-    order = [F.col(g) for g in group] + [F.col("value")]
-    parts = materialize(counts.repartitionByRange(b, *order).withColumn("_slice", F.spark_partition_id()), "value_slices")
+    parts = counts.where(F.col("value").isNotNull())
     local = Window.partitionBy("_slice", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     running = parts.withColumn("_run", F.sum("c").over(local))
     totals = parts.groupBy("_slice", *group).agg(F.sum("c").alias("_t"))
@@ -57,15 +64,14 @@ def running_counts(counts: DataFrame, group: list[str], slices: int | None = Non
     )
 
 
-def exact_quantiles(long: DataFrame, group: list[str], probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(counts: DataFrame, group: list[str], probs: dict[str, float]) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position 1 + p(n - 1) of the non-NULL values.
 
     Returns the ``group`` columns, ``n`` and one double column per entry of
-    ``probs``.  Built on per-value counts and ``running_counts``; the final
+    ``probs``.  Built on ``value_counts`` and ``running_counts``; the final
     step is an ordinary aggregate with partial aggregation.
     """
-    counts = long.where(F.col("value").isNotNull()).groupBy(*group, "value").agg(F.count(F.lit(1)).alias("c"))
-    sizes = counts.groupBy(*group).agg(F.sum("c").alias("n"))
+    sizes = counts.where(F.col("value").isNotNull()).groupBy(*group).agg(F.sum("c").alias("n"))
     ranked = running_counts(counts, group).join(sizes, group)
     aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
@@ -83,16 +89,24 @@ def exact_quantiles(long: DataFrame, group: list[str], probs: dict[str, float])
     return g.select(*group, "n", *out)
 
 
-def column_summary(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Seven rows per column: min, q1, median, mean, q3, max (over non-NULL values) and missing."""
-    long = long_values(df, cols)
-    basic = long.groupBy("variable").agg(
+def basic_statistics(counts: DataFrame, group: list[str]) -> DataFrame:
+    """n, missing, mean, min and max per group of ``value_counts`` output."""
+    present = F.when(F.col("value").isNotNull(), F.col("c"))
+    n = F.coalesce(F.sum(present), F.lit(0))
+    return counts.groupBy(*group).agg(
+        n.alias("n"),
+        (F.sum("c") - n).alias("missing"),
+        F.try_divide(F.sum(F.col("value").cast("decimal(19,0)") * present).cast("double"), n.cast("double")).alias("mean"),
         F.min("value").cast("double").alias("min"),
-        F.avg("value").alias("mean"),
         F.max("value").cast("double").alias("max"),
-        F.count_if(F.col("value").isNull()).cast("double").alias("missing"),
     )
-    q = exact_quantiles(long, ["variable"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+
+
+def column_summary(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Seven rows per column: min, q1, median, mean, q3, max (over non-NULL values) and missing."""
+    counts = value_counts(long_values(df, cols), ["variable"])
+    basic = basic_statistics(counts, ["variable"]).withColumn("missing", F.col("missing").cast("double")).drop("n")
+    q = exact_quantiles(counts, ["variable"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
     g = basic.join(q.drop("n"), "variable", "left")
     stats = F.array(
         *[
@@ -105,18 +119,13 @@ def column_summary(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def describe_numeric(df: DataFrame, cols: list[str], population: str = "population") -> DataFrame:
     """Per population and column: n, mean, median, sample sd, min, max (doubles; NULL when n = 0)."""
-    long = long_values(df, cols, [population])
-    basic = long.groupBy(population, "variable").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"),
-        F.min("value").cast("double").alias("min"),
-        F.max("value").cast("double").alias("max"),
-    )
-    med = exact_quantiles(long, [population, "variable"], {"median": 0.5}).drop("n")
-    return basic.join(med, [population, "variable"], "left").select(
-        population, "variable", "n", "mean", "median", "sd", "min", "max"
-    )
+    group = [population, "variable"]
+    counts = value_counts(long_values(df, cols, [population]), group)
+    basic = basic_statistics(counts, group)
+    square = F.col("c") * F.pow(F.col("value") - F.col("mean"), F.lit(2.0))
+    spread = counts.join(basic.select(*group, "n", "mean"), group).groupBy(*group).agg(F.when(F.first("n") > 1, F.sqrt(F.sum(square) / (F.first("n") - 1))).alias("sd"))
+    med = exact_quantiles(counts, group, {"median": 0.5}).drop("n")
+    return basic.join(spread, group).join(med, group, "left").select(*group, "n", "mean", "median", "sd", "min", "max")
 
 
 def histogram(df: DataFrame, cols: list[str], bins: int = 15) -> DataFrame:
@@ -172,22 +181,14 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 15) -> DataFrame:
 GROUP_KEYS = ["variable", "grouping", "group_value"]
 
 
-def _value_counts(long: DataFrame) -> DataFrame:
-    return long.where(F.col("value").isNotNull()).groupBy(*GROUP_KEYS, "value").agg(F.count(F.lit(1)).alias("c"))
-
-
 def _value_at(rank: Column) -> Column:
     """Least value whose running count reaches ``rank`` (within the group aggregate)."""
     return F.min(F.when(F.col("_cum") >= rank, F.col("value")))
 
 
-def quartiles(long: DataFrame) -> DataFrame:
-    """Box-plot quartiles per group for the ``hinges`` and ``linear`` methods.
-
-    ``long`` has ``variable``, ``grouping``, ``group_value`` and ``value``.
-    """
-    vc = _value_counts(long)
-    sizes = vc.groupBy(*GROUP_KEYS).agg(F.sum("c").alias("_n"))
+def quartiles(vc: DataFrame) -> DataFrame:
+    """Box-plot quartiles per group for the ``hinges`` and ``linear`` methods, from ``value_counts`` by ``GROUP_KEYS``."""
+    sizes = vc.where(F.col("value").isNotNull()).groupBy(*GROUP_KEYS).agg(F.sum("c").alias("_n"))
     ranked = running_counts(vc, GROUP_KEYS).join(sizes, GROUP_KEYS)
     n = F.col("_n")
     h = F.floor((n + 3) / 2) / 2
@@ -228,13 +229,13 @@ def quartiles(long: DataFrame) -> DataFrame:
 
 def boxplot_stats(long: DataFrame) -> DataFrame:
     """Quartiles, fences, whiskers, mean and outlier count per group and method."""
-    q = quartiles(long).select(
+    vc = value_counts(long, GROUP_KEYS)
+    q = quartiles(vc).select(
         "*",
         (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("fence_lo"),
         (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("fence_hi"),
     )
-    vc = _value_counts(long)
-    joined = vc.join(q.select(*GROUP_KEYS, "method", "fence_lo", "fence_hi"), GROUP_KEYS)
+    joined = vc.where(F.col("value").isNotNull()).join(q.select(*GROUP_KEYS, "method", "fence_lo", "fence_hi"), GROUP_KEYS)
     v = F.col("value")
     inside = (v >= F.col("fence_lo")) & (v <= F.col("fence_hi"))
     w = joined.groupBy(*GROUP_KEYS, "method").agg(
@@ -252,7 +253,7 @@ def boxplot_stats(long: DataFrame) -> DataFrame:
 
 def boxplot_outliers(long: DataFrame, key: str) -> DataFrame:
     """Rows strictly outside their group's fences, per method."""
-    q = quartiles(long).select(
+    q = quartiles(value_counts(long, GROUP_KEYS)).select(
         *GROUP_KEYS,
         "method",
         (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("fence_lo"),
