@@ -130,6 +130,12 @@ def _slice(tokens: Encoded, lo: int, hi: int) -> Encoded:
     return Encoded(tokens.text, tokens.ids[a:b], tokens.starts[a:b], tokens.ends[a:b])
 
 
+def shared_end(left: Encoded, window: Encoded, lo: int) -> tuple[int, int] | None:
+    """Positions in `left` and in `window`, which starts at character `lo`, of the last token that they share."""
+    a, b = _shared(_slice(left, lo, len(left.text)), 0, window, lo)
+    return (int(np.searchsorted(left.starts, lo) + a[-1]), int(b[-1])) if len(a) else None
+
+
 def join(spec: str, left: Encoded, right: Encoded, width: int = 64) -> Encoded:
     """Tokens of `left.text + right.text`: encode growing windows around the cut until both sides agree."""
     text, cut = left.text + right.text, len(left.text)

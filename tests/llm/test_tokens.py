@@ -59,6 +59,24 @@ def test_prefix_counts_equal_encoding_each_prefix(docs, spec):
         assert len(library.encode(text[: row["two"]], add_special_tokens=False).ids) <= 2
 
 
+def test_long_words_have_a_count_at_every_character(spark, spec):
+    rng = random.Random(4)
+    library = tokens.encoder(spec).tokenizer
+    kinds = ["ab", "字文语言", "the're'st", "0123456789abcdef", "éñ🙂!'.", "lo wer"]
+    texts = ["an  " + "".join(rng.choice(rng.choice(kinds[k % 6 :] + kinds[:1])) for _ in range(rng.randint(33, 300))) + " end" for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    fits = [prefix_counts.chars_within(n).alias(f"fit{n}") for n in (0, 7, 40)]
+    for row in prefix_counts.prefix_counts(docs, spec).select("*", *fits).collect():
+        text = texts[row["doc_id"]]
+        exact = [len(library.encode(text[:end], add_special_tokens=False).ids) for end in range(len(text) + 1)]
+        assert row["counts"] == [exact[end] for end in row["ends"]]
+        longest = max(tokens.WORDS.finditer(text), key=lambda m: len(m[0].strip()))
+        if len(longest[0].strip()) > prefix_counts.LONG_WORD:
+            assert set(range(longest.end() - len(longest[0].strip()) + 1, longest.end() + 1)) <= set(row["ends"])
+        for n in (0, 7, 40):
+            assert row[f"fit{n}"] == max((end for end in row["ends"] if exact[end] <= n), default=0)
+
+
 def test_packing_places_every_token_once(spark, docs):
     long_text = " ".join(f"word{k}" for k in range(3000))
     docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100, long_text)], "doc_id long, text string"))
