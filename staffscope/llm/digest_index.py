@@ -4,6 +4,8 @@ The index is a Parquet table, bucketed and sorted by digest: one row per distinc
 text, with the row that represents it. A batch is first reduced to one row per digest
 (partial sums on every task, so a text that fills a third of the batch costs no more than
 another), then anti-joined with the index by sort-merge, and what is new is appended.
+Both this and the look-up of a batch's texts read the index bucket by bucket: only the
+batch's digests move between tasks, never the index.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffscope.sources.tables import materialize
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 COLUMNS = "digest binary, keep_id {kind}, copies bigint"
 
@@ -33,15 +37,17 @@ class DigestIndex:
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
         )
 
-    def append_new(self, digests: DataFrame) -> None:
-        """Add the texts of `digests` (digest, id) that the index lacks; the largest id of each text represents it."""
-        groups = digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
-        new = groups.join(self.spark.table(self.table).hint("merge"), "digest", "left_anti")
+    def _stored(self) -> DataFrame:
+        return self.spark.table(self.table).hint("merge")
+
+    def append_new(self, groups: DataFrame) -> None:
+        """Add the texts of `groups` (digest, keep_id, copies; a row for each text) that the index lacks."""
+        new = groups.repartition(self.buckets, "digest").join(self._stored(), "digest", "left_anti")
         new.select("digest", "keep_id", "copies").repartition(self.buckets, "digest").write.insertInto(self.table)
 
-    def rows(self) -> DataFrame:
-        """All indexed texts, read as plain files so that a join can still split a frequent digest."""
-        return self.spark.read.schema(self.spark.table(self.table).schema).parquet(self.path)
+    def find(self, groups: DataFrame) -> DataFrame:
+        """The index rows of the texts of `groups`."""
+        return self._stored().join(groups.select("digest").repartition(self.buckets, "digest"), "digest")
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -53,8 +59,9 @@ def deduplicate(docs: DataFrame, index: DigestIndex, key: str = "doc_id", text:
     no other. Other columns of `docs` are not read.
     """
     digests = docs.select(F.col(key).alias("id"), F.unhex(F.sha2(normalised(text), 256)).alias("digest"))
-    index.append_new(digests)
-    found = digests.join(index.rows(), "digest")
+    groups = materialize(digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("copies")), "digest_groups")
+    index.append_new(groups)
+    found = digests.join(materialize(index.find(groups), "digest_groups"), "digest")
     return found.select(
         F.col("id").alias(key), "keep_id", F.col("copies").alias("group_size"),
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
