@@ -2,7 +2,8 @@
 
 Every tree splits the vectors of a label again and again at random planes through the
 origin. A vector close to a plane goes to both sides, so close vectors seldom part, and
-what one tree parts another keeps together. A node's plane follows from its number alone:
+what one tree parts another keeps together. The zone around the planes narrows from level
+to level, so a vector has a bounded number of copies however deep the trees grow. A node's plane follows from its number alone:
 no tree has to be built, sent around or kept. Leaves that are still large are split
 further in the next pass; what cannot be split (near copies of each other) is compared
 tile by tile. Only pairs whose exact cosine reaches the threshold link.
@@ -23,7 +24,10 @@ from staffscope.sources.tables import materialize
 
 #: Trees, the distance from a plane within which a vector goes to both sides (in widths of the
 #: projections, 1 / sqrt(dimensions)), and the vectors that a leaf should hold at most.
-TREES, SPILL, LEAF = 8, 0.25, 400
+TREES, SPILL, LEAF = 12, 0.25, 400
+#: That distance shrinks by this factor from level to level. About a fifth of the vectors go to both sides at the
+#: first level, so a tree holds fewer than exp(0.2 / (1 - 0.8)) = 2.7 copies of each on average, at any depth.
+NARROWING = 0.8
 #: Splits of a pass, and how many passes follow for leaves that stay large.
 DEPTH, PASSES = 5, 4
 
@@ -40,8 +44,8 @@ def _mixed(nodes: np.ndarray, side: int) -> np.ndarray:
     return (mixed * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64)
 
 
-def _descend(rows: DataFrame, depth: int) -> DataFrame:
-    """Send each row (bucket, item, unit) down `depth` levels; a row comes out in every leaf that it reaches."""
+def _descend(rows: DataFrame, top: int, depth: int) -> DataFrame:
+    """Send each row (bucket, item, unit) from level `top` down `depth` levels; a row comes out in every leaf that it reaches."""
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -51,12 +55,12 @@ def _descend(rows: DataFrame, depth: int) -> DataFrame:
             for size in np.unique(sizes):
                 part = batch[sizes == size]
                 units, nodes, at = np.stack(part["unit"].tolist()), part["bucket"].to_numpy(np.int64), np.arange(len(part))
-                for _ in range(depth):
+                for level in range(top, top + depth):
                     far = np.empty(len(nodes))
                     order = np.argsort(nodes, kind="stable")
                     for group in np.split(order, np.flatnonzero(np.diff(nodes[order])) + 1):
                         far[group] = units[at[group]] @ _plane(int(nodes[group[0]]), size)
-                    spill = SPILL / math.sqrt(size)
+                    spill = SPILL * NARROWING**level / math.sqrt(size)
                     left, right = far < spill, far > -spill
                     nodes, at = np.concatenate([_mixed(nodes[left], 0), _mixed(nodes[right], 1)]), np.concatenate([at[left], at[right]])
                 yield pd.DataFrame({"bucket": nodes, "item": part["item"].to_numpy()[at]})
@@ -64,7 +68,7 @@ def _descend(rows: DataFrame, depth: int) -> DataFrame:
     return rows.select("bucket", "item", "unit").mapInPandas(split, "bucket long, item long")
 
 
-def _leaves(items: DataFrame) -> DataFrame:
+def leaves(items: DataFrame) -> DataFrame:
     """bucket, item: the leaves of all trees."""
     roots = F.explode(F.transform(F.sequence(F.lit(1), F.lit(TREES)), lambda tree: F.xxhash64(tree, "label", F.size("unit")))).alias("bucket")
     level, done = items.select("item", "unit", roots), None
@@ -76,7 +80,7 @@ def _leaves(items: DataFrame) -> DataFrame:
         deeper = level.where(F.col("size") > LEAF)
         if last == PASSES or deeper.isEmpty():
             return done.distinct()
-        level = _descend(deeper, DEPTH).join(items.select("item", "unit"), "item")
+        level = _descend(deeper, last * DEPTH, DEPTH).join(items.select("item", "unit"), "item")
 
 
 def _cosine(threshold: float):
@@ -112,7 +116,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     classes = rows.where("digest is not null").groupBy("digest").agg(F.min("key").alias("item"), F.count(F.lit(1)).alias("weight"), F.any_value("same").alias("same"))
     # Rows with equal keys but different vectors can lead several classes; one of them stands for the key.
     classes = materialize(classes.select("digest", "item", "weight", "same.*").dropDuplicates(["item"]), "vector_forest")
-    links = materialize(bucket_links(_leaves(classes), classes.select("item", "weight", F.col("unit").alias("payload")), _cosine(threshold)), "vector_forest")
+    links = materialize(bucket_links(leaves(classes), classes.select("item", "weight", F.col("unit").alias("payload")), _cosine(threshold)), "vector_forest")
     per_class = links.groupBy("item").agg(F.sum("links").alias("links")).join(components(links), "item", "left")
     per_class = classes.select("digest", "item", "weight").join(per_class, "item", "left").select("digest", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "item").alias("component_id"))
     found = rows.select("key", "digest").join(per_class, "digest", "left")

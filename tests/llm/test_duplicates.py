@@ -21,6 +21,10 @@ def test_digest_index_over_two_batches(spark):
     second = spark.createDataFrame([(7, "a b", "x"), (8, "new", "x")], schema)
     assert {r["doc_id"]: r["keep_id"] for r in digest_index.deduplicate(second, again).collect()} == {7: 2, 8: 8}
     assert digest_index.deduplicate(first.limit(0), again).count() == 0
+    # Looking texts up moves the batch's digests, not the index.
+    groups = spark.createDataFrame([(bytearray(b"x"),)], "digest binary")
+    plan = again.find(groups)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
 
 
 def expected(keys, linked):
@@ -68,3 +72,12 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch):
     missed = sum(max(0, truth[k][0] - found[k][0]) for k in truth)
     assert all(found[k][0] <= truth[k][0] for k in truth) and missed <= 0.1 * sum(n for n, _ in truth.values())
     assert vector_forest.near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_deep_trees_hold_few_copies(spark, monkeypatch):
+    monkeypatch.setattr(vector_forest, "LEAF", 10)
+    rng = np.random.default_rng(5)
+    units = rng.standard_normal((4000, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    items = spark.createDataFrame([(k, 1, u.tolist()) for k, u in enumerate(units)], "item long, label int, unit array<double>")
+    assert vector_forest.leaves(items).count() < 2.7 * vector_forest.TREES * len(units)
