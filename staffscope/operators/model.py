@@ -334,15 +334,35 @@ def compensation_analysis(wide: DataFrame) -> DataFrame:
     return wide.where(resolved(wide)).select(*COMPENSATION_COLUMNS)
 
 
+def has_shared_education(tables: dict[str, DataFrame]) -> bool:
+    return "education_id" in tables["f_employee_movement"].columns
+
+
+def shared_education(education: DataFrame) -> DataFrame:
+    """One row per distinct level and field of the per-employee education table, compared exactly, numbered 1..n."""
+    values = ["education_level", "education_field"]
+    distinct = education.groupBy(*values).agg(F.min("education_level_label").alias("education_level_label"))
+    return assign_keys(distinct, values, "education_id").select("education_id", *values, "education_level_label")
+
+
+def movement_with_education(movement: DataFrame, education: DataFrame, shared: DataFrame) -> DataFrame:
+    """The movement fact with the ``education_id`` of each employee's row in the stored ``shared`` table."""
+    same = education["education_level"].eqNullSafe(shared["education_level"]) & education["education_field"].eqNullSafe(shared["education_field"])
+    ids = education.join(shared, same).select("employee_number", shared["education_id"])
+    return movement.join(ids, "employee_number").select(*movement.columns, "education_id")
+
+
 def analytic_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three analytic views as joins over stored model tables."""
+    """The three analytic views as joins over stored model tables, with an education row for each employee or with shared ones."""
     e = tables["d_employee"]
-    ed = tables["d_education"].drop("education_id")
+    ed, ed_key = tables["d_education"], "education_id"
+    if not has_shared_education(tables):
+        ed, ed_key = ed.drop("education_id"), "employee_number"
     m = tables["f_employee_movement"].drop("employee_movement_id")
     d = tables["d_department"]
     r = tables["d_job_role"]
     s = tables["f_satisfaction"].drop("satisfaction_id")
-    base = e.join(ed, "employee_number", "left").join(m, "employee_number", "left")
+    base = e.join(m, "employee_number", "left").join(ed, ed_key, "left")
     base = base.join(d, "department_id", "left").join(r, "job_role_id", "left").join(s, "employee_number", "left")
     analytics = base.select(*ANALYTICS_COLUMNS)
     inner = (
@@ -351,7 +371,7 @@ def analytic_views(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         .join(r, "job_role_id")
     )
     attrition = inner.join(s, "employee_number").select(*ATTRITION_COLUMNS)
-    compensation = inner.join(ed, "employee_number").select(*COMPENSATION_COLUMNS)
+    compensation = inner.join(ed, ed_key).select(*COMPENSATION_COLUMNS)
     return {
         "employee_analytics": analytics,
         "attrition_analysis": attrition,

@@ -149,6 +149,36 @@ def model_column_catalog(spark: SparkSession, data_dir: str, pattern: str = "%")
     return Q.column_catalog(publish_model(spark, data_dir), pattern)
 
 
+def migrate_education(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace the per-employee education table by a shared one that the movement fact points to.
+
+    Both new tables are written to ``folder``, every employee's values are compared with those before, and the views
+    are published on the new tables. A model that is migrated already is returned as it is.
+    """
+    if M.has_shared_education(tables):
+        return tables
+    education = tables["d_education"]
+    shared = write_table(M.shared_education(education), f"{folder}/d_education_shared")
+    movement = write_table(M.movement_with_education(tables["f_employee_movement"], education, shared), f"{folder}/f_employee_movement_education")
+    values = ["employee_number", "education_level", "education_field", "education_level_label"]
+    before, after = education.select(*values), movement.select("employee_number", "education_id").join(shared, "education_id").select(*values)
+    changed = before.exceptAll(after).count() + after.exceptAll(before).count()
+    if changed:
+        raise ValueError(f"education values of employees would change: {changed} rows differ")
+    migrated = tables | {"d_education": shared, "f_employee_movement": movement}
+    for name, frame in (migrated | M.analytic_views(migrated)).items():
+        frame.createOrReplaceTempView(name)
+    return migrated
+
+
+def share_education_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate the published model to shared education rows and return these with their number of employees."""
+    folder = run_folder(spark, "model")
+    tables = migrate_education(publish_model(spark, data_dir, folder), folder)
+    employees = tables["f_employee_movement"].groupBy("education_id").agg(F.count(F.lit(1)).alias("employees"))
+    return tables["d_education"].join(employees, "education_id")
+
+
 def refuse_broken_keys(tables: dict[str, DataFrame]) -> None:
     """Fail if the stored model violates a key or reference rule."""
     problems = Q.model_key_violations(tables).where(F.col("n") > 0).collect()

@@ -8,7 +8,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from staffscope.operators.history import JobHistory, workforce_trend
+from staffscope.operators.drift import extract_drift
+from staffscope.operators.history import JobHistory, promotion_rates, workforce_trend
 from staffscope.operators.roster import current_roster
 from staffscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_NAMES, read_extract
 
@@ -111,3 +112,31 @@ def test_no_rows(spark, extract, tmp_path):
     history = JobHistory(spark, str(tmp_path))
     assert history.bring_up_to_date(extract.limit(0)) == 0
     assert workforce_trend(extract.limit(0)).collect() == []
+
+
+def test_promotions_by_hand(spark, extract):
+    def rates(rows):
+        return {r["job_level"]: (r["employees"], round(r["years"] * 365.25, 6), r["promotions"], r["avg_raise_pct"]) for r in promotion_rates(rows).collect()}
+
+    # Employee 1 rises from level 2 to 3 and falls back; of employee 2 a single level is certain, of employee 3 nothing.
+    expected = {2: (1, 61.0, 1, 20.0), 3: (1, 31.0, 0, None)}
+    assert rates(extract) == expected
+    assert rates(extract.unionByName(extract)) == expected
+    between = extract.where((F.col("employee_number") == 1) & (F.col("extracted_at") == F.lit(SEP))).withColumn("extracted_at", F.lit(SEP + dt.timedelta(days=9)).cast("timestamp_ntz"))
+    assert rates(extract.unionByName(between)) == expected
+    assert promotion_rates(extract.limit(0)).count() == 0
+
+
+def test_drift_by_hand(spark):
+    rows = extract_of(spark, [
+        (1, AUG, "Sales", None, 1, -70000, None), (2, AUG, "Sales", None, 1, 70000, None),
+        (1, SEP, "Sales", None, 1, -70000, None), (2, SEP, "sales", None, None, 70001, None), (2, SEP, "sales", None, None, 70001, None),
+        (1, OCT, "Legal", "Manager", 4, -70000, None), (2, OCT, "Legal", None, 4, 70001, None),
+    ])
+    found = {(r["run_date"].month, r["column_name"]): (r["null_share"], r["shift"]) for r in extract_drift(rows).collect()}
+    assert len(found) == 3 * 34
+    assert [found[m, "department"] for m in (8, 9, 10)] == [(0.0, None), (0.0, 0.5), (0.0, 1.0)]
+    assert [found[m, "monthly_income"] for m in (8, 9, 10)] == [(0.0, None), (0.0, 0.5), (0.0, 0.0)]
+    assert [found[m, "job_level"] for m in (8, 9, 10)] == [(0.0, None), (0.5, 0.0), (0.0, 1.0)]
+    assert [found[m, "job_role"] for m in (8, 9, 10)] == [(1.0, None), (1.0, None), (0.5, None)]
+    assert extract_drift(rows.limit(0)).count() == 0
