@@ -9,6 +9,9 @@ Design for large inputs:
   counts, ``groupBy(group, value).count()``, and a distributed prefix sum over
   them (``running_counts``); any rank is then located exactly with an
   ordinary aggregate.  No task holds a whole group's values.
+* Joins of values with a table of groups broadcast the groups.  The files
+  behind the values are much smaller than their rows, so Spark would
+  otherwise take the values for the small side and send them to the driver.
 * Correlations use Spark ML's distributed Gramian over an assembled vector
   column; only the small variable-by-variable matrix reaches the driver.
 """
@@ -59,7 +62,7 @@ def running_counts(counts: DataFrame, group: list[str]) -> DataFrame:
     totals = parts.groupBy("_slice", *group).agg(F.sum("c").alias("_t"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_slice", *group, F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    return running.join(offsets, ["_slice", *group]).withColumn("_cum", F.col("_off") + F.col("_run")).drop(
+    return running.join(F.broadcast(offsets), ["_slice", *group]).withColumn("_cum", F.col("_off") + F.col("_run")).drop(
         "_slice", "_run", "_off"
     )
 
@@ -72,7 +75,7 @@ def exact_quantiles(counts: DataFrame, group: list[str], probs: dict[str, float]
     step is an ordinary aggregate with partial aggregation.
     """
     sizes = counts.where(F.col("value").isNotNull()).groupBy(*group).agg(F.sum("c").alias("n"))
-    ranked = running_counts(counts, group).join(sizes, group)
+    ranked = running_counts(counts, group).join(F.broadcast(sizes), group)
     aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
         pos = F.lit(1.0) + (F.col("n") - 1) * p
@@ -123,7 +126,7 @@ def describe_numeric(df: DataFrame, cols: list[str], population: str = "populati
     counts = value_counts(long_values(df, cols, [population]), group)
     basic = basic_statistics(counts, group)
     square = F.col("c") * F.pow(F.col("value") - F.col("mean"), F.lit(2.0))
-    spread = counts.join(basic.select(*group, "n", "mean"), group).groupBy(*group).agg(F.when(F.first("n") > 1, F.sqrt(F.sum(square) / (F.first("n") - 1))).alias("sd"))
+    spread = counts.join(F.broadcast(basic.select(*group, "n", "mean")), group).groupBy(*group).agg(F.when(F.first("n") > 1, F.sqrt(F.sum(square) / (F.first("n") - 1))).alias("sd"))
     med = exact_quantiles(counts, group, {"median": 0.5}).drop("n")
     return basic.join(spread, group).join(med, group, "left").select(*group, "n", "mean", "median", "sd", "min", "max")
 
@@ -165,7 +168,7 @@ def histogram(df: DataFrame, cols: list[str], bins: int = 15) -> DataFrame:
         F.coalesce(((F.col("_k0") + F.col("bin") - 1) * F.col("w")).cast("double"), F.col("vmin").cast("double")).alias("lo"),
         F.coalesce(((F.col("_k0") + F.col("bin")) * F.col("w")).cast("double"), F.col("vmin").cast("double")).alias("hi"),
     )
-    placed = counts.join(params.select("variable", "w", "_k0"), "variable").select(
+    placed = counts.join(F.broadcast(params.select("variable", "w", "_k0")), "variable").select(
         "variable",
         F.coalesce(
             F.greatest(F.ceil(F.col("value").cast(d) / F.col("w") - F.col("_k0")), F.lit(1)).cast("int"), F.lit(1)
@@ -189,7 +192,7 @@ def _value_at(rank: Column) -> Column:
 def quartiles(vc: DataFrame) -> DataFrame:
     """Box-plot quartiles per group for the ``hinges`` and ``linear`` methods, from ``value_counts`` by ``GROUP_KEYS``."""
     sizes = vc.where(F.col("value").isNotNull()).groupBy(*GROUP_KEYS).agg(F.sum("c").alias("_n"))
-    ranked = running_counts(vc, GROUP_KEYS).join(sizes, GROUP_KEYS)
+    ranked = running_counts(vc, GROUP_KEYS).join(F.broadcast(sizes), GROUP_KEYS)
     n = F.col("_n")
     h = F.floor((n + 3) / 2) / 2
     ranks = {
@@ -235,7 +238,7 @@ def boxplot_stats(long: DataFrame) -> DataFrame:
         (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("fence_lo"),
         (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("fence_hi"),
     )
-    joined = vc.where(F.col("value").isNotNull()).join(q.select(*GROUP_KEYS, "method", "fence_lo", "fence_hi"), GROUP_KEYS)
+    joined = vc.where(F.col("value").isNotNull()).join(F.broadcast(q.select(*GROUP_KEYS, "method", "fence_lo", "fence_hi")), GROUP_KEYS)
     v = F.col("value")
     inside = (v >= F.col("fence_lo")) & (v <= F.col("fence_hi"))
     w = joined.groupBy(*GROUP_KEYS, "method").agg(
@@ -259,7 +262,7 @@ def boxplot_outliers(long: DataFrame, key: str) -> DataFrame:
         (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("fence_lo"),
         (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("fence_hi"),
     )
-    rows = long.where(F.col("value").isNotNull()).join(q, GROUP_KEYS)
+    rows = long.where(F.col("value").isNotNull()).join(F.broadcast(q), GROUP_KEYS)
     v = F.col("value")
     return rows.where((v < F.col("fence_lo")) | (v > F.col("fence_hi"))).select(
         *GROUP_KEYS, "method", key, v.cast("double").alias("value")

@@ -132,6 +132,12 @@ def test_boxplot_whiskers_and_outliers(spark):
     assert ("hinges", 100.0) in outliers
 
 
+def test_boxplot_outliers_send_the_fences_to_the_rows(spark):
+    found = S.boxplot_outliers(_long(spark, [1, 2, 3, 4, 100]), "employee_number")
+    top_join = found._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1].splitlines()[0]
+    assert "rightHint=(strategy=broadcast)" in top_join
+
+
 def test_linear_fit_and_band(spark):
     rows = [("x", "y", x, y) for x, y in zip([1, 2, 3, 4, 5], [2, 4, 5, 4, 5])]
     pairs = spark.createDataFrame(rows, "x string, y string, xv int, yv int")
