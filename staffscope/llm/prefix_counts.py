@@ -1,34 +1,47 @@
 """Exact token counts of a text's prefixes, worked out once and then only looked up.
 
-The tokens of a text are those of its words in turn, so the count up to the end of
-a word is the count up to the end of the word before plus the word's own tokens.
-The table keeps this running count at every word end, and at every character of a word
-that is long. There, too, each count builds on those before it: only a window up to the
-character is encoded, back to a token that a shorter prefix has as well. Length limits,
-truncation points and budget questions are then lookups in the table; no text is encoded again.
+The table has a count for every prefix of a text, that is at each of its characters.
+The tokens of a text are those of its words in turn, so the count at a character is the
+count up to the end of the word before plus the tokens of the word up to there. Words in
+turn consist of parts that no token spans, such as a name and the comma after it. Each
+Python worker encodes a distinct prefix of a part once and remembers its count.
+
+In a long part, each count builds on those before it: only a window up to the character
+is encoded, back to a token that a shorter prefix has as well. Length limits, truncation
+points and budget questions are then lookups in the table; no text is encoded again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import re
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffscope.llm.tokens import BATCH, Encoded, encode_piece, encoder, join, shared_end, texts_of
+from staffscope.llm.tokens import REMEMBERED, WHITE, WORDS, Encoded, encode_piece, encoder, join, shared_end, texts_of
 
-#: Words with more characters than this, white space before them aside, have a count at every character.
+#: Parts with more characters than this, white space before them included, are counted window by window.
 LONG_WORD = 32
 #: Characters by which the encoded part of a long word grows.
 STEP = 64
-
-
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    sizes = np.cumsum([0, *map(len, parts)])
-    values = np.concatenate(parts) if parts else np.array([])
-    return pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)), pa.array(values.astype(np.int32)))
+#: Rows of an output batch; each character of their texts has a count.
+BATCH = 200
+#: Prefixes that are encoded in one go.
+TOGETHER = 500
+#: White space as the tokenizers see it.
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
+#: ASCII symbols but the apostrophe, which the tokenizers keep with some letters after it.
+SYMBOLS = r"!-&(-/:-@\[-`{-~"
+#: Places that no token spans: between letters, digits and symbols.
+CUTS = re.compile(rf"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[^\W_])(?=[{SYMBOLS}])|(?<=[{SYMBOLS}])(?=[^\W_])")
 
 
 def _tokens_up_to(spec: str, word: str, end: int, done: Encoded) -> int:
@@ -51,27 +64,93 @@ def counts_inside(spec: str, word: str, start: int = 0) -> list[int]:
     return counts
 
 
-def _prefixes(spec: str, text: str, chars: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and running counts of the words of `text`, with every prefix that ends inside a long word."""
-    ends, counts = np.cumsum(chars), np.cumsum(tokens)
-    places, inner_ends, inner_counts = [], [], []
-    for k in np.flatnonzero(chars > LONG_WORD).tolist():
-        begin, end = int(ends[k] - chars[k]), int(ends[k])
-        white = end - begin - len(text[begin:end].lstrip())
-        if end - begin - white > LONG_WORD:
-            inside = counts_inside(spec, text[begin:end], white)
-            places += [k] * len(inside)
-            inner_ends += range(begin + white + 1, end)
-            inner_counts += [int(counts[k] - tokens[k]) + n for n in inside]
-    return (np.insert(ends, places, inner_ends), np.insert(counts, places, inner_counts)) if places else (ends, counts)
+def _sums_before(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
+
+
+def _continued(counts: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """Running counts over neighbours, given those within each one and their lengths in characters."""
+    return counts + np.repeat(_sums_before(counts[np.cumsum(chars) - 1]), chars).astype(np.int32)
+
+
+def _lengths(texts: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, texts), np.int64, len(texts))
+
+
+class PrefixCounter:
+    """Tokens of every prefix of a text, as 32-bit integers. Those of words and their parts are remembered as bytes."""
+
+    def __init__(self, spec: str):
+        self.spec = spec
+        special = [re.escape(token["content"]) for token in json.loads(spec).get("added_tokens") or []]
+        self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.prefixes: dict[str, int] = {}
+
+    def _tokens(self, texts: list[str], apart: str) -> Iterator[int]:
+        """Tokens of each text, none of which is blank. White space, there or put `apart`, lets many be encoded in one go."""
+        for at in range(0, len(texts), TOGETHER):
+            some = texts[at : at + TOGETHER]
+            found = encoder(self.spec).tokenizer.encode(apart + apart.join(some), add_special_tokens=False)
+            ends = np.cumsum(_lengths(some) + len(apart))
+            starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
+            yield from (np.searchsorted(starts, ends) - np.searchsorted(starts, ends - _lengths(some))).tolist()
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Short parts share their prefixes with other parts."""
+        short = [part for part in parts if len(part) <= LONG_WORD]
+        new = {part[:end] for part in short for end in range(1, len(part) + 1)}.difference(self.prefixes)
+        if len(self.prefixes) + len(new) > REMEMBERED:
+            self.prefixes = {}
+            new = {part[:end] for part in short for end in range(1, len(part) + 1)}
+        blank = {prefix for prefix in new if not prefix.strip(BLANKS)}
+        after_white = [prefix for prefix in new if prefix[0] in BLANKS and prefix not in blank]
+        others = [prefix for prefix in new if prefix[0] not in BLANKS]
+        self.prefixes.update(zip(after_white, self._tokens(after_white, "")))
+        self.prefixes.update(zip(others, self._tokens(others, "\n")))
+        self.prefixes.update((prefix, len(encode_piece(self.spec, prefix).ids)) for prefix in blank)
+        for part in parts:
+            counts = [self.prefixes[part[:end]] for end in range(1, len(part) + 1)] if len(part) <= LONG_WORD else [*counts_inside(self.spec, part), len(encode_piece(self.spec, part).ids)]
+            self.parts[part] = array("i", counts).tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        # A letter whose lower case is two characters may end in a symbol there.
+        split = [[word] if self.special.search(word) or len(word.lower()) > len(word) else CUTS.split(word) for word in words]
+        parts = list(chain.from_iterable(split))
+        if len(self.parts) > REMEMBERED:
+            self.parts = {}
+        self._learn_parts(list(set(parts).difference(self.parts)))
+        counts = _continued(np.frombuffer(b"".join(map(self.parts.__getitem__, parts)), np.int32), _lengths(parts))
+        chars = _lengths(words)
+        begins = _sums_before(chars)
+        before = np.append(0, counts)[begins]
+        found = (counts - np.repeat(before, chars)).astype(np.int32).tobytes()
+        self.words.update((word, found[4 * at : 4 * (at + len(word))]) for word, at in zip(words, begins.tolist()))
+
+    def count(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """For each text, the tokens up to each of its characters."""
+        split = [WORDS.findall(text) for text in texts]
+        words = set().union(*split)
+        new = [word for word in words if word not in self.words]
+        if len(self.words) + len(new) > REMEMBERED:
+            self.words = {word: self.words[word] for word in words if word in self.words}  # the common words stay
+        if new:
+            self._learn(new)
+        return [_continued(np.frombuffer(b"".join(map(self.words.__getitem__, one)), np.int32), _lengths(one)) for one in split]
+
+
+@lru_cache(maxsize=4)
+def counter(spec: str) -> PrefixCounter:
+    """One counter for each tokenizer and Python worker, kept between tasks."""
+    return PrefixCounter(spec)
 
 
 def prefix_counts(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return `key`, `n_bytes`, `n_chars`, `ends` and `counts`, a row for each row of `docs`.
 
-    `ends` holds the characters up to the end of each word and up to each character of a long one, `counts` the tokens
-    of the text up to there. Inside a word, one more character can lower the count. A null text counts as empty; an
-    empty text has empty lists. White space at the end forms a last word of its own.
+    `ends` holds the lengths in characters of all prefixes of the text, from 1 on, and `counts` the tokens of each.
+    One more character can lower the count. A null text counts as empty; an empty text has empty lists.
     Other columns of `docs` are not read.
     """
     filled = F.coalesce(F.col(text), F.lit(""))
@@ -81,13 +160,15 @@ def prefix_counts(docs: DataFrame, spec: str, key: str = "doc_id", text: str = "
         for whole in batches:
             for at in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(at, BATCH)
-                texts = texts_of(batch.column(3))
-                found = [_prefixes(spec, text, *words) for text, words in zip(texts, encoder(spec).word_counts(texts))]
-                lists = [_lists([x[k] for x in found]) for k in (0, 1)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:3], *lists], ["key", "n_bytes", "n_chars", "ends", "counts"])
+                found = counter(spec).count(texts_of(batch.column(3)))
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], lists], ["key", "n_bytes", "n_chars", "counts"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return rows.mapInArrow(count, f"key {kind}, n_bytes long, n_chars int, ends array<int>, counts array<int>").withColumnRenamed("key", key)
+    table = rows.mapInArrow(count, f"key {kind}, n_bytes long, n_chars int, counts array<int>")
+    ends = F.transform("counts", lambda _, k: k + 1)
+    return table.select(F.col("key").alias(key), "n_bytes", "n_chars", ends.alias("ends"), "counts")
 
 
 def total_tokens(counts: str = "counts") -> Column:
@@ -95,8 +176,7 @@ def total_tokens(counts: str = "counts") -> Column:
     return F.coalesce(F.try_element_at(F.col(counts), F.lit(-1)), F.lit(0)).cast("long")
 
 
-def chars_within(budget: int, ends: str = "ends", counts: str = "counts") -> Column:
-    """Characters of the longest stored prefix that has at most `budget` tokens."""
-    fits = F.array_max(F.transform(F.col(ends), lambda end, k: F.when(F.get(F.col(counts), k) <= budget, end)))
-    whole = F.try_element_at(F.col(ends), F.lit(-1))
-    return F.coalesce(F.when(total_tokens(counts) <= budget, whole).otherwise(fits), F.lit(0))
+def chars_within(budget: int, counts: str = "counts") -> Column:
+    """Characters of the longest prefix that has at most `budget` tokens."""
+    fits = F.array_max(F.transform(F.col(counts), lambda n, k: F.when(n <= budget, k + 1)))
+    return F.coalesce(F.when(total_tokens(counts) <= budget, F.size(counts)).otherwise(fits), F.lit(0))

@@ -77,6 +77,19 @@ def test_long_words_have_a_count_at_every_character(spark, spec):
             assert row[f"fit{n}"] == max((end for end in row["ends"] if exact[end] <= n), default=0)
 
 
+def test_every_prefix_has_its_exact_count(spark, spec):
+    rng = random.Random(5)
+    library = tokens.encoder(spec).tokenizer
+    kinds = ["ab", "字文", "the're'st", "0123abc", "éñ🙂!'.", "lo wer", "e\u0301<\u0338", "_-'\"x1²", "İΣß", " \n\x1c\t"]
+    texts = ["".join(rng.choice(rng.choice(kinds)) for _ in range(rng.randint(0, 60))) for _ in range(200)] + ["say <|endoftext|>, twice", "comma, stop. 3rd x2!"]
+    table = prefix_counts.prefix_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spec)
+    for row in table.select("*", prefix_counts.chars_within(3).alias("three")).collect():
+        text = texts[row["doc_id"]]
+        exact = [len(library.encode(text[:end], add_special_tokens=False).ids) for end in range(1, len(text) + 1)]
+        assert row["ends"] == list(range(1, len(text) + 1)) and row["counts"] == exact
+        assert row["three"] == (len(text) if not exact or exact[-1] <= 3 else max((end for end, n in enumerate(exact, 1) if n <= 3), default=0))
+
+
 def test_packing_places_every_token_once(spark, docs):
     long_text = " ".join(f"word{k}" for k in range(3000))
     docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100, long_text)], "doc_id long, text string"))
