@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ from staffscope.plans import model_jobs as M
 from staffscope.plans import quality_jobs as QJ
 from staffscope.plans import report_jobs as R
 from staffscope.plans import wave_jobs as WJ
+from staffscope.session import checkpoint_root
 from staffscope.sources.tables import EXTRACT_COLUMNS, EXTRACT_NAMES
 
 
@@ -220,3 +222,19 @@ def test_csv_loader_matches_python_csv(spark, request, folder):
     assert set(staged) == set(expected_ok)
     for key, values in expected_ok.items():
         assert {c: staged[key][c] for c in EXTRACT_NAMES} == values
+
+
+LEAN_JOBS = [
+    M.fact_satisfaction,
+]
+
+
+@pytest.mark.parametrize("job", LEAN_JOBS, ids=lambda job: job.__name__)
+def test_jobs_carry_only_the_roster_columns_they_use(spark, small_dir, job):
+    def stored() -> set[Path]:
+        return set(Path(checkpoint_root(spark).removeprefix("file:")).glob("roster_*/*/*"))
+
+    before = stored()
+    job(spark, small_dir)
+    (new,) = stored() - before
+    assert "source_file" not in spark.read.parquet(str(new)).schema.simpleString()
