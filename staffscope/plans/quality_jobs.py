@@ -190,7 +190,7 @@ def backfill_environment_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     writes the distribution and summary reports beside it.
     """
     folder = run_folder(spark, "backfill_environment_pct")
-    deployed = write_table(satisfaction_v1(stored_roster(read_extract(spark, data_dir))), f"{folder}/f_satisfaction_v1")
+    deployed = write_table(satisfaction_v1(stored_roster(read_extract(spark, data_dir), M.SATISFACTION_SOURCES)), f"{folder}/f_satisfaction_v1")
     score = F.col("environment_satisfaction")
     migrated = add_column_backfill(deployed, "environment_satisfaction_pct", B.scale_to_percent(score), score.isNotNull())
     stored = write_table(migrated, f"{folder}/f_satisfaction_v2")

@@ -227,6 +227,7 @@ def test_csv_loader_matches_python_csv(spark, request, folder):
 LEAN_JOBS = [
     M.fact_satisfaction,
     M.fact_employee_movement,
+    QJ.backfill_environment_pct,
 ]
 
 
