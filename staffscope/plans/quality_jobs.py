@@ -233,11 +233,11 @@ def percent_metric_summary_of(sat: DataFrame) -> DataFrame:
 
 
 def scale_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scale_distribution_of(M.fact_satisfaction(stored_roster(read_extract(spark, data_dir))))
+    return scale_distribution_of(M.fact_satisfaction(stored_roster(read_extract(spark, data_dir), M.SATISFACTION_SOURCES)))
 
 
 def percent_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return percent_metric_summary_of(M.fact_satisfaction(stored_roster(read_extract(spark, data_dir))))
+    return percent_metric_summary_of(M.fact_satisfaction(stored_roster(read_extract(spark, data_dir), M.SATISFACTION_SOURCES)))
 
 
 def roster_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,6 +228,7 @@ LEAN_JOBS = [
     M.fact_satisfaction,
     M.fact_employee_movement,
     QJ.backfill_environment_pct,
+    QJ.percent_metric_summary,
 ]
 
 
