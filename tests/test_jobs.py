@@ -229,6 +229,7 @@ LEAN_JOBS = [
     M.fact_employee_movement,
     QJ.backfill_environment_pct,
     QJ.percent_metric_summary,
+    QJ.constraint_violations,
 ]
 
 
