@@ -48,6 +48,14 @@ HISTORY_COLUMNS = [
 ]
 
 
+# Roster columns that the baseline wave is made of, and those of the employee attributes that pairs show as well.
+BASELINE_SOURCES = ["employee_number", "attrition", *SCORES]
+PAIR_SOURCES = BASELINE_SOURCES + [
+    "age", "gender", "marital_status", "department", "job_role", "job_level", "education", "distance_from_home",
+    "years_at_company", "years_since_last_promotion", "monthly_income", "performance_rating",
+]
+
+
 def baseline_wave(roster: DataFrame) -> DataFrame:
     """Current scores of every active roster employee, dated at the as-of date."""
     return roster.where(B.attrition_flag("attrition") == 0).select(

@@ -31,7 +31,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_wave(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.baseline_wave(roster(spark, data_dir))
+    return W.baseline_wave(roster(spark, data_dir, W.BASELINE_SOURCES))
 
 
 def satisfaction_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def satisfaction_history(spark: SparkSession, data_dir: str, table: str | None =
     run's own folder. Without ``table``, the history goes there as well.
     """
     folder = run_folder(spark, "satisfaction_history")
-    waves = W.baseline_wave(roster(spark, data_dir)).unionByName(_follow_up(spark, data_dir), allowMissingColumns=True)
+    waves = W.baseline_wave(roster(spark, data_dir, W.BASELINE_SOURCES)).unionByName(_follow_up(spark, data_dir), allowMissingColumns=True)
     stored = SurveyHistory(spark, table or f"{folder}/f_satisfaction_history").replace(waves)
     write_table(W.wave_counts(stored), f"{folder}/wave_counts")
     return stored.select(*W.HISTORY_COLUMNS)

@@ -230,6 +230,7 @@ LEAN_JOBS = [
     QJ.backfill_environment_pct,
     QJ.percent_metric_summary,
     QJ.constraint_violations,
+    WJ.satisfaction_history,
 ]
 
 
