@@ -59,7 +59,7 @@ def append_survey_wave(spark: SparkSession, data_dir: str, table: str | None = N
     folder = run_folder(spark, "append_survey_wave")
     history = SurveyHistory(spark, table or f"{folder}/f_satisfaction_history")
     if history.rows() is None:
-        history.replace(W.baseline_wave(roster(spark, data_dir)))
+        history.replace(W.baseline_wave(roster(spark, data_dir, W.BASELINE_SOURCES)))
     history.append(_follow_up(spark, data_dir))
     write_table(W.wave_counts(history.rows()), f"{folder}/wave_counts")
     return history.rows().select(*W.HISTORY_COLUMNS)

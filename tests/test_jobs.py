@@ -231,6 +231,7 @@ LEAN_JOBS = [
     QJ.percent_metric_summary,
     QJ.constraint_violations,
     WJ.satisfaction_history,
+    WJ.append_survey_wave,
 ]
 
 
