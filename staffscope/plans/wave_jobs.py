@@ -107,7 +107,7 @@ def wave_stats_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_stats_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = roster(spark, data_dir)
+    r = roster(spark, data_dir, list(dict.fromkeys([*M.EMPLOYEE_SOURCES, *W.BASELINE_SOURCES])))
     return W.wave_stats_by_generation(_history_rows(spark, data_dir, r), M.dim_employee(r))
 
 

@@ -232,6 +232,7 @@ LEAN_JOBS = [
     QJ.constraint_violations,
     WJ.satisfaction_history,
     WJ.append_survey_wave,
+    WJ.wave_stats_by_generation,
 ]
 
 
