@@ -14,7 +14,7 @@ from staffscope.sources.tables import read_survey, write_table
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.employee_wide(roster(spark, data_dir))
+    return M.employee_wide(roster(spark, data_dir, W.PAIR_SOURCES))
 
 
 def _follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def append_survey_wave(spark: SparkSession, data_dir: str, table: str | None = N
 
 
 def wave_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.wave_counts(_history_rows(spark, data_dir, roster(spark, data_dir)))
+    return W.wave_counts(_history_rows(spark, data_dir, roster(spark, data_dir, W.BASELINE_SOURCES)))
 
 
 def wave_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def missing_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wave_stats_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = roster(spark, data_dir)
+    r = roster(spark, data_dir, W.PAIR_SOURCES)
     return W.wave_stats_by_department(_history_rows(spark, data_dir, r), M.employee_wide(r))
 
 
@@ -112,6 +112,6 @@ def wave_stats_by_generation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_wave_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = roster(spark, data_dir)
+    r = roster(spark, data_dir, W.PAIR_SOURCES)
     return W.department_wave_report(_history_rows(spark, data_dir, r), M.employee_wide(r))
 

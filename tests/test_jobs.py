@@ -232,6 +232,8 @@ LEAN_JOBS = [
     QJ.constraint_violations,
     WJ.satisfaction_history,
     WJ.append_survey_wave,
+    WJ.wave_comparison,
+    WJ.missing_follow_up,
     WJ.wave_stats_by_generation,
 ]
 
