@@ -1,26 +1,30 @@
 """Attrition drivers: a logistic regression of leaving on employee attributes.
 
-Trained with Spark ML on the roster's leavers and stayers (label from the
-extract's attrition value), then used to score every active employee and to name
-the attribute that raises each one's risk most.  The
-pipeline is distributed end to end: categorical columns are indexed and
-one-hot encoded, missing numbers are imputed with the training median, and
-features are standardised before the regression.
+Trained on the roster's leavers and stayers (label from the extract's
+attrition value), then used to score every active employee and to name
+the attribute that raises each one's risk most.  Known texts count as one
+attribute each, missing numbers as the training median, and all are
+standardised before the regression.
+
+The regression is fitted by Newton's method, which takes about ten passes
+over the stored attributes.  Every task adds up what a step needs from its own
+rows, batch by batch, so nothing is kept in memory from one pass to the next.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffscope.functions import text as T
 from staffscope.operators.rates import LEAVER, STAYER, by_text, cohort
+from staffscope.operators.stats import exact_quantiles, long_values, value_counts
 from staffscope.sources.tables import materialize
 
 #: The texts that the model tells apart; all others of an attribute count as one, so the features stay few.
@@ -63,74 +67,130 @@ NUMERIC_FEATURES = [
 ]
 
 
+#: Roster columns that the model reads.
+COLUMNS = ["employee_number", "attrition", *CATEGORIES, *NUMERIC_FEATURES]
+#: The attribute behind each input of the regression.
+ATTRIBUTES = [c for c, known in CATEGORIES.items() for _ in known] + NUMERIC_FEATURES
+#: The search for the best coefficients ends with a step that moves none by more than SETTLED, or after STEPS passes. What is
+#: still missing then is about the square of that step.
+STEPS, SETTLED = 30, 1e-3
+
+
+@dataclass
+class Model:
+    """What the inputs are made comparable with, and the coefficients (first the constant)."""
+
+    medians: dict[str, float]
+    mean: np.ndarray
+    spread: np.ndarray
+    coefficients: np.ndarray
+
+    def inputs(self, rows: pd.DataFrame) -> np.ndarray:
+        """Standardised inputs: 0 or 1 for each known text, and the numbers. One that never varies is 0."""
+        texts = [rows[c].to_numpy()[:, None] == np.arange(len(known)) for c, known in CATEGORIES.items()]
+        numbers = np.column_stack([rows[c].to_numpy("float64", na_value=np.nan) for c in NUMERIC_FEATURES])
+        numbers = np.where(np.isnan(numbers), [self.medians[c] for c in NUMERIC_FEATURES], numbers)
+        return (np.hstack([*texts, numbers]) - self.mean) / self.spread
+
+
 def features(roster: DataFrame) -> DataFrame:
-    """Model inputs: canonical categorical text, numbers as doubles, label 1 for leavers; and the department as it is."""
+    """Model inputs: the place of each known text in its list, numbers, label 1 for leavers; and the department as it is."""
     c = cohort("attrition")
+
+    def place(name: str, known: list[str]) -> Column:
+        places = F.create_map(*(F.lit(x) for k, text in enumerate(known) for x in (text.lower(), k)))
+        return F.coalesce(F.try_element_at(places, T.fold(name)), F.lit(len(known)))
+
     return roster.select(
         "employee_number",
         c.alias("cohort"),
         T.canonical("department").alias("department_name"),
         F.when(c == LEAVER, 1.0).when(c == STAYER, 0.0).alias("label"),
-        *[F.when(T.canonical(x).isin(known), T.canonical(x)).otherwise("Unlisted").alias(x) for x, known in CATEGORIES.items()],
-        *[F.col(x).cast("double").alias(x) for x in NUMERIC_FEATURES],
+        *[place(x, known).alias(x) for x, known in CATEGORIES.items()],
+        *NUMERIC_FEATURES,
     )
 
 
-def pipeline(reg: float = 0.01) -> Pipeline:
-    indexed = [f"{c}_idx" for c in CATEGORICAL_FEATURES]
-    encoded = [f"{c}_vec" for c in CATEGORICAL_FEATURES]
-    imputed = [f"{c}_imp" for c in NUMERIC_FEATURES]
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=indexed, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
-            Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"),
-            VectorAssembler(inputCols=encoded + imputed, outputCol="raw_features", handleInvalid="keep"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=100),
-        ]
-    )
-
-
-def fit(train: DataFrame, reg: float = 0.01) -> PipelineModel:
-    return pipeline(reg).fit(train.where(F.col("label").isNotNull()))
-
-
-def _attributes(model: PipelineModel, rows: DataFrame) -> list[str]:
-    """The attribute behind each position of the feature vector."""
-    slots = model.transform(rows.limit(0)).schema["raw_features"].metadata["ml_attr"]["attrs"]
-    names = {a["idx"]: a["name"] for group in slots.values() for a in group}
-    known = {f"{c}_vec_": c for c in CATEGORICAL_FEATURES} | {f"{c}_imp": c for c in NUMERIC_FEATURES}
-    return [next(c for prefix, c in known.items() if names[k].startswith(prefix)) for k in sorted(names)]
-
-
-def _main_driver(model: PipelineModel, rows: DataFrame) -> Column:
-    """The attribute that raises an employee's risk most above that of an average employee."""
-    scaler, regression = model.stages[-2:]
-    spread = scaler.std.toArray()
-    average = scaler.mean.toArray() / np.where(spread > 0, spread, 1.0)
-    values, pulls = vector_to_array("features"), {}
-    for k, attribute in enumerate(_attributes(model, rows)):
-        pull = (values[k] - float(average[k])) * float(regression.coefficients[k])
-        pulls[attribute] = pulls[attribute] + pull if attribute in pulls else pull
-    return F.greatest(*(F.struct(pull.alias("pull"), F.lit(name).alias("name")) for name, pull in pulls.items()))["name"]
+def _total(rows: DataFrame, terms: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """Sum of ``terms`` over all batches of ``rows``, added up by each task first."""
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = (terms(batch) for batch in batches if len(batch))
+        if (first := next(parts, None)) is not None:
+            total = sum(parts, first)
+            yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+    found = rows.mapInPandas(add_up, "place int, value double").groupBy("place").agg(F.sum("value")).orderBy("place").collect()
+    return np.array([value for _, value in found])
+
+
+def fit(train: DataFrame, reg: float = 0.01) -> Model:
+    """Fit the labelled rows of ``train``; ``reg`` weighs the squares of the coefficients against the mean loss."""
+    rows, size = train.where(F.col("label").isNotNull()).select("label", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES), len(ATTRIBUTES)
+    middle = exact_quantiles(value_counts(long_values(rows, NUMERIC_FEATURES), ["variable"]), ["variable"], {"median": 0.5})
+    medians = dict.fromkeys(NUMERIC_FEATURES, 0.0) | {r["variable"]: r["median"] for r in middle.collect()}
+    raw = Model(medians, np.zeros(size), np.ones(size), np.zeros(size + 1))
+
+    def moments(batch: pd.DataFrame) -> np.ndarray:
+        x = raw.inputs(batch)
+        return np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)])
+
+    sums = _total(rows, moments)
+    if not len(sums):
+        raise ValueError("no employee is known to have left or stayed")
+    n, mean = sums[0], sums[1 : size + 1] / sums[0]
+    spread = np.sqrt(np.maximum(sums[size + 1 :] / n - mean**2, 0))
+    model = Model(medians, mean, np.where(spread > 1e-9 * (1 + np.abs(mean)), spread, np.inf), np.zeros(size + 1))
+    weight, step, best = np.r_[0.0, np.full(size, reg)], np.zeros(size + 1), np.inf
+    for _ in range(STEPS):
+        at = model.coefficients + step
+
+        def slopes(batch: pd.DataFrame, at: np.ndarray = at) -> np.ndarray:
+            x, left = np.column_stack([np.ones(len(batch)), model.inputs(batch)]), batch["label"].to_numpy()
+            odds = x @ at
+            chance = np.exp(-np.logaddexp(0, -odds))
+            curve = (x * (chance * (1 - chance))[:, None]).T @ x
+            return np.concatenate([curve.ravel(), x.T @ (chance - left), [np.sum(np.logaddexp(0, odds) - left * odds)]])
+
+        sums = _total(rows, slopes) / n
+        loss = sums[-1] + weight @ at**2 / 2
+        if loss > best + 1e-12:
+            step = step / 2  # too far
+            continue
+        model.coefficients, best = at, loss
+        curve, slope = sums[: (size + 1) ** 2].reshape(size + 1, size + 1) + np.diag(weight), sums[(size + 1) ** 2 : -1] + weight * at
+        step = -np.linalg.lstsq(curve, slope)[0]
+        if np.abs(step).max() < SETTLED:
+            model.coefficients = at + step
+            break
+    return model
 
 
 def risk_band(risk: str) -> Column:
     return F.when(F.col(risk) < 0.2, BANDS[0]).when(F.col(risk) < 0.5, BANDS[1]).otherwise(BANDS[2])
 
 
-def risk_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Each row's probability of leaving, its Low / Medium / High band and the attribute that raises it most."""
-    risk = vector_to_array("probability")[1]
-    scored = model.transform(rows).select("employee_number", "department_name", risk.alias("attrition_risk"), _main_driver(model, rows).alias("main_driver"))
+def risk_scores(model: Model, rows: DataFrame) -> DataFrame:
+    """Each row's probability of leaving, its Low / Medium / High band and the attribute that raises it most above the average."""
+    names = sorted(set(ATTRIBUTES), reverse=True)
+    belongs = np.array([[float(a == name) for name in names] for a in ATTRIBUTES])
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pulls = model.inputs(batch) * model.coefficients[1:]
+            risk = np.exp(-np.logaddexp(0, -(pulls.sum(axis=1) + model.coefficients[0])))
+            driver = np.array(names, dtype=object)[(pulls @ belongs).argmax(axis=1)]
+            yield batch[["employee_number", "department_name", "label"]].assign(attrition_risk=risk, main_driver=driver)
+
+    columns = ["employee_number", "department_name", "label", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES]
+    scored = rows.select(*columns).mapInPandas(score, "employee_number long, department_name string, label double, attrition_risk double, main_driver string")
     return scored.withColumn("risk_band", risk_band("attrition_risk"))
 
 
-def auc(model: PipelineModel, rows: DataFrame) -> float:
+def auc(model: Model, rows: DataFrame) -> float:
     """Area under the ROC curve on labelled rows."""
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    return evaluator.evaluate(model.transform(rows.where(F.col("label").isNotNull())))
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="attrition_risk", metricName="areaUnderROC")
+    return evaluator.evaluate(risk_scores(model, rows.where(F.col("label").isNotNull())).select("label", "attrition_risk"))
 
 
 def attrition_drivers(roster: DataFrame) -> DataFrame:
@@ -142,7 +202,7 @@ def attrition_drivers(roster: DataFrame) -> DataFrame:
     held_out = F.pmod(F.xxhash64("employee_number"), F.lit(5)) == 0
     model = fit(data.where(~held_out))
     active = data.where(F.col("cohort").isNull() | (F.col("cohort") != LEAVER))
-    return risk_scores(model, active).withColumn("held_out_auc", F.lit(auc(model, data.where(held_out))))
+    return risk_scores(model, active).drop("label").withColumn("held_out_auc", F.lit(auc(model, data.where(held_out))))
 
 
 def risk_by_department(scores: DataFrame) -> DataFrame:

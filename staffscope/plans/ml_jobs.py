@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staffscope.operators import odds
-from staffscope.operators.drivers import attrition_drivers, risk_by_department
+from staffscope.operators.drivers import COLUMNS, attrition_drivers, risk_by_department
+from staffscope.operators.roster import current_roster
 from staffscope.plans.model_jobs import roster
+from staffscope.sources.tables import read_extract
 
 
 def attrition_drivers_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the attrition model on the roster's leavers and stayers; score every active employee and name the main driver."""
-    return attrition_drivers(roster(spark, data_dir))
+    return attrition_drivers(current_roster(read_extract(spark, data_dir), COLUMNS))
 
 
 def attrition_risk_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

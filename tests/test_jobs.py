@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from pyspark.sql import functions as F
@@ -133,6 +134,18 @@ def test_attrition_model_scores_every_active_employee(spark, small_dir):
     assert set(scores["main_driver"]) <= {*drivers.CATEGORICAL_FEATURES, *drivers.NUMERIC_FEATURES}
 
 
+def test_attrition_model_is_the_best_fit_and_keeps_nothing_in_memory(spark, small_dir):
+    rows = drivers.features(M.roster(spark, small_dir)).where("label is not null")
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    model = drivers.fit(rows, reg=0.01)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+    data = rows.toPandas()
+    x, left, w = model.inputs(data), data["label"].to_numpy(), model.coefficients
+    missed = 1 / (1 + np.exp(-(x @ w[1:] + w[0]))) - left
+    assert abs(missed.mean()) < 1e-4  # the mean score is the share of leavers
+    assert np.abs(x.T @ missed / len(x) + 0.01 * w[1:]).max() < 1e-4  # no coefficient can be improved
+
+
 def test_loading_a_wave_again_replaces_it_alone(spark, small_dir, tmp_path):
     table = str(tmp_path / "history")
     other = WJ.satisfaction_history(spark, small_dir).limit(3).withColumn("survey_type", F.lit("EARLIER"))
