@@ -247,6 +247,7 @@ LEAN_JOBS = [
     WJ.append_survey_wave,
     WJ.wave_comparison,
     WJ.missing_follow_up,
+    R.progression_by_gender,
     WJ.wave_stats_by_generation,
 ]
 
