@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staffscope.functions.bands import attrition_flag
 from staffscope.operators import model as M
 from staffscope.operators import waves as W
 from staffscope.operators.rates import share_of_total
@@ -98,7 +99,9 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.missing_follow_up(_wide(spark, data_dir), _follow_up(spark, data_dir))
+    r = roster(spark, data_dir, ["employee_number", "age", "gender", "department", "attrition"])
+    employees = M.with_department(r, M.department_names(r)).withColumn("attrition_flag", attrition_flag("attrition"))
+    return W.missing_follow_up(employees, _follow_up(spark, data_dir))
 
 
 def wave_stats_by_department(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -261,3 +261,13 @@ def test_jobs_carry_only_the_roster_columns_they_use(spark, small_dir, job):
     job(spark, small_dir)
     (new,) = stored() - before
     assert "source_file" not in spark.read.parquet(str(new)).schema.simpleString()
+
+
+def test_missing_follow_up_carries_no_role_or_pay(spark, small_dir):
+    def stored() -> set[Path]:
+        return set(Path(checkpoint_root(spark).removeprefix("file:")).glob("roster_snapshot/*/*"))
+
+    before = stored()
+    WJ.missing_follow_up(spark, small_dir)
+    (new,) = stored() - before
+    assert set(spark.read.parquet(str(new)).columns) == {"employee_number", "age", "gender", "department", "attrition"}
