@@ -71,6 +71,13 @@ def test_roster_store_upserts_runs_and_is_idempotent(spark, dirty_extract):
     assert [r["employee_number"] for r in resumed.conflicts().collect()] == [4]
 
 
+def test_merging_a_run_stores_only_that_run(spark, dirty_extract, tmp_path):
+    store = RosterStore(spark, str(tmp_path))
+    store.resume(dirty_extract)
+    for version in (tmp_path / "state").iterdir():
+        assert spark.read.parquet(str(version)).select("source_file").distinct().count() == 1
+
+
 def test_surrogate_keys_gap_free_and_appendable(spark):
     df = spark.createDataFrame([(k,) for k in [50, 7, 3, 1000, 42, -1]], "employee_number long")
     keyed = assign_keys(df, ["employee_number"], "id", buckets=3)
