@@ -146,11 +146,14 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(c, Q.column_role(c)) for c in columns], "column_name string, role string")
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations of the model's rules in the raw inputs; one row per rule, always all seven."""
-    extract = read_extract(spark, data_dir)
-    checked = list(dict.fromkeys(["employee_number", "age", "job_role", "job_level", *TEXT_LIMITS]))
-    candidates = materialize(roster_candidates(extract, checked), "roster_candidates")
+def constraint_violations(spark: SparkSession, data_dir: str, candidates: DataFrame | None = None) -> DataFrame:
+    """Count violations of the model's rules in the raw inputs; one row per rule, always all seven.
+
+    ``candidates``, when given, are the stored ``roster_candidates`` of the extract.
+    """
+    if candidates is None:
+        checked = list(dict.fromkeys(["employee_number", "age", "job_role", "job_level", *TEXT_LIMITS]))
+        candidates = materialize(roster_candidates(read_extract(spark, data_dir), checked), "roster_candidates")
     r = roster_from(candidates)
     responses = follow_up_wave(read_survey(spark, data_dir))
     too_long = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in TEXT_LIMITS.items()])

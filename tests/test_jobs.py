@@ -271,3 +271,12 @@ def test_missing_follow_up_carries_no_role_or_pay(spark, small_dir):
     WJ.missing_follow_up(spark, small_dir)
     (new,) = stored() - before
     assert set(spark.read.parquet(str(new)).columns) == {"employee_number", "age", "gender", "department", "attrition"}
+
+
+def test_building_the_model_merges_the_extract_once(spark, small_dir):
+    def merged() -> set[Path]:
+        return set(Path(checkpoint_root(spark).removeprefix("file:")).glob("roster_candidates/*"))
+
+    before = merged()
+    M.build_workforce_model(spark, small_dir)
+    assert merged() == before
