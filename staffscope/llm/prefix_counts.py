@@ -18,7 +18,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 from operator import itemgetter
 
 import numpy as np
@@ -36,6 +36,8 @@ STEP = 64
 BATCH = 200
 #: Prefixes that are encoded in one go.
 TOGETHER = 500
+#: Parts whose prefixes are looked up in one go.
+PARTS = 10_000
 #: White space as the tokenizers see it.
 BLANKS = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
 #: ASCII symbols but the apostrophe, which the tokenizers keep with some letters after it.
@@ -97,22 +99,30 @@ class PrefixCounter:
             starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
             yield from (np.searchsorted(starts, ends) - np.searchsorted(starts, ends - _lengths(some))).tolist()
 
-    def _learn_parts(self, parts: list[str]) -> None:
-        """Short parts share their prefixes with other parts."""
-        short = [part for part in parts if len(part) <= LONG_WORD]
-        new = {part[:end] for part in short for end in range(1, len(part) + 1)}.difference(self.prefixes)
-        if len(self.prefixes) + len(new) > REMEMBERED:
-            self.prefixes = {}
-            new = {part[:end] for part in short for end in range(1, len(part) + 1)}
-        blank = {prefix for prefix in new if not prefix.strip(BLANKS)}
-        after_white = [prefix for prefix in new if prefix[0] in BLANKS and prefix not in blank]
-        others = [prefix for prefix in new if prefix[0] not in BLANKS]
+    def _learn_prefixes(self, prefixes: set[str]) -> None:
+        blank = {prefix for prefix in prefixes if not prefix.strip(BLANKS)}
+        after_white = [prefix for prefix in prefixes if prefix[0] in BLANKS and prefix not in blank]
+        others = [prefix for prefix in prefixes if prefix[0] not in BLANKS]
         self.prefixes.update(zip(after_white, self._tokens(after_white, "")))
         self.prefixes.update(zip(others, self._tokens(others, "\n")))
         self.prefixes.update((prefix, len(encode_piece(self.spec, prefix).ids)) for prefix in blank)
+
+    def _learn_parts(self, parts: list[str]) -> None:
+        """Short parts share their prefixes with other parts."""
+        short = [part for part in parts if len(part) <= LONG_WORD]
+        for at in range(0, len(short), PARTS):
+            some = short[at : at + PARTS]
+            prefixes = list(chain.from_iterable(map(accumulate, some)))
+            new = set(prefixes).difference(self.prefixes)
+            if len(self.prefixes) + len(new) > REMEMBERED:
+                self.prefixes = {prefix: self.prefixes[prefix] for prefix in prefixes if prefix in self.prefixes}  # the common ones stay
+            self._learn_prefixes(new)
+            counts = np.fromiter(map(self.prefixes.__getitem__, prefixes), np.int32, len(prefixes)).tobytes()
+            ends = (4 * np.cumsum(_lengths(some))).tolist()
+            self.parts.update(zip(some, map(counts.__getitem__, map(slice, [0, *ends], ends))))
         for part in parts:
-            counts = [self.prefixes[part[:end]] for end in range(1, len(part) + 1)] if len(part) <= LONG_WORD else [*counts_inside(self.spec, part), len(encode_piece(self.spec, part).ids)]
-            self.parts[part] = array("i", counts).tobytes()
+            if len(part) > LONG_WORD:
+                self.parts[part] = array("i", [*counts_inside(self.spec, part), len(encode_piece(self.spec, part).ids)]).tobytes()
 
     def _learn(self, words: list[str]) -> None:
         # A letter whose lower case is two characters may end in a symbol there.

@@ -90,6 +90,16 @@ def test_every_prefix_has_its_exact_count(spark, spec):
         assert row["three"] == (len(text) if not exact or exact[-1] <= 3 else max((end for end, n in enumerate(exact, 1) if n <= 3), default=0))
 
 
+def test_common_prefixes_are_encoded_once_however_many_words_follow(spec, monkeypatch):
+    monkeypatch.setattr(prefix_counts, "REMEMBERED", 7)
+    counter, encoded = prefix_counts.PrefixCounter(spec), []
+    encode = counter._tokens
+    monkeypatch.setattr(counter, "_tokens", lambda texts, apart: encoded.extend(texts) or encode(texts, apart))
+    for word in ("thing", "thinner"):
+        assert counter.count([word])[0].tolist() == [len(tokens.encode_piece(spec, word[:end]).ids) for end in range(1, len(word) + 1)]
+    assert sorted(encoded) == ["t", "th", "thi", "thin", "thing", "thinn", "thinne", "thinner"]
+
+
 def test_packing_places_every_token_once(spark, docs):
     long_text = " ".join(f"word{k}" for k in range(3000))
     docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100, long_text)], "doc_id long, text string"))
