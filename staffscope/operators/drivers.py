@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,11 @@ ATTRIBUTES = [c for c, known in CATEGORIES.items() for _ in known] + NUMERIC_FEA
 STEPS, SETTLED = 30, 1e-3
 
 
+def _values(rows: pa.RecordBatch | pd.DataFrame, name: str) -> np.ndarray:
+    """A column of numbers, NaN for NULL."""
+    return np.asarray(rows[name])
+
+
 @dataclass
 class Model:
     """What the inputs are made comparable with, and the coefficients (first the constant)."""
@@ -85,10 +91,10 @@ class Model:
     spread: np.ndarray
     coefficients: np.ndarray
 
-    def inputs(self, rows: pd.DataFrame) -> np.ndarray:
+    def inputs(self, rows: pa.RecordBatch | pd.DataFrame) -> np.ndarray:
         """Standardised inputs: 0 or 1 for each known text, and the numbers. One that never varies is 0."""
-        texts = [rows[c].to_numpy()[:, None] == np.arange(len(known)) for c, known in CATEGORIES.items()]
-        numbers = np.column_stack([rows[c].to_numpy("float64", na_value=np.nan) for c in NUMERIC_FEATURES])
+        texts = [_values(rows, c)[:, None] == np.arange(len(known)) for c, known in CATEGORIES.items()]
+        numbers = np.column_stack([_values(rows, c) for c in NUMERIC_FEATURES]).astype("float64")
         numbers = np.where(np.isnan(numbers), [self.medians[c] for c in NUMERIC_FEATURES], numbers)
         return (np.hstack([*texts, numbers]) - self.mean) / self.spread
 
@@ -111,16 +117,16 @@ def features(roster: DataFrame) -> DataFrame:
     )
 
 
-def _total(rows: DataFrame, terms: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+def _total(rows: DataFrame, terms: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """Sum of ``terms`` over all batches of ``rows``, added up by each task first."""
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = (terms(batch) for batch in batches if len(batch))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (terms(batch) for batch in batches if batch.num_rows)
         if (first := next(parts, None)) is not None:
             total = sum(parts, first)
-            yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(total), dtype=np.int32), "value": total})
 
-    found = rows.mapInPandas(add_up, "place int, value double").groupBy("place").agg(F.sum("value")).orderBy("place").collect()
+    found = rows.mapInArrow(add_up, "place int, value double").groupBy("place").agg(F.sum("value")).orderBy("place").collect()
     return np.array([value for _, value in found])
 
 
@@ -131,7 +137,7 @@ def fit(train: DataFrame, reg: float = 0.01) -> Model:
     medians = dict.fromkeys(NUMERIC_FEATURES, 0.0) | {r["variable"]: r["median"] for r in middle.collect()}
     raw = Model(medians, np.zeros(size), np.ones(size), np.zeros(size + 1))
 
-    def moments(batch: pd.DataFrame) -> np.ndarray:
+    def moments(batch: pa.RecordBatch) -> np.ndarray:
         x = raw.inputs(batch)
         return np.concatenate([[len(x)], x.sum(axis=0), (x * x).sum(axis=0)])
 
@@ -145,8 +151,8 @@ def fit(train: DataFrame, reg: float = 0.01) -> Model:
     for _ in range(STEPS):
         at = model.coefficients + step
 
-        def slopes(batch: pd.DataFrame, at: np.ndarray = at) -> np.ndarray:
-            x, left = np.column_stack([np.ones(len(batch)), model.inputs(batch)]), batch["label"].to_numpy()
+        def slopes(batch: pa.RecordBatch, at: np.ndarray = at) -> np.ndarray:
+            x, left = np.column_stack([np.ones(batch.num_rows), model.inputs(batch)]), _values(batch, "label")
             odds = x @ at
             chance = np.exp(-np.logaddexp(0, -odds))
             curve = (x * (chance * (1 - chance))[:, None]).T @ x
@@ -172,18 +178,17 @@ def risk_band(risk: str) -> Column:
 
 def risk_scores(model: Model, rows: DataFrame) -> DataFrame:
     """Each row's probability of leaving, its Low / Medium / High band and the attribute that raises it most above the average."""
-    names = sorted(set(ATTRIBUTES), reverse=True)
+    names, known = sorted(set(ATTRIBUTES), reverse=True), ["employee_number", "department_name", "label"]
     belongs = np.array([[float(a == name) for name in names] for a in ATTRIBUTES])
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pulls = model.inputs(batch) * model.coefficients[1:]
             risk = np.exp(-np.logaddexp(0, -(pulls.sum(axis=1) + model.coefficients[0])))
-            driver = np.array(names, dtype=object)[(pulls @ belongs).argmax(axis=1)]
-            yield batch[["employee_number", "department_name", "label"]].assign(attrition_risk=risk, main_driver=driver)
+            driver = pa.array(names).take(pa.array((pulls @ belongs).argmax(axis=1)))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, known), pa.array(risk), driver], [*known, "attrition_risk", "main_driver"])
 
-    columns = ["employee_number", "department_name", "label", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES]
-    scored = rows.select(*columns).mapInPandas(score, "employee_number long, department_name string, label double, attrition_risk double, main_driver string")
+    scored = rows.select(*known, *CATEGORICAL_FEATURES, *NUMERIC_FEATURES).mapInArrow(score, "employee_number long, department_name string, label double, attrition_risk double, main_driver string")
     return scored.withColumn("risk_band", risk_band("attrition_risk"))
 
 

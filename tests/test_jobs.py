@@ -7,6 +7,8 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -146,6 +148,14 @@ def test_attrition_model_is_the_best_fit_and_keeps_nothing_in_memory(spark, smal
     assert np.abs(x.T @ missed / len(x) + 0.01 * w[1:]).max() < 1e-4  # no coefficient can be improved
 
 
+def test_model_inputs_come_straight_from_arrow_batches():
+    rows = pd.DataFrame({c: [0, 1] for c in drivers.CATEGORICAL_FEATURES} | {c: [3.0, None] for c in drivers.NUMERIC_FEATURES})
+    size = len(drivers.ATTRIBUTES)
+    model = drivers.Model(dict.fromkeys(drivers.NUMERIC_FEATURES, 7.0), np.zeros(size), np.ones(size), np.zeros(size + 1))
+    found = model.inputs(pa.RecordBatch.from_pandas(rows))
+    assert np.array_equal(found, model.inputs(rows)) and found[:, -1].tolist() == [3.0, 7.0]
+
+
 def test_loading_a_wave_again_replaces_it_alone(spark, small_dir, tmp_path):
     table = str(tmp_path / "history")
     other = WJ.satisfaction_history(spark, small_dir).limit(3).withColumn("survey_type", F.lit("EARLIER"))
