@@ -254,9 +254,9 @@ def boxplot_stats(long: DataFrame) -> DataFrame:
     )
 
 
-def boxplot_outliers(long: DataFrame, key: str) -> DataFrame:
-    """Rows strictly outside their group's fences, per method."""
-    q = quartiles(value_counts(long, GROUP_KEYS)).select(
+def boxplot_outliers(long: DataFrame, key: str, boxes: DataFrame | None = None) -> DataFrame:
+    """Rows strictly outside their group's fences, per method. ``boxes`` are the ``boxplot_stats`` of the same rows, if stored."""
+    q = (quartiles(value_counts(long, GROUP_KEYS)) if boxes is None else boxes).select(
         *GROUP_KEYS,
         "method",
         (F.col("q1") - (F.col("q3") - F.col("q1")) * 1.5).alias("fence_lo"),

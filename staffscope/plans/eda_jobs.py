@@ -195,8 +195,8 @@ def boxplot_stats(spark: SparkSession, data_dir: str, r: DataFrame | None = None
     return S.boxplot_stats(_box_long(spark, data_dir, r))
 
 
-def boxplot_outliers(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
-    return S.boxplot_outliers(_box_long(spark, data_dir, r), "employee_number")
+def boxplot_outliers(spark: SparkSession, data_dir: str, r: DataFrame | None = None, boxes: DataFrame | None = None) -> DataFrame:
+    return S.boxplot_outliers(_box_long(spark, data_dir, r), "employee_number", boxes)
 
 
 def _correlation_input(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
@@ -210,18 +210,19 @@ def correlation_matrix(spark: SparkSession, data_dir: str, r: DataFrame | None =
     return S.correlation_matrix(_correlation_input(spark, data_dir, r), variables)
 
 
-def top_correlated_pairs(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
+def top_correlated_pairs(spark: SparkSession, data_dir: str, r: DataFrame | None = None, matrix: DataFrame | None = None) -> DataFrame:
     variables = {"all": Q.NUMERIC + ["attrition_flag"], STAYER: Q.NUMERIC}
-    return S.top_pairs(S.correlation_matrix(_correlation_input(spark, data_dir, r), variables), ["all", STAYER])
+    m = matrix if matrix is not None else S.correlation_matrix(_correlation_input(spark, data_dir, r), variables)
+    return S.top_pairs(m, ["all", STAYER])
 
 
-def income_correlations(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
-    m = S.correlation_matrix(_correlation_input(spark, data_dir, r), {"all": Q.NUMERIC + ["attrition_flag"]})
+def income_correlations(spark: SparkSession, data_dir: str, r: DataFrame | None = None, matrix: DataFrame | None = None) -> DataFrame:
+    m = matrix if matrix is not None else S.correlation_matrix(_correlation_input(spark, data_dir, r), {"all": Q.NUMERIC + ["attrition_flag"]})
     return S.correlations_with(m, "all", "monthly_income", ["attrition_flag"], descending=True)
 
 
-def attrition_correlations(spark: SparkSession, data_dir: str, r: DataFrame | None = None) -> DataFrame:
-    m = S.correlation_matrix(_correlation_input(spark, data_dir, r), {"all": Q.NUMERIC + ["attrition_flag"]})
+def attrition_correlations(spark: SparkSession, data_dir: str, r: DataFrame | None = None, matrix: DataFrame | None = None) -> DataFrame:
+    m = matrix if matrix is not None else S.correlation_matrix(_correlation_input(spark, data_dir, r), {"all": Q.NUMERIC + ["attrition_flag"]})
     out = S.correlations_with(m, "all", "attrition_flag", ["attrition_flag"], descending=False)
     return out.select("variable", "r", F.when(F.col("r").isNotNull(), F.col("r") > 0).alias("positive"), "rank")
 

@@ -171,6 +171,16 @@ def test_names_are_looked_up_without_shuffling_the_roster(spark, small_dir):
     assert plan.count("BroadcastHashJoin") == 2 and "hashpartitioning" not in plan
 
 
+def test_report_sections_share_the_matrix_and_the_quartiles(spark, small_dir, monkeypatch):
+    r = M.roster(spark, small_dir)
+    matrix, boxes = E.correlation_matrix(spark, small_dir, r), E.boxplot_stats(spark, small_dir, r).cache()
+    sections = [(E.top_correlated_pairs, matrix), (E.income_correlations, matrix), (E.attrition_correlations, matrix), (E.boxplot_outliers, boxes)]
+    alone = [sorted(map(repr, fn(spark, small_dir, r).collect())) for fn, _ in sections]
+    monkeypatch.setattr(E.S, "correlation_matrix", None)
+    monkeypatch.setattr(E.S, "quartiles", None)
+    assert [sorted(map(repr, fn(spark, small_dir, r, shared).collect())) for fn, shared in sections] == alone
+
+
 def test_report_jobs_store_every_table(spark, small_dir):
     explored = {r["table_name"]: r["record_count"] for r in R.exploratory_report(spark, small_dir).collect()}
     assert set(explored) == set(R.EXPLORATORY_SECTIONS)
