@@ -18,7 +18,7 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -42,6 +42,8 @@ PARTS = 10_000
 BLANKS = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{WHITE}]", c))
 #: ASCII symbols but the apostrophe, which the tokenizers keep with some letters after it.
 SYMBOLS = r"!-&(-/:-@\[-`{-~"
+#: Letters that never change with their neighbours, so that a run of them is one word to the tokenizers.
+LETTERS = "".join(c for c in map(chr, range(0x100)) if c.isalpha() and c not in "ªµº")
 #: Places that no token spans: between letters, digits and symbols.
 CUTS = re.compile(rf"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[^\W_])(?=[{SYMBOLS}])|(?<=[{SYMBOLS}])(?=[^\W_])")
 
@@ -66,6 +68,20 @@ def counts_inside(spec: str, word: str, start: int = 0) -> list[int]:
     return counts
 
 
+def _spelling(spec: str) -> dict[int, str]:
+    """How the tokenizer's model spells each of `LETTERS`; empty if case or white space before a word change its tokens."""
+    tokenizer, added = encoder(spec).tokenizer, json.loads(spec).get("added_tokens") or []
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer or any(token["content"].strip().isalpha() for token in added):
+        return {}
+
+    def spelled(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    found = {ord(letter): "".join(spelled(letter)) for letter in LETTERS}
+    same = spelled("\n" + LETTERS) == spelled(LETTERS.lower()) == ["".join(found.values())]
+    return found if same else {}
+
+
 def _sums_before(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
@@ -86,12 +102,21 @@ class PrefixCounter:
         self.spec = spec
         special = [re.escape(token["content"]) for token in json.loads(spec).get("added_tokens") or []]
         self.special = re.compile("|".join(special) or "(?!)", re.IGNORECASE)
+        self.spelling = _spelling(spec)
+        self.plain = re.compile(f"[{WHITE}]*[{LETTERS}]+" if self.spelling else "(?!)")
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}  # words from before the last overflow: those that come again move back
         self.parts: dict[str, bytes] = {}
         self.prefixes: dict[str, int] = {}
 
-    def _tokens(self, texts: list[str], apart: str) -> Iterator[int]:
-        """Tokens of each text, none of which is blank. White space, there or put `apart`, lets many be encoded in one go."""
+    def _tokens(self, texts: list[str], apart: str | None) -> Iterator[int]:
+        """Tokens of each text, none of which is blank. White space, there or put `apart`, lets many be encoded in one go.
+
+        Without `apart`, the texts consist of `LETTERS`: the model takes each as it is, with no search for words.
+        """
+        if apart is None:
+            yield from map(len, map(encoder(self.spec).tokenizer.model.tokenize, [text.translate(self.spelling) for text in texts]))
+            return
         for at in range(0, len(texts), TOGETHER):
             some = texts[at : at + TOGETHER]
             found = encoder(self.spec).tokenizer.encode(apart + apart.join(some), add_special_tokens=False)
@@ -100,19 +125,29 @@ class PrefixCounter:
             yield from (np.searchsorted(starts, ends) - np.searchsorted(starts, ends - _lengths(some))).tolist()
 
     def _learn_prefixes(self, prefixes: set[str]) -> None:
+        plain = list(filter(self.plain.fullmatch, prefixes))
+        prefixes = prefixes.difference(plain)
         blank = {prefix for prefix in prefixes if not prefix.strip(BLANKS)}
-        after_white = [prefix for prefix in prefixes if prefix[0] in BLANKS and prefix not in blank]
-        others = [prefix for prefix in prefixes if prefix[0] not in BLANKS]
+        after_white = [prefix for prefix in prefixes - blank if prefix[0] in BLANKS]
+        others = [prefix for prefix in prefixes - blank if prefix[0] not in BLANKS]
+        self.prefixes.update(zip(plain, self._tokens(plain, None)))
         self.prefixes.update(zip(after_white, self._tokens(after_white, "")))
         self.prefixes.update(zip(others, self._tokens(others, "\n")))
         self.prefixes.update((prefix, len(encode_piece(self.spec, prefix).ids)) for prefix in blank)
 
+    def _prefixes(self, part: str) -> Iterable[str]:
+        """The prefixes of a part, or texts with as many tokens: case and white space before letters make no difference."""
+        if not self.plain.fullmatch(part):
+            return accumulate(part)
+        letters = part.lstrip(BLANKS).lower()
+        return chain(repeat("", len(part) - len(letters)), accumulate(letters))
+
     def _learn_parts(self, parts: list[str]) -> None:
         """Short parts share their prefixes with other parts."""
         short = [part for part in parts if len(part) <= LONG_WORD]
         for at in range(0, len(short), PARTS):
             some = short[at : at + PARTS]
-            prefixes = list(chain.from_iterable(map(accumulate, some)))
+            prefixes = list(chain.from_iterable(map(self._prefixes, some)))
             new = set(prefixes).difference(self.prefixes)
             if len(self.prefixes) + len(new) > REMEMBERED:
                 self.prefixes = {prefix: self.prefixes[prefix] for prefix in prefixes if prefix in self.prefixes}  # the common ones stay
@@ -142,11 +177,13 @@ class PrefixCounter:
         """For each text, the tokens up to each of its characters."""
         split = [WORDS.findall(text) for text in texts]
         words = set().union(*split)
-        new = [word for word in words if word not in self.words]
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words = {word: self.words[word] for word in words if word in self.words}  # the common words stay
-        if new:
-            self._learn(new)
+        missing = words.difference(self.words)
+        again = {word: self.earlier[word] for word in missing if word in self.earlier}
+        if len(self.words) + len(missing) > REMEMBERED:
+            self.earlier, self.words = self.words, {word: self.words[word] for word in words if word in self.words}
+        self.words.update(again)
+        if len(missing) > len(again):
+            self._learn(list(missing.difference(again)))
         return [_continued(np.frombuffer(b"".join(map(self.words.__getitem__, one)), np.int32), _lengths(one)) for one in split]
 
 

@@ -100,6 +100,25 @@ def test_common_prefixes_are_encoded_once_however_many_words_follow(spec, monkey
     assert sorted(encoded) == ["t", "th", "thi", "thin", "thing", "thinn", "thinne", "thinner"]
 
 
+def test_words_that_differ_in_case_or_white_space_share_their_prefixes(spec, monkeypatch):
+    counter, encoded = prefix_counts.PrefixCounter(spec), []
+    encode = counter._tokens
+    monkeypatch.setattr(counter, "_tokens", lambda texts, apart: encoded.extend(texts) or encode(texts, apart))
+    text = "Été\n\u3000éTÉ ét"
+    assert counter.count([text])[0].tolist() == [len(tokens.encode_piece(spec, text[:end]).ids) for end in range(1, len(text) + 1)]
+    assert sorted(encoded) == ["é", "ét", "été"]
+
+
+def test_words_that_come_again_after_an_overflow_are_not_counted_again(spec, monkeypatch):
+    monkeypatch.setattr(prefix_counts, "REMEMBERED", 3)
+    counter, learned = prefix_counts.PrefixCounter(spec), []
+    learn = counter._learn
+    monkeypatch.setattr(counter, "_learn", lambda words: learned.extend(words) or learn(words))
+    for text in ("one two", " three four", "one two"):
+        assert counter.count([text])[0][-1] == len(tokens.encode_piece(spec, text).ids)
+    assert sorted(learned) == [" four", " three", " two", "one"]
+
+
 def test_packing_places_every_token_once(spark, docs):
     long_text = " ".join(f"word{k}" for k in range(3000))
     docs = docs.select("doc_id", "text").unionByName(spark.createDataFrame([(100, long_text)], "doc_id long, text string"))
