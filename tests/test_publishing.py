@@ -75,3 +75,9 @@ def test_column_catalog(spark):
     assert {r["column_name"] for r in column_catalog(tables, "%_p%").collect()} == {"pay_pct"}
     with pytest.raises(ValueError):
         column_catalog(tables, "_d")
+
+
+def test_published_model_keeps_no_load_columns(spark, small_dir, tmp_path):
+    model_jobs.publish_model(spark, small_dir, f"{tmp_path}/model")
+    stored = spark.read.parquet(f"{tmp_path}/model/roster").drop("_slice", "_pos")
+    assert stored.columns == [name for name, _ in EXTRACT_COLUMNS]
